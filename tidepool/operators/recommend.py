@@ -10,16 +10,23 @@ blocked ``recommendForAllUsers``.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import checkpoint_root
 
+# Ship this module's code to Python workers with the task, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Factorisation settings of the play-count model: 10 factors, 10 sweeps,
 # regularisation 0.9, seed 42, explicit feedback.
 RANK = 10
