@@ -57,15 +57,21 @@ def _combine(kind: str, prefix: Column, local: Column) -> Column:
     return F.greatest(prefix, local)
 
 
-def with_buckets(df: DataFrame, lead: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def with_buckets(
+    df: DataFrame, lead: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int | None = None
+) -> DataFrame:
     """Add ``__bucket``: contiguous ranges of the integral column ``lead``.
 
-    The range width is one scalar subquery over the same input, sized so a
-    bucket holds about ``rows_per_bucket`` rows when ``lead`` is spread evenly.
-    The plan stays lazy, and Spark reuses the input's exchanges for it.
+    There are about ``max(rows / rows_per_bucket, min_buckets)`` buckets when
+    ``lead`` is spread evenly; ``min_buckets`` (default: the session's shuffle
+    partitions) keeps every task busy when the input is small. The range width
+    is one scalar subquery over the same input, so the plan stays lazy and
+    Spark reuses the input's exchanges for it.
     """
+    if min_buckets is None:
+        min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lead_col = F.col(lead)
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
+    n_buckets = F.greatest(F.lit(max(1, min_buckets)), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
     span = F.max(lead_col) - F.min(lead_col) + F.lit(1)
     width = df.agg(F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long")).scalar()
     bucket = F.floor(lead_col / width).cast("long")

@@ -262,21 +262,18 @@ def signup_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_csv(spark, path, "course string, country string, epoch_s bigint")
 
 
-def signup_merge_into_table(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, loads: int = 1
-) -> DataFrame:
-    """Merge sign-up deliveries into a clean table keyed by seq and read it back.
+def signup_merge_into_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the sign-up deliveries of ``data_dir`` into a clean table keyed by seq and read it back.
 
-    A seq already in the table is left unchanged; a new one is inserted. The
-    feed is merged, then merged again as a rerun, which adds nothing. Rejects
-    are appended to a quarantine table beside it (``<table>_rejects``).
+    A seq already in the table is left unchanged and a new one is inserted, so
+    running the job again on the same or overlapping input adds nothing.
+    Rejects are merged into a quarantine table beside it (``<table>_rejects``).
     """
     path = table_path or work_dir(spark, "signups")
     table = KeyedTable(spark, path, keys=["seq"], order="seq", keep="first")
-    for _ in range(loads + 1):
-        table.merge(valid_signups(spark, data_dir))
+    table.merge(valid_signups(spark, data_dir), unique_keys=True)
     KeyedTable(spark, f"{path}_rejects", keys=["seq"], order="seq", keep="first").merge(
-        signup_rejects(spark, data_dir)
+        signup_rejects(spark, data_dir), unique_keys=True
     )
     return table.read().select(*SIGNUP_COLUMNS)
 

@@ -75,9 +75,16 @@ class KeyedTable:
             return stored.dropDuplicates(self.keys)
         return latest_per_key(stored, keys=self.keys, order=self.order)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge ``updates`` into the table as one appended Parquet write."""
-        if self.keep == "latest":
+    def merge(self, updates: DataFrame, *, unique_keys: bool = False) -> None:
+        """Merge ``updates`` into the table as one appended Parquet write.
+
+        ``unique_keys`` states that ``updates`` holds at most one row per key
+        (for example deliveries already reduced to one per seq), which skips
+        the per-key reduction and its shuffle.
+        """
+        if unique_keys:
+            incoming = updates
+        elif self.keep == "latest":
             incoming = latest_per_key(updates, keys=self.keys, order=self.order)
         else:
             incoming = first_per_key(updates, keys=self.keys, order=self.order)
