@@ -131,3 +131,19 @@ def test_play_lines_strict_and_lenient(spark, scratch):
         assert "invalid play line" in str(err)
     else:
         raise AssertionError("strict parsing accepted an invalid line")
+
+
+def test_valid_rows_and_rejects_partition_the_deliveries(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    pairs = [
+        ("signup_log", signups.signup_parse, signups.signup_rejects, "seq"),
+        ("course_log", courses.course_records, courses.course_rejects, "seq"),
+        ("measure_feed", measures.measure_parse, measures.measure_rejects, "seq"),
+        ("post_feed", posts.post_json_parse, posts.post_rejects, "seq"),
+        ("play_log", plays.play_parse, plays.play_rejects, "line_id"),
+    ]
+    for feed, good, bad, key in pairs:
+        ids = [r[0] for r in spark.read.parquet(f"{folder}/{feed}.parquet").select(key).distinct().collect()]
+        kept = [r[0] for r in good(spark, folder).select(key).collect()]
+        dropped = [r[0] for r in bad(spark, folder).select(key).collect()]
+        assert sorted(kept + dropped) == sorted(ids), feed

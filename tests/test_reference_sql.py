@@ -25,6 +25,8 @@ CASES = [
     (signups.signup_merge_into_table, signups.SIGNUP_PARSE_SQL),
     (courses.course_catalog_upsert, courses.COURSE_CATALOG_SQL),
     (courses.course_group_avg, courses.COURSE_GROUP_AVG_SQL),
+    (courses.course_rejects, courses.COURSE_REJECTS_SQL),
+    (measures.measure_rejects, measures.MEASURE_REJECTS_SQL),
     (courses.course_running_avg_length, courses.COURSE_RUNNING_AVG_SQL),
     (courses.course_word_sum, courses.COURSE_WORD_SUM_SQL),
     (specialties.specialty_tokens, specialties.SPECIALTY_TOKENS_SQL),

@@ -186,3 +186,24 @@ def course_catalog_upsert(spark: SparkSession, data_dir: str, table_path: str |
     table.merge(course_records(spark, data_dir).select("course", "length_hours", "category", "seq", "arrived_at"))
     course_rejects(spark, data_dir).write.mode("append").parquet(f"{path}_rejects")
     return table.read()
+
+COURSE_REJECTS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, line FROM course_log),
+f AS (SELECT seq, line, string_split(line, ',') AS p FROM d),
+t AS (
+  SELECT seq, line, len(p) AS nf,
+    regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS course,
+    regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS len_txt,
+    regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS category
+  FROM f
+),
+r AS (
+  SELECT seq, line, CASE
+    WHEN nf < 3 THEN 'fields'
+    WHEN course = '' OR category = '' THEN 'empty_key'
+    WHEN NOT regexp_full_match(len_txt, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_length'
+    WHEN CAST(len_txt AS DOUBLE) < 0 THEN 'negative_length'
+  END AS reason FROM t
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

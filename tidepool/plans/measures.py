@@ -129,3 +129,22 @@ SELECT name, window_start, window_start + INTERVAL 30 SECOND AS window_end,
   CASE WHEN coalesce(sum(h), 0.0) = 0 THEN NULL ELSE coalesce(sum(p), 0.0) / sum(h) END AS ratio
 FROM w GROUP BY name, window_start
 """
+
+MEASURE_REJECTS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, feed, line FROM measure_feed),
+p AS (SELECT *, string_split(line, ' ') AS f FROM d),
+v AS (
+  SELECT seq, feed, line, len(f) AS nf,
+    regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name,
+    regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS vtxt
+  FROM p
+),
+r AS (
+  SELECT seq, feed, line, CASE
+    WHEN nf < 2 THEN 'fields'
+    WHEN name = '' THEN 'empty_name'
+    WHEN NOT regexp_full_match(vtxt, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_value'
+  END AS reason FROM v
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

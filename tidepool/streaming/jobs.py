@@ -167,6 +167,33 @@ def start_post_locations(
     )
 
 
+def start_country_sessions(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+    max_files_per_trigger: int | None = None, delay: str = "1 hour", gap: int = 10, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming sign-ups per country per burst of arrivals (session window, ``gap`` seconds).
+
+    Sessions are appended once the watermark passes their end; rows exactly
+    ``gap`` apart stay in one session, as in the batch job.
+    """
+    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "arrived_at", "country")
+    sessions = (
+        valid.withWatermark("arrived_at", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .groupBy("country", F.session_window("arrived_at", f"{gap} seconds").alias("__s"))
+        .agg(F.count(F.lit(1)).alias("signups"))
+        .select("country", F.col("__s.start").alias("session_start"), F.col("__s.end").alias("session_end"), "signups")
+    )
+    writer = (
+        sessions.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _trigger(writer, available_now, "10 seconds").start()
+
+
 def read_window_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The rows a windowed-count job has appended so far."""
     return spark.read.parquet(paths.output)
