@@ -8,34 +8,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidepool.functions import BASE10_INT, matches, split_fields
 from tidepool.operators.graph import connected_components, vertex_degrees
 from tidepool.sources.feeds import read_feed
+from tidepool.sources.text import parse_delimited
 
 
-def _int_field(parts, i: int, type_: str):
-    piece = F.get(parts, i)
-    return F.when(matches(piece, BASE10_INT), piece.try_cast(type_))
+VERTEX_FIELDS = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())]
+)
+EDGE_FIELDS = T.StructType(
+    [T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()), T.StructField("weight", T.IntegerType())]
+)
 
 
 def parse_vertex_lines(lines: DataFrame) -> DataFrame:
     """Adds id (bigint), name (exact, leading space kept), n (int) and ``valid``: exactly three '|' fields."""
-    parts = split_fields("line", "|")
-    vid = _int_field(parts, 0, "long")
-    n = _int_field(parts, 2, "int")
-    valid = (F.size(parts) == 3) & vid.isNotNull() & n.isNotNull()
-    return lines.select("line_id", "line", vid.alias("id"), F.get(parts, 1).alias("name"), n.alias("n"), valid.alias("valid"))
+    return parse_delimited(lines, VERTEX_FIELDS, sep="|")
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Adds src, dst (bigint), weight (int) and ``valid``: exactly three ',' fields, all integers without spaces."""
-    parts = split_fields("line", ",")
-    src = _int_field(parts, 0, "long")
-    dst = _int_field(parts, 1, "long")
-    weight = _int_field(parts, 2, "int")
-    valid = (F.size(parts) == 3) & src.isNotNull() & dst.isNotNull() & weight.isNotNull()
-    return lines.select("line_id", "line", src.alias("src"), dst.alias("dst"), weight.alias("weight"), valid.alias("valid"))
+    return parse_delimited(lines, EDGE_FIELDS, sep=",")
 
 
 def _vertices(spark: SparkSession, data_dir: str) -> DataFrame:

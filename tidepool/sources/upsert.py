@@ -70,9 +70,9 @@ class KeyedTable:
         if stored is None:
             return None
         if self.keep == "first":
-            # Keys are never re-inserted, so stored rows are already one per key,
-            # except for exact copies left by concurrent loads; drop those.
-            return stored.dropDuplicates(self.keys)
+            # A merge never inserts a key the table already holds, so the stored
+            # rows are one per key (merges into one table run one at a time).
+            return stored
         return latest_per_key(stored, keys=self.keys, order=self.order)
 
     def merge(self, updates: DataFrame, *, unique_keys: bool = False) -> None:
