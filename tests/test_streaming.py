@@ -6,7 +6,7 @@ from compare import assert_same, spark_rows
 from feeds import at, line_rows
 from pyspark.sql import functions as F
 
-from tidepool.plans import posts, signups, words
+from tidepool.plans import measures, posts, signups, words
 from tidepool.sources.feeds import SCHEMAS
 from tidepool.sources.upsert import KeyedTable
 from tidepool.streaming import jobs
@@ -82,3 +82,30 @@ def test_post_location_stream_emits_each_window_once(spark, scratch):
     got = jobs.read_window_output(spark, paths).where(F.col("location") != "closing")
     batch = posts.post_location_counts(spark, _batch_folder(spark, scratch + "/batch", "post_feed", rows))
     assert_same(spark_rows(got), spark_rows(batch))
+
+
+def test_flush_counts_and_distinct_resume(spark, scratch):
+    items = ["b", "a", "B", "PRINT", "print", "c", "a", "c", "print", "z"]
+    rows = [(i + 1, at(i), 5, w) for i, w in enumerate(items)]
+    folder = _batch_folder(spark, scratch + "/batch", "word_feed", rows)
+    for mode, batch_job in [("counts", words.word_flush_counts), ("distinct", words.word_flush_distinct)]:
+        landing = f"{scratch}/{mode}/landing"
+        paths = jobs.StreamPaths(f"{scratch}/{mode}/out", f"{scratch}/{mode}/ckpt")
+        _land(spark, landing, "word_feed", 1, rows[:7])
+        _done(jobs.start_flush(spark, landing, paths, mode=mode, max_files_per_trigger=1))
+        _land(spark, landing, "word_feed", 2, rows[5:])
+        _done(jobs.start_flush(spark, landing, paths, mode=mode, max_files_per_trigger=1))
+        assert_same(spark_rows(spark.read.parquet(paths.output)), spark_rows(batch_job(spark, folder)))
+
+
+def test_running_min_stream_resumes(spark, scratch):
+    lines = ["ann 5", "bob 4", "ann 7", "ann 3 extra", "ann 3", "bob 9", "ann 4"]
+    rows = [(i + 1, at(i), "laps", line) for i, line in enumerate(lines)]
+    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
+    _land(spark, landing, "measure_feed", 1, rows[:3])
+    _done(jobs.start_lap_best_time(spark, landing, paths))
+    _land(spark, landing, "measure_feed", 2, rows[2:])
+    _done(jobs.start_lap_best_time(spark, landing, paths))
+    got = spark.read.parquet(paths.output).select("seq", "name", "value", "best")
+    batch = measures.lap_best_time(spark, _batch_folder(spark, scratch + "/batch", "measure_feed", rows))
+    assert_same(spark_rows(got), spark_rows(batch))

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
 # Ship this module's code to Python workers with the task, so executors need no
 # installed copy of the package.
@@ -80,3 +80,94 @@ class FlushTotalProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+COUNTS_OUTPUT_SCHEMA = StructType(
+    [
+        StructField("channel", LongType()),
+        StructField("marker_seq", LongType()),
+        StructField("counts", MapType(StringType(), LongType())),
+    ]
+)
+
+DISTINCT_OUTPUT_SCHEMA = StructType(
+    [
+        StructField("channel", LongType()),
+        StructField("marker_seq", LongType()),
+        StructField("words", ArrayType(StringType())),
+    ]
+)
+
+_WORD = StructType([StructField("word", StringType())])
+_N = StructType([StructField("n", LongType())])
+
+
+class _SegmentProcessor(StatefulProcessor):
+    """Shared protocol: per channel, a map from word to a value, flushed at markers.
+
+    ``_add`` folds one non-marker word into the map; ``_emit`` turns the map
+    into the output value of a marker row.
+    """
+
+    def __init__(self, marker: str = "print"):
+        self.marker = marker
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.words = handle.getMapState("words", _WORD, _N)
+        self.last = handle.getValueState("last_seq", _LAST)
+
+    def _add(self, word: str, seq: int) -> None:
+        raise NotImplementedError
+
+    def _emit(self):
+        raise NotImplementedError
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        last = self.last.get()[0] if self.last.exists() else None
+        if last is not None:
+            batch = batch[batch["seq"] > last]
+        batch = batch.drop_duplicates("seq").sort_values("seq")
+        if batch.empty:
+            return
+        out_seq, out_val = [], []
+        for seq, word in zip(batch["seq"].tolist(), batch["word"].tolist()):
+            if word == self.marker:
+                out_seq.append(seq)
+                out_val.append(self._emit())
+                self.words.clear()
+            else:
+                self._add(word, seq)
+        self.last.update((int(batch["seq"].iloc[-1]),))
+        if out_seq:
+            yield pd.DataFrame({"channel": [key[0]] * len(out_seq), "marker_seq": out_seq, self.output: out_val})
+
+    def close(self) -> None:
+        pass
+
+
+class FlushCountsProcessor(_SegmentProcessor):
+    """At each marker, the map of word to count since the previous marker."""
+
+    output = "counts"
+
+    def _add(self, word: str, seq: int) -> None:
+        held = self.words.getValue((word,)) if self.words.containsKey((word,)) else None
+        self.words.updateValue((word,), ((held[0] if held else 0) + 1,))
+
+    def _emit(self):
+        return {k[0]: int(v[0]) for k, v in self.words.iterator()}
+
+
+class FlushDistinctProcessor(_SegmentProcessor):
+    """At each marker, the distinct words since the previous marker in first-seen order."""
+
+    output = "words"
+
+    def _add(self, word: str, seq: int) -> None:
+        if not self.words.containsKey((word,)):
+            self.words.updateValue((word,), (seq,))
+
+    def _emit(self):
+        firsts = sorted((int(v[0]), k[0]) for k, v in self.words.iterator())
+        return [w for _, w in firsts]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.records import filter_text, normalize_text
@@ -20,7 +21,16 @@ from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed_stream
 from tidepool.sources.upsert import KeyedTable
-from tidepool.streaming.flush import OUTPUT_SCHEMA, FlushTotalProcessor
+from tidepool.plans.measures import parse_measure_lines
+from tidepool.streaming.flush import (
+    COUNTS_OUTPUT_SCHEMA,
+    DISTINCT_OUTPUT_SCHEMA,
+    OUTPUT_SCHEMA,
+    FlushCountsProcessor,
+    FlushDistinctProcessor,
+    FlushTotalProcessor,
+)
+from tidepool.streaming.running import RunningProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -233,22 +243,36 @@ def word_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths |
 # --- marker-flushed totals ---------------------------------------------------------
 
 
-def start_flush_totals(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+_FLUSH = {
+    "total": (FlushTotalProcessor, OUTPUT_SCHEMA),
+    "counts": (FlushCountsProcessor, COUNTS_OUTPUT_SCHEMA),
+    "distinct": (FlushDistinctProcessor, DISTINCT_OUTPUT_SCHEMA),
+}
+
+
+def _use_rocksdb(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
+def start_flush(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, mode: str = "total", glob: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True, marker: str = "print",
 ) -> StreamingQuery:
-    """Per channel, emit the number of words since the previous marker at every marker.
+    """Per channel, at every marker emit the segment since the previous marker.
 
-    Keyed state (RocksDB) holds each channel's open count across micro-batches
-    and restarts; the output is an exactly-once Parquet file sink.
+    ``mode`` is ``total`` (number of words), ``counts`` (map of word to count)
+    or ``distinct`` (words in first-seen order). Keyed state (RocksDB) holds
+    each channel's open segment across micro-batches and restarts; the output
+    is an exactly-once Parquet file sink.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    _use_rocksdb(spark)
+    processor, schema = _FLUSH[mode]
     stream = read_feed_stream(spark, source_dir, "word_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
     words = stream.select("channel", "seq", normalize_text("line").alias("word"))
     flushed = words.groupBy("channel").transformWithStateInPandas(
-        statefulProcessor=FlushTotalProcessor(marker),
-        outputStructType=OUTPUT_SCHEMA,
+        statefulProcessor=processor(marker),
+        outputStructType=schema,
         outputMode="Append",
         timeMode="None",
     )
@@ -261,8 +285,78 @@ def start_flush_totals(
     return _trigger(writer, available_now, "10 seconds").start()
 
 
+def start_flush_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, **options) -> StreamingQuery:
+    """Marker-flushed word totals per channel (see :func:`start_flush`)."""
+    return start_flush(spark, source_dir, paths, mode="total", **options)
+
+
 def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the typed-word feed of ``data_dir`` through the flush processor and return every marker row."""
     paths = paths or StreamPaths.fresh(spark, "word_flush")
-    _run(start_flush_totals(spark, data_dir, paths, glob="word_feed*.parquet"))
+    _run(start_flush(spark, data_dir, paths, mode="total", glob="word_feed*.parquet"))
     return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output)
+
+
+def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Streaming per-channel word counts flushed at markers; returns every marker row."""
+    paths = paths or StreamPaths.fresh(spark, "word_flush_counts")
+    _run(start_flush(spark, data_dir, paths, mode="counts", glob="word_feed*.parquet"))
+    return spark.read.schema(COUNTS_OUTPUT_SCHEMA).parquet(paths.output)
+
+
+def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Streaming per-channel distinct words (first-seen order) flushed at markers."""
+    paths = paths or StreamPaths.fresh(spark, "word_flush_distinct")
+    _run(start_flush(spark, data_dir, paths, mode="distinct", glob="word_feed*.parquet"))
+    return spark.read.schema(DISTINCT_OUTPUT_SCHEMA).parquet(paths.output)
+
+
+# --- running aggregates ----------------------------------------------------------------
+
+
+def start_running(
+    stream: DataFrame, paths: StreamPaths, *, keys: list[str], kind: str, name: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Per-row running ``kind`` of ``value`` per key in seq order, kept in keyed state.
+
+    ``stream`` needs the key columns, ``seq`` and ``value`` (double). Output
+    rows are ``keys, seq, value, name`` in an exactly-once Parquet sink.
+    """
+    _use_rocksdb(stream.sparkSession)
+    key_fields = [f for f in stream.schema.fields if f.name in keys]
+    out_type = T.LongType() if kind == "count" else T.DoubleType()
+    schema = T.StructType(
+        [*key_fields, T.StructField("seq", T.LongType()), T.StructField("value", T.DoubleType()), T.StructField(name, out_type)]
+    )
+    running = stream.select(*keys, "seq", F.col("value").cast("double").alias("value")).groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=RunningProcessor(list(keys), kind, name),
+        outputStructType=schema,
+        outputMode="Append",
+        timeMode="None",
+    )
+    writer = (
+        running.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _trigger(writer, available_now, "10 seconds").start()
+
+
+def start_lap_best_time(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming running best lap time per name (lap lines with exactly two fields)."""
+    stream = read_feed_stream(spark, source_dir, "measure_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    laps = parse_measure_lines(stream).where(
+        F.col("reason").isNull() & (F.col("feed") == "laps") & (F.col("fields") == 2)
+    ).select("name", "seq", "value")
+    return start_running(laps, paths, keys=["name"], kind="min", name="best", available_now=available_now)
+
+
+def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the measure feed of ``data_dir`` and return the running best lap time of every lap row."""
+    paths = paths or StreamPaths.fresh(spark, "lap_best")
+    _run(start_lap_best_time(spark, data_dir, paths, glob="measure_feed*.parquet"))
+    return spark.read.parquet(paths.output).select("seq", "name", "value", "best")

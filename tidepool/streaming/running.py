@@ -1,0 +1,72 @@
+"""Running aggregates on streams: one output per input row, state per key.
+
+Update-mode aggregation emits once per key and micro-batch, so a per-row
+running value needs keyed state: the processor keeps the key's count, sum,
+minimum and maximum plus the highest ``seq`` seen. Rows of a key inside a
+micro-batch are sorted by ``seq``; rows at or below the held ``seq`` are
+replays and are skipped, which relies on files landing in ``seq`` order.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+# Ship this module's code to Python workers with the task, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ACC = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("count", LongType()),
+        StructField("sum", DoubleType()),
+        StructField("min", DoubleType()),
+        StructField("max", DoubleType()),
+    ]
+)
+
+KINDS = ("count", "sum", "min", "max", "mean")
+
+
+class RunningProcessor(StatefulProcessor):
+    """Emit ``key columns, seq, value, <name>`` for every row, ``name`` being the running ``kind``."""
+
+    def __init__(self, key_names: list[str], kind: str, name: str):
+        if kind not in KINDS:
+            raise ValueError(f"kind must be one of {KINDS}")
+        self.key_names = key_names
+        self.kind = kind
+        self.name = name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", _ACC)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        held = self.acc.get() if self.acc.exists() else None
+        if held is not None:
+            batch = batch[batch["seq"] > held[0]]
+        batch = batch.drop_duplicates("seq").sort_values("seq")
+        if batch.empty:
+            return
+        values = batch["value"].to_numpy(dtype=np.float64)
+        count0, sum0, min0, max0 = (held[1], held[2], held[3], held[4]) if held is not None else (0, 0.0, np.inf, -np.inf)
+        counts = count0 + np.arange(1, len(values) + 1)
+        sums = sum0 + np.cumsum(values)
+        mins = np.minimum(min0, np.minimum.accumulate(values))
+        maxs = np.maximum(max0, np.maximum.accumulate(values))
+        result = {"count": counts, "sum": sums, "min": mins, "max": maxs, "mean": sums / counts}[self.kind]
+        self.acc.update((int(batch["seq"].iloc[-1]), int(counts[-1]), float(sums[-1]), float(mins[-1]), float(maxs[-1])))
+        out = batch[[*self.key_names, "seq", "value"]].copy()
+        out[self.name] = result
+        yield out
+
+    def close(self) -> None:
+        pass
