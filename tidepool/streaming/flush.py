@@ -105,10 +105,15 @@ _N = StructType([StructField("n", LongType())])
 class _SegmentProcessor(StatefulProcessor):
     """Shared protocol: per channel, a map from word to a value, flushed at markers.
 
-    ``_add`` folds one non-marker word into the map; ``_emit`` turns the map
-    into the output value of a marker row.
+    A micro-batch is folded with pandas: words are grouped per segment (the
+    markers cut the batch into segments), the channel's open segment held in
+    map state is merged into the first one, and only the trailing open
+    segment goes back to state. State is touched once per distinct word of
+    that segment, not once per row.
     """
 
+    output = ""
+
     def __init__(self, marker: str = "print"):
         self.marker = marker
 
@@ -116,10 +121,13 @@ class _SegmentProcessor(StatefulProcessor):
         self.words = handle.getMapState("words", _WORD, _N)
         self.last = handle.getValueState("last_seq", _LAST)
 
-    def _add(self, word: str, seq: int) -> None:
+    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
+        raise NotImplementedError
+
+    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
         raise NotImplementedError
 
-    def _emit(self):
+    def _emit(self, values: dict[str, int]):
         raise NotImplementedError
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
@@ -130,17 +138,30 @@ class _SegmentProcessor(StatefulProcessor):
         batch = batch.drop_duplicates("seq").sort_values("seq")
         if batch.empty:
             return
-        out_seq, out_val = [], []
-        for seq, word in zip(batch["seq"].tolist(), batch["word"].tolist()):
-            if word == self.marker:
-                out_seq.append(seq)
-                out_val.append(self._emit())
-                self.words.clear()
-            else:
-                self._add(word, seq)
+        markers = (batch["word"] == self.marker).to_numpy()
+        segment = np.cumsum(markers) - markers
+        words = batch[~markers].assign(segment=segment[~markers])
+        per_segment = {int(i): self._fold(g) for i, g in words.groupby("segment", sort=False)}
+        held = {k[0]: int(v[0]) for k, v in self.words.iterator()}
+        marker_seqs = batch["seq"].to_numpy()[markers]
+        emitted = []
+        for i in range(len(marker_seqs)):
+            values = per_segment.get(i, {})
+            emitted.append(self._emit(self._merge(held, values) if i == 0 else values))
+        trailing = per_segment.get(len(marker_seqs), {})
+        if len(marker_seqs):
+            self.words.clear()
+            changed = trailing
+        else:
+            merged = self._merge(held, trailing)
+            changed = {w: v for w, v in merged.items() if held.get(w) != v}
+        for word, value in changed.items():
+            self.words.updateValue((word,), (int(value),))
         self.last.update((int(batch["seq"].iloc[-1]),))
-        if out_seq:
-            yield pd.DataFrame({"channel": [key[0]] * len(out_seq), "marker_seq": out_seq, self.output: out_val})
+        if emitted:
+            yield pd.DataFrame(
+                {"channel": [key[0]] * len(emitted), "marker_seq": marker_seqs.astype(np.int64), self.output: emitted}
+            )
 
     def close(self) -> None:
         pass
@@ -151,12 +172,17 @@ class FlushCountsProcessor(_SegmentProcessor):
 
     output = "counts"
 
-    def _add(self, word: str, seq: int) -> None:
-        held = self.words.getValue((word,)) if self.words.containsKey((word,)) else None
-        self.words.updateValue((word,), ((held[0] if held else 0) + 1,))
+    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
+        return {w: int(n) for w, n in rows.groupby("word", sort=False).size().items()}
 
-    def _emit(self):
-        return {k[0]: int(v[0]) for k, v in self.words.iterator()}
+    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
+        out = dict(held)
+        for w, n in new.items():
+            out[w] = out.get(w, 0) + n
+        return out
+
+    def _emit(self, values: dict[str, int]):
+        return values
 
 
 class FlushDistinctProcessor(_SegmentProcessor):
@@ -164,10 +190,13 @@ class FlushDistinctProcessor(_SegmentProcessor):
 
     output = "words"
 
-    def _add(self, word: str, seq: int) -> None:
-        if not self.words.containsKey((word,)):
-            self.words.updateValue((word,), (seq,))
+    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
+        return {w: int(s) for w, s in rows.groupby("word", sort=False)["seq"].min().items()}
+
+    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
+        out = dict(new)
+        out.update(held)
+        return out
 
-    def _emit(self):
-        firsts = sorted((int(v[0]), k[0]) for k, v in self.words.iterator())
-        return [w for _, w in firsts]
+    def _emit(self, values: dict[str, int]):
+        return [w for _, w in sorted((s, w) for w, s in values.items())]
