@@ -44,10 +44,11 @@ def trim_ctl(c: Column | str) -> Column:
 
 def split_fields(c: Column | str, delimiter: str) -> Column:
     """Split on a literal delimiter, keeping every field (empty and trailing ones too)."""
-    return F.split(_col(c), _quote_regex(delimiter), -1)
+    return F.split(_col(c), quote_regex(delimiter), -1)
 
 
-def _quote_regex(s: str) -> str:
+def quote_regex(s: str) -> str:
+    """Escape regex metacharacters so ``s`` matches literally."""
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import is_java_number, trim_ctl
+from tidepool.functions.text import quote_regex
 
 
 def _col(c: Column | str) -> Column:
@@ -39,18 +40,14 @@ def explode_tokens(
     Trailing empty pieces are dropped (an empty text gives no token); inner
     empty pieces stay as empty tokens. A null text gives no rows.
     """
-    stripped = F.regexp_replace(text, _quote(delimiter) + r"+\z", "")
+    stripped = F.regexp_replace(text, quote_regex(delimiter) + r"+\z", "")
     pieces = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, _quote(delimiter), -1)
+        F.split(stripped, quote_regex(delimiter), -1)
     )
     exploded = df.select("*", F.posexplode(pieces).alias(pos, "__piece"))
     return exploded.withColumn(token, trim_ctl("__piece")).drop("__piece")
 
 
-def _quote(s: str) -> str:
-    return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)
-
-
 def numbers_of(line: Column | str, pattern: str) -> Column:
     """Space-separated pieces of ``line`` (trailing spaces removed) as doubles, or null if any piece fails ``pattern``."""
     pieces = F.split(F.regexp_replace(_col(line), r" +\z", ""), " ", -1)

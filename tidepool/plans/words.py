@@ -125,3 +125,5 @@ agg AS (SELECT channel, segment, list(word ORDER BY f) AS ws FROM fs GROUP BY AL
 SELECT mk.channel, mk.marker_seq, coalesce(agg.ws, []::VARCHAR[]) AS words
 FROM mk LEFT JOIN agg USING (channel, segment)
 """
+
+WORD_COUNTS_SQL = "SELECT word, count(*) AS n FROM (" + WORD_CLEAN_SQL + ") GROUP BY word"
