@@ -51,14 +51,14 @@ def parse_course_lines(raw: DataFrame) -> DataFrame:
 
 def course_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid course record, one per delivery."""
-    parsed = parse_course_lines(deliveries(read_feed(spark, data_dir, "course_log")))
-    return parsed.where(F.col("reason").isNull()).select(*COURSE_COLUMNS)
+    parsed = parse_course_lines(read_feed(spark, data_dir, "course_log"))
+    return deliveries(parsed.where(F.col("reason").isNull()).select(*COURSE_COLUMNS))
 
 
 def course_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: course deliveries that fail validation, with the first failed check."""
-    parsed = parse_course_lines(deliveries(read_feed(spark, data_dir, "course_log")))
-    return parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    parsed = parse_course_lines(read_feed(spark, data_dir, "course_log"))
+    return deliveries(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
 
 
 def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,19 +39,19 @@ def parse_measure_lines(raw: DataFrame) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_measure_lines(deliveries(read_feed(spark, data_dir, "measure_feed")))
+    return parse_measure_lines(read_feed(spark, data_dir, "measure_feed"))
 
 
 def measure_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid measures of all feeds: seq, arrived_at, feed, name, value."""
-    return _measures(spark, data_dir).where(F.col("reason").isNull()).select(
-        "seq", "arrived_at", "feed", "name", "value"
-    )
+    """Valid measures of all feeds: seq, arrived_at, feed, name, value (replays dropped after parsing)."""
+    valid = _measures(spark, data_dir).where(F.col("reason").isNull())
+    return deliveries(valid.select("seq", "arrived_at", "feed", "name", "value"))
 
 
 def measure_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of measure deliveries that fail validation."""
-    return _measures(spark, data_dir).where(F.col("reason").isNotNull()).select("seq", "feed", "line", "reason")
+    rejected = _measures(spark, data_dir).where(F.col("reason").isNotNull())
+    return deliveries(rejected.select("seq", "feed", "line", "reason"))
 
 
 def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -60,7 +60,7 @@ def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def lap_best_time(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running best (minimum) lap time per name in seq order; lap lines must have exactly two fields."""
-    laps = (
+    laps = deliveries(
         _measures(spark, data_dir)
         .where(F.col("reason").isNull() & (F.col("feed") == "laps") & (F.col("fields") == 2))
         .select("seq", "name", "value")

@@ -18,7 +18,7 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is valid when, after removing trailing spaces, every single-space
     piece is a decimal number (empty pieces, words and NaN are not).
     """
-    rows = deliveries(read_feed(spark, data_dir, "number_feed"))
+    rows = deliveries(read_feed(spark, data_dir, "number_feed").select("seq", "arrived_at", "line"))
     with_nums = rows.select("seq", "arrived_at", "line", numbers_of("line", DECIMAL_NUMBER).alias("__nums"))
     return with_nums.where(F.col("__nums").isNotNull()).select(
         "seq", "arrived_at", "line", row_sum(F.col("__nums")).alias("sum"), row_product(F.col("__nums")).alias("product")

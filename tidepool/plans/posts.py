@@ -47,29 +47,41 @@ def parse_posts(raw: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_posts(deliveries(read_feed(spark, data_dir, "post_feed")))
+    return parse_posts(read_feed(spark, data_dir, "post_feed"))
 
 
-def post_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid posts: seq, arrived_at, post_id, user_id, location."""
-    return _posts(spark, data_dir).where("valid").select("seq", "arrived_at", "post_id", "user_id", "location")
+POST_COLUMNS = ["seq", "arrived_at", "post_id", "user_id", "location"]
+
+
+def post_json_parse(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid posts: seq, arrived_at, post_id, user_id, location (or the requested ``columns``).
+
+    Bodies are parsed before replays are dropped, so the deduplication shuffle
+    carries the few parsed columns instead of whole JSON bodies.
+    """
+    wanted = ["seq", *[c for c in (columns or POST_COLUMNS) if c != "seq"]]
+    return deliveries(_posts(spark, data_dir).where("valid").select(*wanted))
 
 
 def post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of bodies that are not one valid JSON object."""
-    return _posts(spark, data_dir).where(~F.col("valid")).select("seq", "body")
+    return deliveries(_posts(spark, data_dir).where(~F.col("valid")).select("seq", "body"))
 
 
 def post_location_counts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Posts per location per 10-second arrival window."""
-    return window_counts(post_json_parse(spark, data_dir), "arrived_at", size, keys=["location"], name="posts")
+    posts = post_json_parse(spark, data_dir, ["arrived_at", "location"])
+    return window_counts(posts, "arrived_at", size, keys=["location"], name="posts")
 
 
 def post_location_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct posting users per location (HyperLogLog++ sketches merged across tasks)."""
+    """Estimated distinct posting users per location (HyperLogLog++ sketches merged across tasks).
+
+    Replayed posts cannot add a user, so no deduplication shuffle is needed.
+    """
     return (
-        post_json_parse(spark, data_dir)
-        .where(F.col("user_id").isNotNull())
+        _posts(spark, data_dir)
+        .where(F.col("valid") & F.col("user_id").isNotNull())
         .groupBy("location")
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
     )

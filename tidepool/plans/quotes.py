@@ -15,16 +15,25 @@ from tidepool.sources.upsert import KeyedTable
 REPORT_HEADINGS = {"ticker": "Ticker", "close": "Close", "prev_close": "Prev Close"}
 
 
-def successful_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries with status ``ok`` and a price."""
-    quotes = deliveries(read_feed(spark, data_dir, "quote_feed"))
-    return quotes.where((F.col("status") == "ok") & F.col("price").isNotNull())
+def successful_quotes(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, *, dedupe: bool = True
+) -> DataFrame:
+    """Deliveries with status ``ok`` and a price, limited to ``columns`` (``seq`` always kept).
+
+    The status filter reaches the Parquet scan. Jobs whose result cannot change
+    under exact replays (a latest-by-seq pick) pass ``dedupe=False`` and skip
+    the deduplication shuffle.
+    """
+    quotes = read_feed(spark, data_dir, "quote_feed").where((F.col("status") == "ok") & F.col("price").isNotNull())
+    if columns:
+        quotes = quotes.select("seq", *[c for c in columns if c != "seq"])
+    return deliveries(quotes) if dedupe else quotes
 
 
 def quote_change_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and UTC day: last successful price (highest seq) against its previous close, in percent."""
     last = (
-        successful_quotes(spark, data_dir)
+        successful_quotes(spark, data_dir, ["symbol", "fetched_at", "price", "prev_close"], dedupe=False)
         .groupBy("symbol", utc_date("fetched_at").alias("day"))
         .agg(F.max_by(F.struct("price", "prev_close"), "seq").alias("__q"))
     )
@@ -38,7 +47,7 @@ def quote_change_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute open/high/low/close bars per symbol (open and close by seq), exact decimals."""
-    bars = successful_quotes(spark, data_dir).groupBy("symbol", F.window("fetched_at", "1 minute").alias("__w")).agg(
+    bars = successful_quotes(spark, data_dir, ["symbol", "fetched_at", "price"]).groupBy("symbol", F.window("fetched_at", "1 minute").alias("__w")).agg(
         F.min_by("price", "seq").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -71,7 +80,7 @@ def quote_report(
     Prev Close, one file per group of symbols, replacing earlier output.
     Returns seq, ticker, close, prev_close.
     """
-    complete = successful_quotes(spark, data_dir).where(F.col("prev_close").isNotNull())
+    complete = successful_quotes(spark, data_dir, ["symbol", "price", "prev_close"]).where(F.col("prev_close").isNotNull())
     kept = first_quotes(complete.select("seq", "symbol", "price", "prev_close"), per_symbol)
     rows = kept.select(
         "seq",
@@ -93,7 +102,8 @@ def quote_report(
 def quote_latest_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge successful quotes into a table keyed by symbol (higher seq wins) and read it back."""
     table = KeyedTable(spark, table_path or work_dir(spark, "latest_quotes"), keys=["symbol"], order="seq")
-    table.merge(successful_quotes(spark, data_dir).select("symbol", "seq", "fetched_at", "price", "prev_close"))
+    latest = successful_quotes(spark, data_dir, ["symbol", "fetched_at", "price", "prev_close"], dedupe=False)
+    table.merge(latest.select("symbol", "seq", "fetched_at", "price", "prev_close"))
     return table.read()
 
 

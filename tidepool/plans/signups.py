@@ -67,12 +67,18 @@ def parse_signup_lines(raw: DataFrame) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_signup_lines(deliveries(read_feed(spark, data_dir, "signup_log")))
+    return parse_signup_lines(read_feed(spark, data_dir, "signup_log"))
 
 
-def valid_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per valid delivery: seq, arrived_at, course, country, event_time."""
-    return _parsed(spark, data_dir).where(F.col("reason").isNull()).select(*SIGNUP_COLUMNS)
+def valid_signups(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One typed row per valid delivery, limited to ``columns`` (``seq`` is always kept).
+
+    Replays are exact copies, so parsing first and dropping duplicates on just
+    the columns a job needs gives the same rows as deduplicating raw lines,
+    while the shuffle carries only those columns and only valid rows.
+    """
+    wanted = ["seq", *[c for c in (columns or SIGNUP_COLUMNS) if c != "seq"]]
+    return deliveries(_parsed(spark, data_dir).where(F.col("reason").isNull()).select(*wanted))
 
 
 def signup_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def signup_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of rejected deliveries: seq, the line as received, and the first failed check."""
-    return _parsed(spark, data_dir).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    return deliveries(_parsed(spark, data_dir).where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
 
 
 def signup_sliding_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +98,25 @@ def signup_sliding_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates partially before the shuffle on (country, window).
     """
     counts = window_counts(
-        valid_signups(spark, data_dir), "arrived_at", 30, slide=10, keys=["country"], name="signups"
+        valid_signups(spark, data_dir, ["arrived_at", "country"]), "arrived_at", 30, slide=10, keys=["country"], name="signups"
     )
     return counts.select("country", "window_start", "window_end", "signups")
 
 
 def signup_tumbling_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sign-ups per 10-second arrival window (unkeyed, partial aggregation per task)."""
-    return window_counts(valid_signups(spark, data_dir), "arrived_at", 10, name="signups")
+    return window_counts(valid_signups(spark, data_dir, ["arrived_at"]), "arrived_at", 10, name="signups")
 
 
 def country_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups per country per burst; a burst ends after more than 10 seconds of silence."""
-    return session_counts(valid_signups(spark, data_dir), "arrived_at", 10, keys=["country"], name="signups")
+    return session_counts(valid_signups(spark, data_dir, ["arrived_at", "country"]), "arrived_at", 10, keys=["country"], name="signups")
 
 
 def signup_daily_course_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups per UTC event date, course and country."""
     return (
-        valid_signups(spark, data_dir)
+        valid_signups(spark, data_dir, ["event_time", "course", "country"])
         .groupBy(utc_date("event_time").alias("day"), "course", "country")
         .agg(F.count(F.lit(1)).alias("signups"))
     )
@@ -125,7 +131,7 @@ def signup_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     null category.
     """
     per_course = (
-        valid_signups(spark, data_dir)
+        valid_signups(spark, data_dir, ["event_time", "course"])
         .groupBy(utc_date("event_time").alias("day"), "course")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -143,7 +149,7 @@ def signup_top_courses_per_country(spark: SparkSession, data_dir: str, top: int
     Counting first leaves one row per (country, course), so the ranking window
     sorts course counts, not sign-ups.
     """
-    counts = valid_signups(spark, data_dir).groupBy("country", "course").agg(F.count(F.lit(1)).alias("signups"))
+    counts = valid_signups(spark, data_dir, ["country", "course"]).groupBy("country", "course").agg(F.count(F.lit(1)).alias("signups"))
     w = Window.partitionBy("country").orderBy(F.col("signups").desc(), F.col("course").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -156,7 +162,7 @@ def signup_running_count(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Running sign-up count per course in delivery order, one row per sign-up."""
-    rows = valid_signups(spark, data_dir).select("seq", "course")
+    rows = valid_signups(spark, data_dir, ["course"])
     return running_count(rows, keys=["course"], order=["seq"], rows_per_bucket=rows_per_bucket).select(
         "seq", "course", "running_count"
     )
@@ -167,7 +173,7 @@ def course_count_window(
 ) -> DataFrame:
     """Per course, each complete run of ``size`` consecutive sign-ups (by seq) is one row."""
     runs = count_windows(
-        valid_signups(spark, data_dir).select("seq", "course"),
+        valid_signups(spark, data_dir, ["course"]),
         keys=["course"],
         order="seq",
         size=size,
@@ -182,7 +188,7 @@ def us_course_histogram(
 ) -> DataFrame:
     """For each block of ``size`` consecutive sign-ups of the whole feed, sign-ups per course from ``country``."""
     blocks = count_window_histogram(
-        valid_signups(spark, data_dir).select("seq", "course", "country"),
+        valid_signups(spark, data_dir, ["course", "country"]),
         order="seq",
         size=size,
         item="course",
@@ -194,13 +200,13 @@ def us_course_histogram(
 
 def signup_watermarks(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per-row zero-delay event-time watermark in seq order (never moves back)."""
-    rows = valid_signups(spark, data_dir).select("seq", "event_time")
+    rows = valid_signups(spark, data_dir, ["event_time"])
     return watermarks(rows, order="seq", event_time="event_time", rows_per_bucket=rows_per_bucket)
 
 
 def _late_marked(spark: SparkSession, data_dir: str, rows_per_bucket: int) -> DataFrame:
     return mark_late(
-        valid_signups(spark, data_dir).select("seq", "course", "country", "event_time"),
+        valid_signups(spark, data_dir, ["course", "country", "event_time"]),
         order="seq",
         event_time="event_time",
         size=10,
@@ -226,9 +232,14 @@ def signup_event_time_by_country(
 
 
 def signup_distinct_countries_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct countries per course (HyperLogLog++; mergeable sketches per task)."""
+    """Estimated distinct countries per course (HyperLogLog++; mergeable sketches per task).
+
+    Replayed deliveries cannot add a country, so this job skips the
+    deduplication shuffle and sketches the parsed rows directly.
+    """
     return (
-        valid_signups(spark, data_dir)
+        _parsed(spark, data_dir)
+        .where(F.col("reason").isNull())
         .groupBy("course")
         .agg(F.approx_count_distinct("country", rsd).cast("double").alias("est_countries"))
     )
@@ -240,7 +251,7 @@ def signup_heavy_courses_approx(spark: SparkSession, data_dir: str, share: float
     Counts are combined map-side, so the shuffle carries one partial count per
     course and task; the total is a scalar subquery over the same input.
     """
-    signups = valid_signups(spark, data_dir).select("course")
+    signups = valid_signups(spark, data_dir, ["course"]).select("course")
     total = signups.agg(F.count(F.lit(1))).scalar()
     counts = signups.groupBy("course").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= total * F.lit(share)).select(
@@ -255,7 +266,7 @@ def signup_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     exactly (no trimming; quoted only when they hold the delimiter or a quote).
     """
     path = output_dir or work_dir(spark, "signup_csv")
-    rows = valid_signups(spark, data_dir).select(
+    rows = valid_signups(spark, data_dir, ["course", "country", "event_time"]).select(
         "course", "country", F.unix_seconds("event_time").alias("epoch_s")
     )
     write_csv(rows, path)
