@@ -8,6 +8,8 @@ where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,25 @@ class StreamPaths:
         return cls(output=f"{base}/table", checkpoint=f"{base}/checkpoint")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (from
+    ``spark.sql.shuffle.partitions``) when it first starts and keeps it in its
+    checkpoint; batch-sized settings such as 200 make every micro-batch of a
+    small stream open that many state stores. The default is the cluster's
+    default parallelism. The session setting is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -94,7 +115,8 @@ def start_signups_to_table(
 def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the sign-up feed of ``data_dir`` into a clean table and return the table."""
     paths = paths or StreamPaths.fresh(spark, "signup_stream")
-    _run(start_signups_to_table(spark, data_dir, paths, glob="signup_log*.parquet"))
+    with state_partitions(spark):
+        _run(start_signups_to_table(spark, data_dir, paths, glob="signup_log*.parquet"))
     return KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first").read()
 
 
@@ -236,7 +258,8 @@ def start_word_counts(
 def word_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the typed-word feed of ``data_dir`` and return the final count per cleaned word."""
     paths = paths or StreamPaths.fresh(spark, "word_counts")
-    _run(start_word_counts(spark, data_dir, paths, glob="word_feed*.parquet"))
+    with state_partitions(spark):
+        _run(start_word_counts(spark, data_dir, paths, glob="word_feed*.parquet"))
     return KeyedTable(spark, paths.output, keys=["word"], order="batch", keep="latest").read().select("word", "n")
 
 
@@ -293,21 +316,24 @@ def start_flush_totals(spark: SparkSession, source_dir: str, paths: StreamPaths,
 def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the typed-word feed of ``data_dir`` through the flush processor and return every marker row."""
     paths = paths or StreamPaths.fresh(spark, "word_flush")
-    _run(start_flush(spark, data_dir, paths, mode="total", glob="word_feed*.parquet"))
+    with state_partitions(spark):
+        _run(start_flush(spark, data_dir, paths, mode="total", glob="word_feed*.parquet"))
     return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output)
 
 
 def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Streaming per-channel word counts flushed at markers; returns every marker row."""
     paths = paths or StreamPaths.fresh(spark, "word_flush_counts")
-    _run(start_flush(spark, data_dir, paths, mode="counts", glob="word_feed*.parquet"))
+    with state_partitions(spark):
+        _run(start_flush(spark, data_dir, paths, mode="counts", glob="word_feed*.parquet"))
     return spark.read.schema(COUNTS_OUTPUT_SCHEMA).parquet(paths.output)
 
 
 def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Streaming per-channel distinct words (first-seen order) flushed at markers."""
     paths = paths or StreamPaths.fresh(spark, "word_flush_distinct")
-    _run(start_flush(spark, data_dir, paths, mode="distinct", glob="word_feed*.parquet"))
+    with state_partitions(spark):
+        _run(start_flush(spark, data_dir, paths, mode="distinct", glob="word_feed*.parquet"))
     return spark.read.schema(DISTINCT_OUTPUT_SCHEMA).parquet(paths.output)
 
 
@@ -358,5 +384,6 @@ def start_lap_best_time(
 def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the measure feed of ``data_dir`` and return the running best lap time of every lap row."""
     paths = paths or StreamPaths.fresh(spark, "lap_best")
-    _run(start_lap_best_time(spark, data_dir, paths, glob="measure_feed*.parquet"))
+    with state_partitions(spark):
+        _run(start_lap_best_time(spark, data_dir, paths, glob="measure_feed*.parquet"))
     return spark.read.parquet(paths.output).select("seq", "name", "value", "best")
