@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.windows import _interval
+from tidepool.operators.windows import to_interval
 
 
 def window_join(
@@ -28,7 +28,7 @@ def window_join(
     Output: ``window_start``, ``window_end``, ``keys``, then the remaining
     left and right columns (names must not clash).
     """
-    win = F.window(time_col, _interval(size))
+    win = F.window(time_col, to_interval(size))
     lw = left.withColumn("__w", win).drop(time_col)
     rw = right.withColumn("__w", win).drop(time_col)
     joined = lw.join(rw, [*keys, "__w"], "inner")
@@ -58,7 +58,7 @@ def window_cogroup_sums(
     tagged = left.select(*keys, time_col, F.col(value).alias("__l"), F.lit(None).cast("double").alias("__r")).unionByName(
         right.select(*keys, time_col, F.lit(None).cast("double").alias("__l"), F.col(value).alias("__r"))
     )
-    win = F.window(time_col, _interval(size))
+    win = F.window(time_col, to_interval(size))
     agg = tagged.groupBy(*keys, win.alias("__w")).agg(
         F.coalesce(F.sum("__l"), F.lit(0.0)).alias(left_name),
         F.coalesce(F.sum("__r"), F.lit(0.0)).alias(right_name),

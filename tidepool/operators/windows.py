@@ -24,7 +24,8 @@ def _seconds(size: str | int) -> int:
     return int(n) * mult[unit]
 
 
-def _interval(size: str | int) -> str:
+def to_interval(size: str | int) -> str:
+    """Spark interval text for a window size given as seconds or as text such as "1 minute"."""
     return f"{_seconds(size)} seconds"
 
 
@@ -43,7 +44,7 @@ def window_aggregate(
     windows produce no row; with a slide every row falls in ``size / slide``
     windows.
     """
-    win = F.window(time_col, _interval(size), _interval(slide)) if slide else F.window(time_col, _interval(size))
+    win = F.window(time_col, to_interval(size), to_interval(slide)) if slide else F.window(time_col, to_interval(size))
     out = df.groupBy(*keys, win.alias("__w")).agg(*aggregates)
     rest = [c for c in out.columns if c not in (*keys, "__w")]
     return out.select(
@@ -65,7 +66,7 @@ def session_counts(df: DataFrame, time_col: str, gap: str | int, *, keys: Sequen
     Rows exactly ``gap`` apart stay in one session. ``session_end`` is the last
     row's time plus the gap.
     """
-    win = F.session_window(time_col, _interval(gap))
+    win = F.session_window(time_col, to_interval(gap))
     return df.groupBy(*keys, win.alias("__s")).agg(F.count(F.lit(1)).alias(name)).select(
         *keys, F.col("__s.start").alias("session_start"), F.col("__s.end").alias("session_end"), name
     )
