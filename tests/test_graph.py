@@ -47,8 +47,13 @@ def test_components_match_union_find(spark):
     assert got == _union_find(sorted(all_ids), edge_list)
 
 
-def test_components_fail_when_round_limit_is_too_small(spark):
-    vertex_df = spark.createDataFrame([(i,) for i in range(1, 30)], "id long")
-    edge_df = spark.createDataFrame([(i, i + 1, 1) for i in range(1, 29)], "src long, dst long, weight int")
+def test_long_chain_converges_in_few_rounds_and_small_limit_fails(spark):
+    order = list(range(1, 401))
+    random.Random(3).shuffle(order)
+    chain = list(zip(order, order[1:]))
+    vertex_df = spark.createDataFrame([(i,) for i in order], "id long")
+    edge_df = spark.createDataFrame([(a, b, 1) for a, b in chain], "src long, dst long, weight int")
+    got = {r["id"]: r["component"] for r in connected_components(vertex_df, edge_df, max_rounds=20).collect()}
+    assert set(got.values()) == {1} and len(got) == 400
     with pytest.raises(ComponentsNotConverged):
-        connected_components(vertex_df, edge_df, max_rounds=3)
+        connected_components(vertex_df, edge_df, max_rounds=1)

@@ -1,11 +1,12 @@
 """Graph tables: vertices ``(id, attr)`` and valued edges ``(src, dst, weight)``.
 
 Degrees are one grouped aggregate over both endpoints. Connected components
-use bounded min-label propagation: every vertex repeatedly takes the smallest
-label among itself and its neighbours until no label changes. The edge table
-is hash-partitioned by source once and checkpointed with that partitioning,
-so each round only shuffles the (smaller) label table; labels are
-checkpointed every round to keep the plan short and survive lost executors.
+alternate large-star and small-star steps over the edge set until it is a
+forest of stars centred on each component's smallest vertex; the rounds grow
+with the logarithm of the graph size, not its diameter, and are bounded. The
+edge set is checkpointed every round to keep the plan short and survive lost
+executors. Hub vertices only appear as grouping and join keys, where partial
+aggregation and AQE's skew-join split absorb them.
 """
 
 from __future__ import annotations
@@ -38,46 +39,71 @@ def vertex_degrees(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _star_step(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star or small-star step over undirected edges ``(u, v)`` stored once per direction.
+
+    Large-star links every larger neighbour of ``u`` to the smallest node of
+    ``u``'s closed neighbourhood; small-star links ``u`` and its smaller
+    neighbours to the smallest of them. Both keep components intact and turn
+    each component into a star around its smallest node.
+    """
+    # Edges are distinct pairs with u > v, so the two directions never collide.
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    if large:
+        near = both
+    else:
+        near = both.where(F.col("v") < F.col("u"))
+    low = near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    if large:
+        out = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        linked = near.join(low, "u")
+        out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            low.select("u", F.col("m").alias("v"))
+        )
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one edge to a smaller node and no edge points at such a node."""
+    branching = edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
+    chained = edges.join(edges.select(F.col("u").alias("v")).distinct(), "v").limit(1).count()
+    return branching == 0 and chained == 0
+
+
 def connected_components(
     vertex_ids: DataFrame,
     edges: DataFrame,
     *,
     max_rounds: int = 60,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Component of every vertex: the smallest vertex id reachable from it (edges undirected).
 
-    Raises :class:`ComponentsNotConverged` if labels still change after
+    Uses alternating large-star and small-star steps (Kiveris et al., 2014),
+    which need a number of rounds logarithmic in the graph size rather than
+    its diameter. Every step is grouped aggregates and joins on the vertex
+    id; each round's edge set is checkpointed. Raises
+    :class:`ComponentsNotConverged` if the edge set still changes after
     ``max_rounds`` rounds.
     """
     spark = vertex_ids.sparkSession
     checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    undirected = (
+    # Each undirected edge once, as (u, v) with u > v.
+    current = (
         edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .unionByName(edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
+        .checkpoint(eager=True)
     )
-    adjacency = undirected.repartition(parts, "src").checkpoint(eager=True)
-
+    for round_no in range(max_rounds + 1):
+        if _is_star_forest(current):
+            break
+        if round_no == max_rounds:
+            raise ComponentsNotConverged(f"edges still changing after {max_rounds} rounds")
+        current = _star_step(_star_step(current, large=True), large=False).checkpoint(eager=True)
     ids = vertex_ids.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
         edges.select(F.col("dst").alias("id"))
     ).distinct()
-    labels = ids.select("id", F.col("id").alias("label")).repartition(parts, "id").checkpoint(eager=True)
-
-    for _ in range(max_rounds):
-        offers = (
-            adjacency.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offer"))
-        )
-        stepped = labels.join(offers, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", "offer").alias("label")
-        ).checkpoint(eager=True)
-        changed = stepped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = stepped.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise ComponentsNotConverged(f"labels still changing after {max_rounds} rounds")
+    # Every edge now points from a node to its component's smallest node.
+    centre = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    return ids.join(centre, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
