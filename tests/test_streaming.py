@@ -34,7 +34,7 @@ def test_signup_ingest_survives_restart_and_replays(spark, scratch):
     _land(spark, landing, "signup_log", 2, rows[8:])
     _land(spark, landing, "signup_log", 3, rows[5:9])
     _done(jobs.start_signups_to_table(spark, landing, paths, max_files_per_trigger=1))
-    table = KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first").read()
+    table = KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq").read()
     batch = signups.valid_signups(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
     assert_same(spark_rows(table), spark_rows(batch))
     assert spark.read.parquet(paths.output).count() == 20

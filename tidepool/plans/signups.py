@@ -281,9 +281,9 @@ def signup_merge_into_table(spark: SparkSession, data_dir: str, table_path: str
     Rejects are merged into a quarantine table beside it (``<table>_rejects``).
     """
     path = table_path or work_dir(spark, "signups")
-    table = KeyedTable(spark, path, keys=["seq"], order="seq", keep="first")
+    table = KeyedTable(spark, path, keys=["seq"], order="seq", keep="first", range_key="seq")
     table.merge(valid_signups(spark, data_dir), unique_keys=True)
-    KeyedTable(spark, f"{path}_rejects", keys=["seq"], order="seq", keep="first").merge(
+    KeyedTable(spark, f"{path}_rejects", keys=["seq"], order="seq", keep="first", range_key="seq").merge(
         signup_rejects(spark, data_dir), unique_keys=True
     )
     return table.read().select(*SIGNUP_COLUMNS)

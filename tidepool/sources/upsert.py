@@ -46,17 +46,42 @@ def first_per_key(df: DataFrame, *, keys: Sequence[str], order: str) -> DataFram
     return _pick_per_key(df, keys, order, F.min)
 
 
+RANGE_COLUMN = "key_range"
+# Largest number of key ranges a merge lists to prune what it reads back.
+MAX_PRUNED_RANGES = 10_000
+
+
 class KeyedTable:
-    """A merge-on-read keyed table stored as Parquet under ``path``."""
+    """A merge-on-read keyed table stored as Parquet under ``path``.
+
+    With ``range_key`` (an integral key column such as a delivery ``seq``) the
+    files are partitioned by ``range_key // range_width``, and a merge reads
+    back only the ranges its rows fall in. An ingest that appends in key order
+    then compares each batch with a few partitions instead of the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, *, keys: Sequence[str], order: str, keep: str = "latest"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        keys: Sequence[str],
+        order: str,
+        keep: str = "latest",
+        range_key: str | None = None,
+        range_width: int = 1 << 20,
+    ):
         if keep not in ("latest", "first"):
             raise ValueError("keep must be 'latest' or 'first'")
+        if range_key is not None and range_key not in keys:
+            raise ValueError("range_key must be one of the keys")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.order = order
         self.keep = keep
+        self.range_key = range_key
+        self.range_width = range_width
 
     def _stored(self) -> DataFrame | None:
         try:
@@ -69,6 +94,8 @@ class KeyedTable:
         stored = self._stored()
         if stored is None:
             return None
+        if self.range_key is not None:
+            stored = stored.drop(RANGE_COLUMN)
         if self.keep == "first":
             # A merge never inserts a key the table already holds, so the stored
             # rows are one per key (merges into one table run one at a time).
@@ -82,6 +109,7 @@ class KeyedTable:
         (for example deliveries already reduced to one per seq), which skips
         the per-key reduction and its shuffle.
         """
+        columns = updates.columns
         if unique_keys:
             incoming = updates
         elif self.keep == "latest":
@@ -89,6 +117,15 @@ class KeyedTable:
         else:
             incoming = first_per_key(updates, keys=self.keys, order=self.order)
         stored = self._stored()
+        if self.range_key is not None:
+            incoming = incoming.withColumn(
+                RANGE_COLUMN, F.floor(F.col(self.range_key) / F.lit(self.range_width)).cast("long")
+            )
+            if stored is not None:
+                touched = incoming.select(RANGE_COLUMN).distinct().limit(MAX_PRUNED_RANGES + 1).collect()
+                if len(touched) <= MAX_PRUNED_RANGES:
+                    stored = stored.where(F.col(RANGE_COLUMN).isin([r[0] for r in touched]))
+            columns = [*columns, RANGE_COLUMN]
         if stored is not None:
             current = stored.groupBy(*self.keys).agg(F.max(self.order).alias("__held"))
             if self.keep == "latest":
@@ -99,4 +136,7 @@ class KeyedTable:
                 incoming = fresh.drop("__held")
             else:
                 incoming = incoming.join(current, list(self.keys), "left_anti")
-        incoming.select(*updates.columns).write.mode("append").parquet(self.path)
+        writer = incoming.select(*columns).write.mode("append")
+        if self.range_key is not None:
+            writer = writer.partitionBy(RANGE_COLUMN)
+        writer.parquet(self.path)

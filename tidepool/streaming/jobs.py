@@ -98,8 +98,8 @@ def start_signups_to_table(
     delivery and a micro-batch retried after a failure add nothing. Rejected
     lines go to ``<output>_rejects`` the same way.
     """
-    table = KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first")
-    rejects = KeyedTable(spark, paths.output + "_rejects", keys=["seq"], order="seq", keep="first")
+    table = KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq")
+    rejects = KeyedTable(spark, paths.output + "_rejects", keys=["seq"], order="seq", keep="first", range_key="seq")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_signup_lines(batch).persist()
@@ -117,7 +117,7 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPath
     paths = paths or StreamPaths.fresh(spark, "signup_stream")
     with state_partitions(spark):
         _run(start_signups_to_table(spark, data_dir, paths, glob="signup_log*.parquet"))
-    return KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first").read()
+    return KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq").read()
 
 
 # --- windowed counts ---------------------------------------------------------------
