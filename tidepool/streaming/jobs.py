@@ -23,6 +23,7 @@ from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed_stream
 from tidepool.sources.upsert import KeyedTable
+from tidepool.plans.courses import parse_course_lines
 from tidepool.plans.measures import parse_measure_lines
 from tidepool.streaming.flush import (
     COUNTS_OUTPUT_SCHEMA,
@@ -387,3 +388,45 @@ def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths
     with state_partitions(spark):
         _run(start_lap_best_time(spark, data_dir, paths, glob="measure_feed*.parquet"))
     return spark.read.parquet(paths.output).select("seq", "name", "value", "best")
+
+
+def start_signup_running_count(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming running sign-up count per course, one output per valid sign-up."""
+    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("course", "seq", F.lit(1.0).alias("value"))
+    return start_running(valid, paths, keys=["course"], kind="count", name="running_count", available_now=available_now)
+
+
+def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed of ``data_dir`` and return the running count per course of every sign-up."""
+    paths = paths or StreamPaths.fresh(spark, "signup_running")
+    with state_partitions(spark):
+        _run(start_signup_running_count(spark, data_dir, paths, glob="signup_log*.parquet"))
+    return spark.read.parquet(paths.output).select("seq", "course", "running_count")
+
+
+def start_course_running_avg(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming running mean course length per category, one output per valid course record."""
+    stream = read_feed_stream(spark, source_dir, "course_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_course_lines(stream).where(F.col("reason").isNull()).select(
+        "category", "seq", F.col("length_hours").alias("value")
+    )
+    return start_running(valid, paths, keys=["category"], kind="mean", name="avg_length", available_now=available_now)
+
+
+def course_running_avg_length_stream(
+    spark: SparkSession, data_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Stream the course feed of ``data_dir`` and return the running mean length per category of every record."""
+    paths = paths or StreamPaths.fresh(spark, "course_running_avg")
+    with state_partitions(spark):
+        _run(start_course_running_avg(spark, data_dir, paths, glob="course_log*.parquet"))
+    return spark.read.parquet(paths.output).select(
+        "seq", "category", F.col("value").alias("length_hours"), "avg_length"
+    )
