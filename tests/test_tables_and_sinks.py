@@ -40,6 +40,9 @@ def test_keyed_table_latest_wins_and_rerun_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, "z"), ("b", 2, "y")]
     after = spark.read.parquet(path).count()
     assert after == 3 and before >= 1
+    compacted = table.compact_to(scratch + "/compacted")
+    assert spark.read.parquet(scratch + "/compacted").count() == 2
+    assert sorted(tuple(r) for r in compacted.read().collect()) == [("a", 3, "z"), ("b", 2, "y")]
 
 
 def test_merge_in_overlapping_loads_equals_parse(spark, scratch):

@@ -34,8 +34,9 @@ MAX_ITER = 10
 REG_PARAM = 0.9
 SEED = 42
 
-# Item factor tables up to this many rows are broadcast for exact top-k scoring.
-MAX_BROADCAST_ITEMS = 2_000_000
+# Item factor tables up to this many rows (about 40 MB of factors) are broadcast
+# for exact top-k scoring.
+MAX_BROADCAST_ITEMS = 500_000
 
 
 def fit_als(

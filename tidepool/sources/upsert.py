@@ -140,3 +140,18 @@ class KeyedTable:
         if self.range_key is not None:
             writer = writer.partitionBy(RANGE_COLUMN)
         writer.parquet(self.path)
+
+    def compact_to(self, path: str) -> KeyedTable:
+        """Write the resolved table (one row per key) to a new folder and return it as a table.
+
+        Reads then touch one file set instead of every merge's files; the old
+        folder is left in place for the caller to retire.
+        """
+        current = self.read()
+        target = KeyedTable(
+            self.spark, path, keys=self.keys, order=self.order, keep=self.keep,
+            range_key=self.range_key, range_width=self.range_width,
+        )
+        if current is not None:
+            target.merge(current, unique_keys=True)
+        return target
