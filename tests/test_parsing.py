@@ -23,6 +23,7 @@ def test_java_number_grammar(spark):
 
 
 def test_signup_validation_reasons(spark, scratch):
+    # Lines made up for the test, several deliberately malformed.
     lines = [
         "Spark, US, 1772409640",            # valid
         " Spark ,\tus\t, 1772409641\t",     # valid, trimmed, case kept
@@ -46,6 +47,7 @@ def test_signup_validation_reasons(spark, scratch):
 
 
 def test_course_length_rules(spark, scratch):
+    # Lines made up for the test, several deliberately malformed.
     lines = ["A, 2, X", "B, 7.5, Y\t", "C, 1d, X", "D, NaN, X", "E, -1, X", "F, , X", "G, 3", "H, 1e2, X", "I, -0, X"]
     folder = write_feed(spark, scratch, "course_log", line_rows(lines))
     got = {r["course"]: r["length_hours"] for r in courses.course_records(spark, folder).collect()}
@@ -62,6 +64,7 @@ def test_specialty_tokens_keep_inner_empties(spark, scratch):
 
 
 def test_measure_rules(spark, scratch):
+    # Lines made up for the test, several deliberately malformed.
     rows = [
         (1, line_rows(["x"])[0][1], "laps", "ann 5"),
         (2, line_rows(["x"])[0][1], "laps", "ann 7"),
@@ -119,6 +122,7 @@ def test_posts_default_location_and_reject_invalid_json(spark, scratch):
 
 
 def test_play_lines_strict_and_lenient(spark, scratch):
+    # Lines made up for the test, several deliberately malformed.
     rows = [(1, "1 2 3"), (2, "1  2 3"), (3, "1 2 many"), (4, "1 2"), (5, "3000000000 2 1"), (6, "4 5 2.5")]
     folder = write_feed(spark, scratch, "play_log", rows)
     got = sorted((r["line_id"], r["rating"]) for r in plays.play_parse(spark, folder).collect())

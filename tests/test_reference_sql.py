@@ -26,6 +26,7 @@ CASES = [
     (courses.course_catalog_upsert, courses.COURSE_CATALOG_SQL),
     (courses.course_group_avg, courses.COURSE_GROUP_AVG_SQL),
     (courses.course_rejects, courses.COURSE_REJECTS_SQL),
+    (courses.course_category_history, courses.COURSE_CATEGORY_HISTORY_SQL),
     (measures.measure_rejects, measures.MEASURE_REJECTS_SQL),
     (courses.course_running_avg_length, courses.COURSE_RUNNING_AVG_SQL),
     (courses.course_word_sum, courses.COURSE_WORD_SUM_SQL),

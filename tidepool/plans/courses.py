@@ -6,7 +6,7 @@ time, so the catalog keeps the valid record with the highest ``seq`` per course.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import PLAIN_DECIMAL, field, first_failure, matches, split_fields, trim_ctl
@@ -125,6 +125,21 @@ def course_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_sum_by_token(lines, "line")
 
 
+def course_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every re-filing of a course: valid records whose category differs from the course's previous one.
+
+    A course's first record counts as a change from a null category. Columns:
+    course, seq, arrived_at, old_category, new_category. Course records are
+    few per course, so the ordered window per course stays small.
+    """
+    records = course_records(spark, data_dir)
+    w = Window.partitionBy("course").orderBy("seq")
+    with_prev = records.withColumn("old_category", F.lag("category").over(w))
+    return with_prev.where(~F.col("old_category").eqNullSafe(F.col("category"))).select(
+        "course", "seq", "arrived_at", "old_category", F.col("category").alias("new_category")
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds, used by the tests.
 VALID_COURSES_CTE = r"""
 WITH d AS (SELECT DISTINCT ON (seq) seq, arrived_at, line FROM course_log),
@@ -207,3 +222,9 @@ r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+COURSE_CATEGORY_HISTORY_SQL = VALID_COURSES_CTE + """
+, h AS (SELECT course, seq, arrived_at, lag(category) OVER (PARTITION BY course ORDER BY seq) AS old_category,
+          category AS new_category FROM courses)
+SELECT * FROM h WHERE old_category IS DISTINCT FROM new_category
+"""
