@@ -63,3 +63,30 @@ def test_fold_seeds(spark):
     df = spark.createDataFrame([([2.0, 3.0, 4.0],), ([],)], "nums array<double>")
     got = df.select(row_sum(F.col("nums")), row_product(F.col("nums")), row_product(F.col("nums"), initial=0.0)).collect()
     assert [tuple(r) for r in got] == [(9.0, 24.0, 0.0), (0.0, 1.0, 0.0)]
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    markers=st.lists(st.booleans(), min_size=0, max_size=30),
+    cuts=st.lists(st.integers(0, 30), max_size=4),
+)
+def test_stream_segments_fold_across_any_batch_split(markers, cuts):
+    import numpy as np
+
+    from tidepool.streaming.flush import flush_segments
+
+    seqs = np.arange(1, len(markers) + 1)
+    flags = np.array(markers, dtype=bool)
+    expected, open_count = [], 0
+    for s, m in zip(seqs, flags):
+        if m:
+            expected.append((int(s), open_count))
+            open_count = 0
+        else:
+            open_count += 1
+    got, carried = [], 0
+    bounds = sorted({0, len(markers), *[c for c in cuts if c <= len(markers)]})
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        at, totals, carried = flush_segments(seqs[lo:hi], flags[lo:hi], carried)
+        got += [(int(a), int(t)) for a, t in zip(at, totals)]
+    assert got == expected and carried == open_count
