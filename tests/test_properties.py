@@ -90,3 +90,15 @@ def test_stream_segments_fold_across_any_batch_split(markers, cuts):
         at, totals, carried = flush_segments(seqs[lo:hi], flags[lo:hi], carried)
         got += [(int(a), int(t)) for a, t in zip(at, totals)]
     assert got == expected and carried == open_count
+
+
+def test_iteration_that_never_finishes_fails(spark):
+    import pytest
+
+    from tidepool.operators.iterate import IterationNotConverged, iterate_until
+
+    df = spark.createDataFrame([(1, 5), (2, 7)], "id long, value long")
+    with pytest.raises(IterationNotConverged):
+        iterate_until(df, step={"value": F.col("value") + 2}, until=F.col("value") % 2 == 0, max_rounds=5)
+    done = iterate_until(df, step={"value": F.col("value") - 1}, until=F.col("value") % 4 == 0, max_rounds=5)
+    assert sorted((r["id"], r["value"], r["steps"]) for r in done.collect()) == [(1, 4, 1), (2, 4, 3)]
