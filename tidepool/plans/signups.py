@@ -82,7 +82,10 @@ def valid_signups(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 
 def signup_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated sign-ups (see :func:`parse_signup_lines`)."""
+    """One typed row per valid sign-up delivery: seq, arrived_at, course, country, event_time.
+
+    Validation rules are those of :func:`parse_signup_lines`.
+    """
     return valid_signups(spark, data_dir)
 
 
