@@ -109,3 +109,19 @@ def test_running_min_stream_resumes(spark, scratch):
     got = spark.read.parquet(paths.output).select("seq", "name", "value", "best")
     batch = measures.lap_best_time(spark, _batch_folder(spark, scratch + "/batch", "measure_feed", rows))
     assert_same(spark_rows(got), spark_rows(batch))
+
+
+def test_count_window_runs_span_micro_batches(spark, scratch):
+    lines = [f"{'AB'[i % 2] if i < 14 else 'A'}, US, {1772409600 + i}" for i in range(20)] + ["bad"]
+    rows = line_rows(lines)
+    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
+    _land(spark, landing, "signup_log", 1, rows[:7])
+    _done(jobs.start_course_count_window(spark, landing, paths))
+    _land(spark, landing, "signup_log", 2, rows[5:13] + rows[:2])
+    _done(jobs.start_course_count_window(spark, landing, paths))
+    _land(spark, landing, "signup_log", 3, rows[13:])
+    _done(jobs.start_course_count_window(spark, landing, paths))
+    got = spark.read.parquet(paths.output).withColumnRenamed("rows", "signups")
+    batch = signups.course_count_window(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
+    assert_same(spark_rows(got), spark_rows(batch))
+    assert len(spark_rows(batch)) == 3

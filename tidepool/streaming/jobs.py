@@ -33,7 +33,7 @@ from tidepool.streaming.flush import (
     FlushDistinctProcessor,
     FlushTotalProcessor,
 )
-from tidepool.streaming.running import RunningProcessor
+from tidepool.streaming.running import CountWindowProcessor, RunningProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -430,3 +430,45 @@ def course_running_avg_length_stream(
     return spark.read.parquet(paths.output).select(
         "seq", "category", F.col("value").alias("length_hours"), "avg_length"
     )
+
+
+def start_course_count_window(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, size: int = 5, glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Per course, one output row for every complete run of ``size`` sign-ups, runs spanning micro-batches."""
+    _use_rocksdb(spark)
+    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("course", "seq")
+    schema = T.StructType(
+        [
+            T.StructField("course", T.StringType()),
+            T.StructField("run_no", T.LongType()),
+            T.StructField("first_seq", T.LongType()),
+            T.StructField("last_seq", T.LongType()),
+            T.StructField("rows", T.LongType()),
+        ]
+    )
+    runs = valid.groupBy("course").transformWithStateInPandas(
+        statefulProcessor=CountWindowProcessor("course", size),
+        outputStructType=schema,
+        outputMode="Append",
+        timeMode="None",
+    )
+    writer = (
+        runs.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _trigger(writer, available_now, "10 seconds").start()
+
+
+def course_count_window_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed of ``data_dir`` and return every complete run of five sign-ups per course."""
+    paths = paths or StreamPaths.fresh(spark, "course_runs")
+    with state_partitions(spark):
+        _run(start_course_count_window(spark, data_dir, paths, glob="signup_log*.parquet"))
+    return spark.read.parquet(paths.output).select(
+        "course", "run_no", "first_seq", "last_seq", F.col("rows").alias("signups")
+    )

@@ -70,3 +70,70 @@ class RunningProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+_RUN = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("count", LongType()),
+        StructField("open_first", LongType()),
+    ]
+)
+
+
+def count_runs(seqs: np.ndarray, held_count: int, held_first: int | None, size: int):
+    """Complete runs of ``size`` rows in ``seqs`` (sorted), continuing a key's earlier rows.
+
+    Returns (run numbers, first seqs, last seqs, new count, first seq of the open run or None).
+    """
+    ordinals = held_count + np.arange(1, len(seqs) + 1)
+    ends = np.flatnonzero(ordinals % size == 0)
+    starts = ends - size + 1
+    firsts = np.where(starts >= 0, seqs[np.maximum(starts, 0)], held_first if held_first is not None else -1)
+    total = int(ordinals[-1]) if len(seqs) else held_count
+    open_start = (total // size) * size + 1  # ordinal of the first row of the unfinished run
+    if open_start > total:
+        open_first = None
+    elif open_start > held_count:
+        open_first = int(seqs[open_start - held_count - 1])
+    else:
+        open_first = held_first
+    return ordinals[ends] // size, firsts, seqs[ends], total, open_first
+
+
+class CountWindowProcessor(StatefulProcessor):
+    """Per key, emit one row for every complete run of ``size`` consecutive rows in seq order."""
+
+    def __init__(self, key_name: str, size: int):
+        self.key_name = key_name
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("run", _RUN)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        held = self.state.get() if self.state.exists() else None
+        if held is not None:
+            batch = batch[batch["seq"] > held[0]]
+        batch = batch.drop_duplicates("seq").sort_values("seq")
+        if batch.empty:
+            return
+        seqs = batch["seq"].to_numpy(dtype=np.int64)
+        held_count = int(held[1]) if held is not None else 0
+        held_first = int(held[2]) if held is not None and held[2] is not None else None
+        run_no, firsts, lasts, total, open_first = count_runs(seqs, held_count, held_first, self.size)
+        self.state.update((int(seqs[-1]), total, open_first))
+        if len(run_no):
+            yield pd.DataFrame(
+                {
+                    self.key_name: [key[0]] * len(run_no),
+                    "run_no": run_no.astype(np.int64),
+                    "first_seq": firsts.astype(np.int64),
+                    "last_seq": lasts.astype(np.int64),
+                    "rows": np.full(len(run_no), self.size, dtype=np.int64),
+                }
+            )
+
+    def close(self) -> None:
+        pass
