@@ -125,3 +125,19 @@ def test_count_window_runs_span_micro_batches(spark, scratch):
     batch = signups.course_count_window(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
     assert_same(spark_rows(got), spark_rows(batch))
     assert len(spark_rows(batch)) == 3
+
+
+def test_unkeyed_histogram_carries_open_block_across_batches(spark, scratch):
+    countries = ["US", "UK", "US", "us", "US", "India", "US", "US", "UK", "US", "US", "US", "UK"]
+    lines = [f"{'AB'[i % 2]}, {c}, {1772409600 + i}" for i, c in enumerate(countries)] + ["bad"]
+    rows = line_rows(lines)
+    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
+    _land(spark, landing, "signup_log", 1, rows[:3])
+    _done(jobs.start_us_course_histogram(spark, landing, paths, max_files_per_trigger=1))
+    _land(spark, landing, "signup_log", 2, rows[2:8])
+    _land(spark, landing, "signup_log", 3, rows[8:] + rows[:1])
+    _done(jobs.start_us_course_histogram(spark, landing, paths, max_files_per_trigger=1))
+    got = jobs.read_histogram(spark, paths)
+    batch = signups.us_course_histogram(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
+    assert_same(spark_rows(got), spark_rows(batch))
+    assert len(spark_rows(batch)) == 2

@@ -123,7 +123,14 @@ def count_window_histogram(
     (map of item to count; empty when no row matches). Incomplete blocks give no row.
     """
     numbered = ordinal(df, keys=[], order=[order], name="__ord", rows_per_bucket=rows_per_bucket)
-    block = (F.floor((F.col("__ord") - 1) / F.lit(size)).cast("long") + 1).alias("window_no")
+    return block_histogram(numbered, ordinal_col="__ord", order=order, size=size, item=item, condition=condition)
+
+
+def block_histogram(
+    numbered: DataFrame, *, ordinal_col: str, order: str, size: int, item: str, condition: Column
+) -> DataFrame:
+    """Histogram of complete blocks of ``size`` rows given each row's 1-based global ``ordinal_col``."""
+    block = (F.floor((F.col(ordinal_col) - 1) / F.lit(size)).cast("long") + 1).alias("window_no")
     per_item = numbered.groupBy(block, F.col(item).alias("__item")).agg(
         F.min(order).alias("__first"),
         F.max(order).alias("__last"),

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.operators.ordering import ordinal
 from tidepool.operators.records import filter_text, normalize_text
+from tidepool.operators.windows import block_histogram
 from tidepool.plans.posts import parse_posts
 from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
@@ -472,3 +474,105 @@ def course_count_window_stream(spark: SparkSession, data_dir: str, paths: Stream
     return spark.read.parquet(paths.output).select(
         "course", "run_no", "first_seq", "last_seq", F.col("rows").alias("signups")
     )
+
+
+# --- unkeyed count windows ------------------------------------------------------------
+
+_HISTOGRAM_STATE = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("window_no", T.LongType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("us_counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("seq", T.LongType()),
+        T.StructField("course", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("ordinal", T.LongType()),
+    ]
+)
+
+
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_HISTOGRAM_STATE).parquet(path).cache()
+    except Exception:
+        return None
+
+
+def start_us_course_histogram(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, size: int = 5, country: str = "US",
+    glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming count-window histogram over the whole sign-up feed (no key).
+
+    Each micro-batch numbers its new sign-ups with the distributed prefix scan,
+    offset by the count carried from the previous batch, and emits the blocks
+    it completes. The rows of the unfinished block and the running count are
+    carried in a table versioned by batch id: batch ``n`` reads version
+    ``n - 1`` and writes version ``n`` (blocks, carried rows and count in one
+    atomic write), so a retried batch finds its version written and does
+    nothing twice. Rows at or below the highest seq seen are replays.
+    """
+    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "course", "country")
+    root = paths.output
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        target = f"{root}/batch_id={batch_id}"
+        if _committed(session, target) is not None:
+            return
+        held = _committed(session, f"{root}/batch_id={batch_id - 1}") if batch_id > 0 else None
+        carry = (
+            held.where(F.col("kind") == "open").select("seq", "course", "country", "ordinal")
+            if held is not None
+            else session.createDataFrame([], "seq long, course string, country string, ordinal long")
+        )
+        meta = held.where(F.col("kind") == "count").first() if held is not None else None
+        total = meta["ordinal"] if meta is not None else 0
+        last_seen = meta["seq"] if meta is not None else None
+        rows = batch.distinct()
+        if last_seen is not None:
+            rows = rows.where(F.col("seq") > last_seen)
+        rows = rows.persist()
+        numbered = ordinal(rows, keys=[], order=["seq"], name="ordinal").withColumn(
+            "ordinal", F.col("ordinal") + F.lit(total)
+        )
+        combined = carry.unionByName(numbered).persist()
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("hi")).first()
+        new_total = total + stats["n"]
+        seen = [x for x in (last_seen, stats["hi"]) if x is not None]
+        new_last = max(seen) if seen else None
+        open_from = (new_total // size) * size + 1
+        blocks = block_histogram(
+            combined, ordinal_col="ordinal", order="seq", size=size, item="course",
+            condition=F.col("country") == F.lit(country),
+        ).select(
+            F.lit("block").alias("kind"), "window_no", "first_seq", "last_seq", F.col("counts").alias("us_counts")
+        )
+        still_open = combined.where(F.col("ordinal") >= open_from).select(
+            F.lit("open").alias("kind"), "seq", "course", "country", "ordinal"
+        )
+        count_row = session.createDataFrame([("count", new_last, new_total)], "kind string, seq long, ordinal long")
+        state = blocks.unionByName(still_open, allowMissingColumns=True).unionByName(count_row, allowMissingColumns=True)
+        state.select(*_HISTOGRAM_STATE.names).write.mode("append").parquet(target)
+        combined.unpersist()
+        rows.unpersist()
+
+    writer = valid.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, "10 seconds").start()
+
+
+def read_histogram(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Blocks emitted so far by :func:`start_us_course_histogram`."""
+    out = spark.read.schema(_HISTOGRAM_STATE).parquet(paths.output)
+    return out.where(F.col("kind") == "block").select("window_no", "first_seq", "last_seq", "us_counts")
+
+
+def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed of ``data_dir`` and return the US sign-ups per course of every complete block of five."""
+    paths = paths or StreamPaths.fresh(spark, "us_histogram")
+    with state_partitions(spark):
+        _run(start_us_course_histogram(spark, data_dir, paths, glob="signup_log*.parquet"))
+    return read_histogram(spark, paths)
