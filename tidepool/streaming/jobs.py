@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tidepool.operators.ordering import ordinal
 from tidepool.operators.records import filter_text, normalize_text
@@ -494,9 +495,11 @@ _HISTOGRAM_STATE = T.StructType(
 
 
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The state version at ``path`` if a write to it was committed, else None."""
     try:
-        return spark.read.schema(_HISTOGRAM_STATE).parquet(path).cache()
-    except Exception:
+        version = spark.read.schema(_HISTOGRAM_STATE).parquet(path)
+        return version if version.limit(1).count() else None
+    except AnalysisException:
         return None
 
 
