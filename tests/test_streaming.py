@@ -141,3 +141,18 @@ def test_unkeyed_histogram_carries_open_block_across_batches(spark, scratch):
     batch = signups.us_course_histogram(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
     assert_same(spark_rows(got), spark_rows(batch))
     assert len(spark_rows(batch)) == 2
+
+
+def test_unkeyed_watermarks_carry_the_maximum_across_batches(spark, scratch):
+    times = [100, 95, 121, 109, 119, 130, 90, 140]
+    lines = [f"C, US, {1772409600 + t}" for t in times] + ["bad"]
+    rows = line_rows(lines)
+    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
+    _land(spark, landing, "signup_log", 1, rows[:3])
+    _done(jobs.start_signup_watermarks(spark, landing, paths, max_files_per_trigger=1))
+    _land(spark, landing, "signup_log", 2, rows[2:6])
+    _land(spark, landing, "signup_log", 3, rows[6:])
+    _done(jobs.start_signup_watermarks(spark, landing, paths, max_files_per_trigger=1))
+    got = spark.read.parquet(paths.output).where("kind = 'row'").select("seq", "event_time", "watermark")
+    batch = signups.signup_watermarks(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
+    assert_same(spark_rows(got), spark_rows(batch))

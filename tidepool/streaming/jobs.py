@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidepool.operators.ordering import ordinal
 from tidepool.operators.records import filter_text, normalize_text
-from tidepool.operators.windows import block_histogram
+from tidepool.operators.windows import block_histogram, watermarks
 from tidepool.plans.posts import parse_posts
 from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
@@ -579,3 +579,75 @@ def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: Stream
     with state_partitions(spark):
         _run(start_us_course_histogram(spark, data_dir, paths, glob="signup_log*.parquet"))
     return read_histogram(spark, paths)
+
+
+# --- unkeyed watermarks ---------------------------------------------------------------
+
+_WATERMARK_STATE = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("watermark", T.TimestampType()),
+    ]
+)
+
+
+def _committed_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        version = spark.read.schema(schema).parquet(path)
+        return version if version.limit(1).count() else None
+    except AnalysisException:
+        return None
+
+
+def start_signup_watermarks(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Streaming per-row zero-delay watermark of the sign-up feed (largest event time so far, by seq).
+
+    Each micro-batch runs the distributed prefix scan over its new rows and
+    folds in the maximum carried from the previous batch; the rows and the
+    new maximum are written as one version per batch id, so a retried batch
+    changes nothing.
+    """
+    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "event_time")
+    root = paths.output
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        target = f"{root}/batch_id={batch_id}"
+        if _committed_version(session, target, _WATERMARK_STATE) is not None:
+            return
+        held = _committed_version(session, f"{root}/batch_id={batch_id - 1}", _WATERMARK_STATE) if batch_id else None
+        meta = held.where(F.col("kind") == "max").first() if held is not None else None
+        rows = batch.distinct()
+        if meta is not None:
+            rows = rows.where(F.col("seq") > meta["seq"])
+        marked = watermarks(rows, order="seq", event_time="event_time").withColumn(
+            "watermark", F.greatest("watermark", F.lit(meta["watermark"] if meta else None).cast("timestamp"))
+        ).persist()
+        top = marked.agg(F.max("seq").alias("seq"), F.max("watermark").alias("watermark")).first()
+        seqs = [x for x in (top["seq"], meta["seq"] if meta else None) if x is not None]
+        maxima = [x for x in (top["watermark"], meta["watermark"] if meta else None) if x is not None]
+        last_seq = max(seqs) if seqs else None
+        running_max = max(maxima) if maxima else None
+        carried = session.createDataFrame([("max", last_seq, None, running_max)], _WATERMARK_STATE)
+        marked.select(F.lit("row").alias("kind"), "seq", "event_time", "watermark").unionByName(carried).write.mode(
+            "append"
+        ).parquet(target)
+        marked.unpersist()
+
+    writer = valid.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, "10 seconds").start()
+
+
+def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed of ``data_dir`` and return every valid sign-up with its watermark."""
+    paths = paths or StreamPaths.fresh(spark, "signup_watermarks")
+    with state_partitions(spark):
+        _run(start_signup_watermarks(spark, data_dir, paths, glob="signup_log*.parquet"))
+    out = spark.read.schema(_WATERMARK_STATE).parquet(paths.output)
+    return out.where(F.col("kind") == "row").select("seq", "event_time", "watermark")
