@@ -87,3 +87,15 @@ def test_watermark_and_late_rows(spark):
     flags = {r["seq"]: r["late"] for r in late.collect()}
     # Row 2 (window [90,100)) comes after 100 was seen; rows 4 and 5 come after 121: all late.
     assert flags == {1: False, 2: True, 3: False, 4: True, 5: True, 6: False}
+
+
+def test_jobs_do_not_depend_on_bucket_size(spark):
+    from compare import data_dir
+
+    from tidepool.plans import signups, words
+
+    folder = data_dir("sf0.001")
+    for job in (signups.signup_running_count, signups.signup_late_rows, signups.us_course_histogram, words.word_flush_total):
+        small = job(spark, folder, rows_per_bucket=37)
+        default = job(spark, folder)
+        assert sorted(small.collect()) == sorted(default.collect()), job.__name__
