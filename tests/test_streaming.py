@@ -156,3 +156,21 @@ def test_unkeyed_watermarks_carry_the_maximum_across_batches(spark, scratch):
     got = spark.read.parquet(paths.output).where("kind = 'row'").select("seq", "event_time", "watermark")
     batch = signups.signup_watermarks(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
     assert_same(spark_rows(got), spark_rows(batch))
+
+
+def test_event_time_stream_counts_closed_windows(spark, scratch):
+    from tidepool.operators.windows import window_counts
+
+    times = [100, 95, 121, 109, 119, 130]
+    lines = [f"C, {'US' if t % 2 else 'UK'}, {1772409600 + t}" for t in times]
+    rows = line_rows(lines)
+    closing = [(100, at(999), "C, closing, 4102444799")]
+    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
+    _land(spark, landing, "signup_log", 1, rows)
+    _done(jobs.start_signup_event_time(spark, landing, paths))
+    _land(spark, landing, "signup_log", 2, closing)
+    _done(jobs.start_signup_event_time(spark, landing, paths))
+    got = jobs.read_window_output(spark, paths).where(F.col("country") != "closing")
+    # One micro-batch holds every real row, so none is behind the watermark yet.
+    valid = signups.valid_signups(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
+    assert_same(spark_rows(got), spark_rows(window_counts(valid, "event_time", 10, keys=["country"], name="signups")))
