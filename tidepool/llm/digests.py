@@ -107,7 +107,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     """
     columns = [f.name for f in _COMPARED]
     ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(
-        F.col("doc_id").desc(), F.col("text")
+        F.col("doc_id").desc()
     ).sortWithinPartitions(F.col("doc_id").desc(), "text").withColumn("part", F.spark_partition_id())
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
