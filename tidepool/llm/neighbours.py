@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 #: Cells run from -EDGE to EDGE; the outermost ones are open.
 EDGE = 3
 #: Vectors, and queries, that one task compares at a time.
-SHARD_ROWS, QUERY_BLOCK = 16_384, 16_384
+SHARD_ROWS, QUERY_BLOCK = 65_536, 16_384
 #: Rows from which the distance of true neighbours is estimated.
 SAMPLE_ROWS, SAMPLE_QUERIES = 8_192, 256
 
