@@ -28,8 +28,12 @@ def filter_text(df: DataFrame, line: str = "line", min_length: int = 3) -> DataF
 
 
 def normalize_text(c: Column | str) -> Column:
-    """Trim characters at or below U+0020 and lower-case (locale-independent)."""
-    return F.lower(trim_ctl(c))
+    """Trim characters at or below U+0020 and lower-case character by character.
+
+    Two capitals whose lower case depends on their place, or is two characters
+    long, in whole-string rules are mapped first: sigma, and I with a dot.
+    """
+    return F.lower(F.translate(trim_ctl(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def explode_tokens(

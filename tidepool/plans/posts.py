@@ -35,8 +35,12 @@ def parse_posts(raw: DataFrame, body: str = "body") -> DataFrame:
     ``unknown`` when the user or the location is absent or JSON null. An id that
     is absent or not an integer is null.
     """
-    obj = F.from_json(F.col(body), POST_SCHEMA)
-    valid = F.json_object_keys(F.col(body)).isNotNull()
+    # Read as the only element of an array, a body with anything before or after its object fails.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(POST_SCHEMA), {"allowSingleQuotes": "false"}
+    )
+    obj = F.try_element_at(listed, F.lit(1))
+    valid = F.coalesce((F.size(listed) == 1) & obj.isNotNull(), F.lit(False))
     return raw.select(
         "*",
         valid.alias("valid"),

@@ -61,7 +61,8 @@ def parse_signup_lines(raw: DataFrame) -> DataFrame:
         "line",
         course.alias("course"),
         country.alias("country"),
-        F.timestamp_seconds(seconds).alias("event_time"),
+        # A rejected time may be too large for a timestamp.
+        F.when(reason.isNull(), F.timestamp_seconds(seconds)).alias("event_time"),
         reason.alias("reason"),
     )
 
