@@ -32,6 +32,9 @@ from tidepool.session import work_dir
 SEQUENCE_LENGTH = 1024
 #: Name of the queue that sources too small for a token in every sequence share.
 POOLED = "\0pooled"
+#: Starting places (one per input part and source, under 100 bytes each) up to which they are broadcast; beyond that
+#: they are joined by a shuffle of the tokens, with the same result.
+MAX_BROADCAST_PLACES = 500_000
 #: Stands for a null source.
 NO_SOURCE = "\0none"
 _ROUNDS_AT_ONCE = 4096
@@ -173,6 +176,9 @@ def pack_tokens(
         if (shares <= 0).any():
             raise ValueError("a source's target share must be positive")
     schedule = plan_rounds(amounts, shares, length)
+    places = placed.drop("tokens")
+    if places.count() <= MAX_BROADCAST_PLACES:
+        places = F.broadcast(places)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,7 +197,7 @@ def pack_tokens(
                     )
 
     return (
-        tokens.join(placed.drop("tokens"), ["part", "source"])
+        tokens.join(places, ["part", "source"])
         .select("doc_id", "queue", (F.col("base") + F.col("first")).alias("first"), "tokens", "ids")
         .mapInPandas(
             pack,
