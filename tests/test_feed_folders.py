@@ -60,3 +60,14 @@ def test_word_counts_keep_late_rows(spark, folder):
 
 def test_table_ingest_reads_folders(spark, folder):
     assert_same(spark_rows(jobs.signup_stream_to_table(spark, folder)), spark_rows(signups.signup_parse(spark, folder)))
+
+
+def test_merge_of_a_feed_without_valid_lines(spark):
+    """Nothing to insert leaves an empty table and one reject, also when the job runs again."""
+    source = work_dir(spark, "invalid_feed")
+    raw = spark.createDataFrame([(1, "no fields")], "seq long, line string").withColumn("arrived_at", F.now())
+    raw.select("seq", "arrived_at", "line").write.parquet(f"{source}/signup_log.parquet")
+    table = work_dir(spark, "invalid_table")
+    for _ in range(2):
+        assert signups.signup_merge_into_table(spark, source, table).count() == 0
+    assert spark.read.parquet(f"{table}_rejects").count() == 1

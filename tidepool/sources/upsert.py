@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -82,18 +83,22 @@ class KeyedTable:
         self.keep = keep
         self.range_key = range_key
         self.range_width = range_width
+        self._merged: StructType | None = None
 
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # No merge so far, or none with any row. Any other failure must not pass for an empty table.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def read(self) -> DataFrame | None:
-        """Current table: one row per key (None before the first merge)."""
+        """Current table: one row per key; empty if nothing merged had a row, None before the first merge."""
         stored = self._stored()
         if stored is None:
-            return None
+            return self.spark.createDataFrame([], self._merged) if self._merged else None
         if self.range_key is not None:
             stored = stored.drop(RANGE_COLUMN)
         if self.keep == "first":
@@ -109,6 +114,7 @@ class KeyedTable:
         (for example deliveries already reduced to one per seq), which skips
         the per-key reduction and its shuffle.
         """
+        self._merged = updates.schema
         columns = updates.columns
         if unique_keys:
             incoming = updates
