@@ -120,7 +120,7 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPath
     """Stream the sign-up feed of ``data_dir`` into a clean table and return the table."""
     paths = paths or StreamPaths.fresh(spark, "signup_stream")
     with state_partitions(spark):
-        _run(start_signups_to_table(spark, f"{data_dir}/signup_log.parquet", paths))
+        _run(start_signups_to_table(spark, f"{data_dir}/signup_log*.parquet", paths))
     return KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq").read()
 
 
@@ -267,7 +267,7 @@ def word_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths |
     """Stream the typed-word feed of ``data_dir`` and return the final count per cleaned word."""
     paths = paths or StreamPaths.fresh(spark, "word_counts")
     with state_partitions(spark):
-        _run(start_word_counts(spark, f"{data_dir}/word_feed.parquet", paths))
+        _run(start_word_counts(spark, f"{data_dir}/word_feed*.parquet", paths))
     return KeyedTable(spark, paths.output, keys=["word"], order="batch", keep="latest").read().select("word", "n")
 
 
@@ -325,7 +325,7 @@ def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: Stream
     """Stream the typed-word feed of ``data_dir`` through the flush processor and return every marker row."""
     paths = paths or StreamPaths.fresh(spark, "word_flush")
     with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed.parquet", paths, mode="total"))
+        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="total"))
     return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output)
 
 
@@ -333,7 +333,7 @@ def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPa
     """Streaming per-channel word counts flushed at markers; returns every marker row."""
     paths = paths or StreamPaths.fresh(spark, "word_flush_counts")
     with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed.parquet", paths, mode="counts"))
+        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="counts"))
     return spark.read.schema(COUNTS_OUTPUT_SCHEMA).parquet(paths.output)
 
 
@@ -341,7 +341,7 @@ def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: Stream
     """Streaming per-channel distinct words (first-seen order) flushed at markers."""
     paths = paths or StreamPaths.fresh(spark, "word_flush_distinct")
     with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed.parquet", paths, mode="distinct"))
+        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="distinct"))
     return spark.read.schema(DISTINCT_OUTPUT_SCHEMA).parquet(paths.output)
 
 
@@ -393,7 +393,7 @@ def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths
     """Stream the measure feed of ``data_dir`` and return the running best lap time of every lap row."""
     paths = paths or StreamPaths.fresh(spark, "lap_best")
     with state_partitions(spark):
-        _run(start_lap_best_time(spark, f"{data_dir}/measure_feed.parquet", paths))
+        _run(start_lap_best_time(spark, f"{data_dir}/measure_feed*.parquet", paths))
     return spark.read.parquet(paths.output).select("seq", "name", "value", "best")
 
 
@@ -411,7 +411,7 @@ def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: Strea
     """Stream the sign-up feed of ``data_dir`` and return the running count per course of every sign-up."""
     paths = paths or StreamPaths.fresh(spark, "signup_running")
     with state_partitions(spark):
-        _run(start_signup_running_count(spark, f"{data_dir}/signup_log.parquet", paths))
+        _run(start_signup_running_count(spark, f"{data_dir}/signup_log*.parquet", paths))
     return spark.read.parquet(paths.output).select("seq", "course", "running_count")
 
 
@@ -433,7 +433,7 @@ def course_running_avg_length_stream(
     """Stream the course feed of ``data_dir`` and return the running mean length per category of every record."""
     paths = paths or StreamPaths.fresh(spark, "course_running_avg")
     with state_partitions(spark):
-        _run(start_course_running_avg(spark, f"{data_dir}/course_log.parquet", paths))
+        _run(start_course_running_avg(spark, f"{data_dir}/course_log*.parquet", paths))
     return spark.read.parquet(paths.output).select(
         "seq", "category", F.col("value").alias("length_hours"), "avg_length"
     )
@@ -475,7 +475,7 @@ def course_count_window_stream(spark: SparkSession, data_dir: str, paths: Stream
     """Stream the sign-up feed of ``data_dir`` and return every complete run of five sign-ups per course."""
     paths = paths or StreamPaths.fresh(spark, "course_runs")
     with state_partitions(spark):
-        _run(start_course_count_window(spark, f"{data_dir}/signup_log.parquet", paths))
+        _run(start_course_count_window(spark, f"{data_dir}/signup_log*.parquet", paths))
     return spark.read.parquet(paths.output).select(
         "course", "run_no", "first_seq", "last_seq", F.col("rows").alias("signups")
     )
@@ -581,7 +581,7 @@ def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: Stream
     """Stream the sign-up feed of ``data_dir`` and return the US sign-ups per course of every complete block of five."""
     paths = paths or StreamPaths.fresh(spark, "us_histogram")
     with state_partitions(spark):
-        _run(start_us_course_histogram(spark, f"{data_dir}/signup_log.parquet", paths))
+        _run(start_us_course_histogram(spark, f"{data_dir}/signup_log*.parquet", paths))
     return read_histogram(spark, paths)
 
 
@@ -652,6 +652,6 @@ def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPa
     """Stream the sign-up feed of ``data_dir`` and return every valid sign-up with its watermark."""
     paths = paths or StreamPaths.fresh(spark, "signup_watermarks")
     with state_partitions(spark):
-        _run(start_signup_watermarks(spark, f"{data_dir}/signup_log.parquet", paths))
+        _run(start_signup_watermarks(spark, f"{data_dir}/signup_log*.parquet", paths))
     out = spark.read.schema(_WATERMARK_STATE).parquet(paths.output)
     return out.where(F.col("kind") == "row").select("seq", "event_time", "watermark")
