@@ -71,3 +71,9 @@ def test_merge_of_a_feed_without_valid_lines(spark):
     for _ in range(2):
         assert signups.signup_merge_into_table(spark, source, table).count() == 0
     assert spark.read.parquet(f"{table}_rejects").count() == 1
+
+
+def test_streams_read_a_feed_that_is_one_file(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    want = words.word_clean(spark, source).groupBy("word").agg(F.count("*").alias("n"))
+    assert_same(spark_rows(jobs.word_counts_stream(spark, source)), spark_rows(want))
