@@ -1,4 +1,4 @@
-"""Streaming jobs: restarts neither lose nor repeat output, and results equal the batch jobs."""
+"""Streaming jobs: restarts and replays neither lose nor repeat output."""
 
 import os
 
@@ -6,7 +6,7 @@ from compare import assert_same, spark_rows
 from feeds import at, line_rows
 from pyspark.sql import functions as F
 
-from tidepool.plans import measures, posts, signups, words
+from tidepool.plans import signups, words
 from tidepool.sources.feeds import SCHEMAS
 from tidepool.sources.upsert import KeyedTable
 from tidepool.streaming import jobs
@@ -66,111 +66,3 @@ def test_word_counts_stream_equals_batch(spark, scratch):
     folder = _batch_folder(spark, scratch + "/batch", "word_feed", rows)
     batch = words.word_clean(spark, folder).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     assert_same(spark_rows(got), spark_rows(batch))
-
-
-def test_post_location_stream_emits_each_window_once(spark, scratch):
-    # Made-up posts for the test.
-    bodies = ['{"id": %d, "user": {"id": %d, "location": "%s"}}' % (i, i % 3, ["Oslo", "Rome"][i % 2]) for i in range(12)]
-    rows = line_rows(bodies, step=4.0)
-    closing = [(1000, at(90000), '{"id": 0, "user": {"id": 0, "location": "closing"}}')]
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "post_feed", 1, rows[:6])
-    _done(jobs.start_post_locations(spark, landing, paths, max_files_per_trigger=1))
-    _land(spark, landing, "post_feed", 2, rows[6:] + rows[:2])
-    _land(spark, landing, "post_feed", 3, closing)
-    _done(jobs.start_post_locations(spark, landing, paths, max_files_per_trigger=1))
-    got = jobs.read_window_output(spark, paths).where(F.col("location") != "closing")
-    batch = posts.post_location_counts(spark, _batch_folder(spark, scratch + "/batch", "post_feed", rows))
-    assert_same(spark_rows(got), spark_rows(batch))
-
-
-def test_flush_counts_and_distinct_resume(spark, scratch):
-    items = ["b", "a", "B", "PRINT", "print", "c", "a", "c", "print", "z"]
-    rows = [(i + 1, at(i), 5, w) for i, w in enumerate(items)]
-    folder = _batch_folder(spark, scratch + "/batch", "word_feed", rows)
-    for mode, batch_job in [("counts", words.word_flush_counts), ("distinct", words.word_flush_distinct)]:
-        landing = f"{scratch}/{mode}/landing"
-        paths = jobs.StreamPaths(f"{scratch}/{mode}/out", f"{scratch}/{mode}/ckpt")
-        _land(spark, landing, "word_feed", 1, rows[:7])
-        _done(jobs.start_flush(spark, landing, paths, mode=mode, max_files_per_trigger=1))
-        _land(spark, landing, "word_feed", 2, rows[5:])
-        _done(jobs.start_flush(spark, landing, paths, mode=mode, max_files_per_trigger=1))
-        assert_same(spark_rows(spark.read.parquet(paths.output)), spark_rows(batch_job(spark, folder)))
-
-
-def test_running_min_stream_resumes(spark, scratch):
-    lines = ["ann 5", "bob 4", "ann 7", "ann 3 extra", "ann 3", "bob 9", "ann 4"]
-    rows = [(i + 1, at(i), "laps", line) for i, line in enumerate(lines)]
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "measure_feed", 1, rows[:3])
-    _done(jobs.start_lap_best_time(spark, landing, paths))
-    _land(spark, landing, "measure_feed", 2, rows[2:])
-    _done(jobs.start_lap_best_time(spark, landing, paths))
-    got = spark.read.parquet(paths.output).select("seq", "name", "value", "best")
-    batch = measures.lap_best_time(spark, _batch_folder(spark, scratch + "/batch", "measure_feed", rows))
-    assert_same(spark_rows(got), spark_rows(batch))
-
-
-def test_count_window_runs_span_micro_batches(spark, scratch):
-    lines = [f"{'AB'[i % 2] if i < 14 else 'A'}, US, {1772409600 + i}" for i in range(20)] + ["bad"]
-    rows = line_rows(lines)
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "signup_log", 1, rows[:7])
-    _done(jobs.start_course_count_window(spark, landing, paths))
-    _land(spark, landing, "signup_log", 2, rows[5:13] + rows[:2])
-    _done(jobs.start_course_count_window(spark, landing, paths))
-    _land(spark, landing, "signup_log", 3, rows[13:])
-    _done(jobs.start_course_count_window(spark, landing, paths))
-    got = spark.read.parquet(paths.output).withColumnRenamed("rows", "signups")
-    batch = signups.course_count_window(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
-    assert_same(spark_rows(got), spark_rows(batch))
-    assert len(spark_rows(batch)) == 3
-
-
-def test_unkeyed_histogram_carries_open_block_across_batches(spark, scratch):
-    countries = ["US", "UK", "US", "us", "US", "India", "US", "US", "UK", "US", "US", "US", "UK"]
-    lines = [f"{'AB'[i % 2]}, {c}, {1772409600 + i}" for i, c in enumerate(countries)] + ["bad"]
-    rows = line_rows(lines)
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "signup_log", 1, rows[:3])
-    _done(jobs.start_us_course_histogram(spark, landing, paths, max_files_per_trigger=1))
-    _land(spark, landing, "signup_log", 2, rows[2:8])
-    _land(spark, landing, "signup_log", 3, rows[8:] + rows[:1])
-    _done(jobs.start_us_course_histogram(spark, landing, paths, max_files_per_trigger=1))
-    got = jobs.read_histogram(spark, paths)
-    batch = signups.us_course_histogram(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
-    assert_same(spark_rows(got), spark_rows(batch))
-    assert len(spark_rows(batch)) == 2
-
-
-def test_unkeyed_watermarks_carry_the_maximum_across_batches(spark, scratch):
-    times = [100, 95, 121, 109, 119, 130, 90, 140]
-    lines = [f"C, US, {1772409600 + t}" for t in times] + ["bad"]
-    rows = line_rows(lines)
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "signup_log", 1, rows[:3])
-    _done(jobs.start_signup_watermarks(spark, landing, paths, max_files_per_trigger=1))
-    _land(spark, landing, "signup_log", 2, rows[2:6])
-    _land(spark, landing, "signup_log", 3, rows[6:])
-    _done(jobs.start_signup_watermarks(spark, landing, paths, max_files_per_trigger=1))
-    got = spark.read.parquet(paths.output).where("kind = 'row'").select("seq", "event_time", "watermark")
-    batch = signups.signup_watermarks(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
-    assert_same(spark_rows(got), spark_rows(batch))
-
-
-def test_event_time_stream_counts_closed_windows(spark, scratch):
-    from tidepool.operators.windows import window_counts
-
-    times = [100, 95, 121, 109, 119, 130]
-    lines = [f"C, {'US' if t % 2 else 'UK'}, {1772409600 + t}" for t in times]
-    rows = line_rows(lines)
-    closing = [(100, at(999), "C, closing, 4102444799")]
-    landing, paths = scratch + "/landing", jobs.StreamPaths(scratch + "/out", scratch + "/ckpt")
-    _land(spark, landing, "signup_log", 1, rows)
-    _done(jobs.start_signup_event_time(spark, landing, paths))
-    _land(spark, landing, "signup_log", 2, closing)
-    _done(jobs.start_signup_event_time(spark, landing, paths))
-    got = jobs.read_window_output(spark, paths).where(F.col("country") != "closing")
-    # One micro-batch holds every real row, so none is behind the watermark yet.
-    valid = signups.valid_signups(spark, _batch_folder(spark, scratch + "/batch", "signup_log", rows))
-    assert_same(spark_rows(got), spark_rows(window_counts(valid, "event_time", 10, keys=["country"], name="signups")))

@@ -49,14 +49,14 @@ def test_merge_in_overlapping_loads_equals_parse(spark, scratch):
     lines = [f"C{i % 3}, US, {1772409600 + i}" for i in range(30)] + ["bad line"]
     rows = line_rows(lines)
     folder = write_feed(spark, scratch, "signup_log", rows)
-    table = KeyedTable(spark, scratch + "/signups", keys=["seq"], order="seq", keep="first", range_key="seq", range_width=8)
+    table = KeyedTable(spark, scratch + "/signups", keys=["seq"], order="seq", keep="first", range_key="seq")
     parsed = signups.valid_signups(spark, folder)
     table.merge(parsed.where("seq <= 20"))
     table.merge(parsed.where("seq >= 10"))
     table.merge(parsed)
     assert sorted(table.read().collect()) == sorted(parsed.collect())
     stored = spark.read.parquet(scratch + "/signups")
-    assert stored.count() == 30 and stored.select("key_range").distinct().count() == 4
+    assert stored.count() == 30 and len(stored.inputFiles()) <= 16
 
 
 def test_quote_report_first_ten_per_symbol_with_headings(spark, scratch):

@@ -1,7 +1,8 @@
 """Bounded iteration: repeat a step on each row until a condition holds.
 
 Each round splits the working set into finished rows and rows that take one
-more step. The loop is bounded: if rows remain after ``max_rounds`` the job
+more step. The input is checkpointed before the first round, so its sources
+are read once. The loop is bounded: if rows remain after ``max_rounds`` the job
 fails rather than running for ever. Every ``checkpoint_every`` rounds the
 working set is checkpointed to the session's reliable checkpoint folder, so
 the plan (lineage) stays short and a lost executor does not replay the loop.
@@ -36,7 +37,7 @@ def iterate_until(
     :class:`IterationNotConverged` if rows are unfinished after ``max_rounds``.
     """
     checkpoint_root(df.sparkSession)
-    current = df.withColumn(counter, F.lit(0).cast("long"))
+    current = df.withColumn(counter, F.lit(0).cast("long")).checkpoint()
     finished: list[DataFrame] = []
     for round_no in range(max_rounds + 1):
         finished.append(current.where(until))

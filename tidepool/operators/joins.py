@@ -6,12 +6,12 @@ window becomes part of the key, so rows only meet inside one window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.windows import to_interval
+from tidepool.operators.windows import to_interval, window_aggregate
 
 
 def window_join(
@@ -58,11 +58,13 @@ def window_cogroup_sums(
     tagged = left.select(*keys, time_col, F.col(value).alias("__l"), F.lit(None).cast("double").alias("__r")).unionByName(
         right.select(*keys, time_col, F.lit(None).cast("double").alias("__l"), F.col(value).alias("__r"))
     )
-    win = F.window(time_col, to_interval(size))
-    agg = tagged.groupBy(*keys, win.alias("__w")).agg(
-        F.coalesce(F.sum("__l"), F.lit(0.0)).alias(left_name),
-        F.coalesce(F.sum("__r"), F.lit(0.0)).alias(right_name),
-    )
-    return agg.select(
-        *keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), left_name, right_name
-    )
+    sides = {left_name: F.col("__l"), right_name: F.col("__r")}
+    return window_side_sums(tagged, keys=keys, time_col=time_col, size=size, sides=sides)
+
+
+def window_side_sums(
+    rows: DataFrame, *, keys: Sequence[str], time_col: str, size: str | int, sides: Mapping[str, Column]
+) -> DataFrame:
+    """Co-group of sides that share one table: per key and tumbling window, the sum of each side's value (0.0 if none)."""
+    sums = [F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sides.items()]
+    return window_aggregate(rows, time_col, size, sums, keys=keys)

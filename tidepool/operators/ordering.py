@@ -9,7 +9,8 @@ hot key holding a third of the rows that does not scale.
 The scan here works in two levels:
 
 1. Rows are cut into contiguous ranges of the leading order column
-   (``bucket``), sized so that a bucket holds about ``rows_per_bucket`` rows.
+   (``bucket``), placed by its quantiles so that a bucket holds about
+   ``rows_per_bucket`` rows however unevenly the values lie.
 2. Each (key, bucket) is aggregated (partial aggregation, a small table), and
    an exclusive prefix over the buckets of each key is taken on that small
    table.
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
+# Quantiles that describe how the leading order column is spread (a power of two).
+_QUANTILES = 64
+
 _BUCKET = "__bucket"
 _KEY = "__scan_key"
 
@@ -60,22 +64,35 @@ def _combine(kind: str, prefix: Column, local: Column) -> Column:
 def with_buckets(
     df: DataFrame, lead: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int | None = None
 ) -> DataFrame:
-    """Add ``__bucket``: contiguous ranges of the integral column ``lead``.
-
-    There are about ``max(rows / rows_per_bucket, min_buckets)`` buckets when
-    ``lead`` is spread evenly; ``min_buckets`` (default: the session's shuffle
-    partitions) keeps every task busy when the input is small. The range width
-    is one scalar subquery over the same input, so the plan stays lazy and
-    Spark reuses the input's exchanges for it.
+    """Add ``__bucket``: contiguous ranges of the integral column ``lead`` with about equally many rows.
+
+    There are about ``max(rows / rows_per_bucket, min_buckets)`` buckets;
+    ``min_buckets`` (default: the session's shuffle partitions) keeps every task
+    busy when the input is small. A row's bucket is its estimated share of rows
+    before it, times that number: the share is read off approximate quantiles,
+    in a straight line between two of them. Count and quantiles are one scalar
+    subquery over the same input, so the plan stays lazy and Spark reuses the
+    input's exchanges for it.
     """
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lead_col = F.col(lead)
-    n_buckets = F.greatest(F.lit(max(1, min_buckets)), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
-    span = F.max(lead_col) - F.min(lead_col) + F.lit(1)
-    width = df.agg(F.greatest(F.lit(1), F.ceil(span / n_buckets)).cast("long")).scalar()
-    bucket = F.floor(lead_col / width).cast("long")
-    return df.withColumn(_BUCKET, bucket)
+    at = F.col(lead)
+    fractions = [i / _QUANTILES for i in range(_QUANTILES + 1)]
+    stats = df.agg(
+        F.struct(F.percentile_approx(lead, fractions, 1000).alias("cuts"), F.count(F.lit(1)).alias("rows"))
+    ).scalar()
+    cuts = F.col("__stats.cuts")
+    n_buckets = F.greatest(F.lit(max(1, min_buckets)), F.ceil(F.col("__stats.rows") / F.lit(rows_per_bucket)))
+    # Binary search for the last quantile at or below the value.
+    rows = df.select("*", stats.alias("__stats"), F.lit(0).alias("__below"))
+    for step in (_QUANTILES >> i for i in range(_QUANTILES.bit_length())):
+        further = F.when(F.get(cuts, F.col("__below") + step) <= at, step).otherwise(0)
+        rows = rows.withColumn("__below", F.col("__below") + further)
+    low, high = F.get(cuts, F.col("__below")), F.get(cuts, F.col("__below") + 1)
+    # Values outside the quantiles belong to the first or last bucket.
+    within = F.coalesce(F.greatest(F.lit(0.0), F.try_divide(at - low, high - low)), F.lit(0.0))
+    bucket = F.floor((F.col("__below") + within) / F.lit(_QUANTILES) * n_buckets).cast("long")
+    return rows.withColumn(_BUCKET, bucket).drop("__below", "__stats")
 
 
 def running(
@@ -109,7 +126,13 @@ def running(
 
     values = {name: (kind, F.col(v) if isinstance(v, str) else v) for name, (kind, v) in aggregates.items()}
 
-    partial = rows.groupBy(*part).agg(*[_AGG[kind](v).alias(name) for name, (kind, v) in values.items()])
+    # The row count keeps the optimizer from dropping an earlier deduplication in this branch alone (a
+    # minimum or maximum needs none); with the same input, both branches share one scan and shuffle.
+    partial = (
+        rows.groupBy(*part)
+        .agg(F.count(F.lit(1)).alias("__rows"), *[_AGG[kind](v).alias(name) for name, (kind, v) in values.items()])
+        .where(F.col("__rows") > 0)
+    )
     over_buckets = (Window.partitionBy(_KEY) if keys else Window.partitionBy()).orderBy(_BUCKET)
     over_buckets = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
     prefix = partial.select(

@@ -1,11 +1,8 @@
 """Matrix factorisation by alternating least squares (MLlib) and exact top-k scoring.
 
 Training and pair scoring are MLlib's ``ALS`` and ``ALSModel``. Top-k
-recommendation scores every user against every item: when the item factor
-table is small enough to broadcast (its size is measured first), each task
-scores a batch of users against all items with NumPy and keeps the k best,
-ties broken by the smaller item id. Past that size it falls back to MLlib's
-blocked ``recommendForAllUsers``.
+recommendation scores every user against every item, block by block, and
+breaks ties by the smaller item id, which MLlib's own top-k does not.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import checkpoint_root
@@ -34,9 +31,8 @@ MAX_ITER = 10
 REG_PARAM = 0.9
 SEED = 42
 
-# Item factor tables up to this many rows (about 40 MB of factors) are broadcast
-# for exact top-k scoring.
-MAX_BROADCAST_ITEMS = 500_000
+# Users and items per block in top-k scoring; a pair of blocks needs 8 bytes a score, twice over.
+BLOCK_ROWS = 2048
 
 
 def fit_als(
@@ -71,52 +67,63 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def _top_k_batches(item_ids_bc, item_mat_bc, k: int):
+def _blocks(factors: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """Factor rows in ``n_blocks`` blocks, each one row: its number, ids in order, and factors as one flat array."""
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias(f"{side}_block")
+    rows = F.array_sort(F.collect_list(F.struct("id", "features"))).alias("__rows")
+    return factors.groupBy(block).agg(rows).select(
+        f"{side}_block", F.col("__rows.id").alias(f"{side}_ids"), F.flatten("__rows.features").alias(f"{side}_factors")
+    )
+
+
+def _best_of_blocks(k: int):
+    def score(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+        # Added up factor by factor, so that equal factors give equal scores in every block.
+        total = np.zeros((len(users), len(items)))
+        for u, i in zip(users.T, items.T):
+            total += np.outer(u, i)
+        return total
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        item_ids = item_ids_bc.value
-        item_mat = item_mat_bc.value
-        kk = min(k, len(item_ids))
-        for users in batches:
-            if users.empty or kk == 0:
-                continue
-            u = np.vstack(users["features"].to_numpy()).astype(np.float64)
-            scores = u @ item_mat.T
-            # Items are sorted by id, so a stable sort on the negated score keeps
-            # the smaller item id first among equal scores.
-            idx = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-            top_scores = np.take_along_axis(scores, idx, axis=1)
-            yield pd.DataFrame(
-                {
-                    "user": np.repeat(users["id"].to_numpy(), kk),
-                    "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(users)),
-                    "item": item_ids[idx].reshape(-1),
-                    "score": top_scores.reshape(-1),
-                }
-            )
+        for pairs in batches:
+            for pair in pairs.itertuples(index=False):
+                users = np.asarray(pair.user_factors, dtype=np.float64).reshape(len(pair.user_ids), -1)
+                items = np.asarray(pair.item_factors, dtype=np.float64).reshape(len(pair.item_ids), -1)
+                scores = score(users, items)
+                kth = min(k, len(items))
+                least = -np.partition(-scores, kth - 1, axis=1)[:, kth - 1]
+                user, item = np.nonzero(scores >= least[:, None])
+                found = scores[user, item]
+                order = np.lexsort((item, -found, user))  # items lie in order of id
+                user, item, found = user[order], item[order], found[order]
+                place = np.arange(len(user)) - np.searchsorted(user, user)
+                kept = place < k
+                yield pd.DataFrame(
+                    {
+                        "user": np.asarray(pair.user_ids)[user[kept]],
+                        "item": np.asarray(pair.item_ids)[item[kept]],
+                        "score": found[kept],
+                    }
+                )
 
     return run
 
 
-def recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
-    """Top ``k`` items per user by predicted score, ties by smaller item id: user, rank, item, score."""
-    items = model.itemFactors
-    n_items = items.count()
-    schema = "user int, rank int, item int, score double"
-    if n_items <= MAX_BROADCAST_ITEMS:
-        # Bounded by the check above: at most MAX_BROADCAST_ITEMS x RANK floats.
-        item_pdf = items.orderBy("id").toPandas()
-        sc = model.userFactors.sparkSession.sparkContext
-        ids_bc = sc.broadcast(item_pdf["id"].to_numpy())
-        mat = np.vstack(item_pdf["features"].to_numpy()).astype(np.float64) if n_items else np.zeros((0, RANK))
-        mat_bc = sc.broadcast(mat)
-        return model.userFactors.mapInPandas(_top_k_batches(ids_bc, mat_bc, k), schema=schema)
-    recs = model.recommendForAllUsers(k)
-    exploded = recs.select(
-        F.col(recs.columns[0]).alias("user"), F.posexplode("recommendations").alias("pos", "r")
-    )
-    return exploded.select(
-        "user",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r")[recs.schema["recommendations"].dataType.elementType.names[0]].alias("item"),
-        F.col("r.rating").cast("double").alias("score"),
+def recommend_top_k(model: ALSModel, k: int = 10, *, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Top ``k`` items per user by predicted score, ties by smaller item id: user, rank, item, score.
+
+    Users and items are cut into blocks of about ``block_rows``. Each pair of
+    blocks is scored on its own and keeps the ``k`` best items of each of its
+    users; what the pairs kept is then merged per user. Memory depends on the
+    block size only.
+    """
+    n_users, n_items = (max(1, -(-side.count() // block_rows)) for side in (model.userFactors, model.itemFactors))
+    every_item_block = F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))).alias("item_block")
+    users = _blocks(model.userFactors, "user", n_users).select("user_ids", "user_factors", every_item_block)
+    pairs = users.join(_blocks(model.itemFactors, "item", n_items), "item_block")
+    tasks = min(n_users * n_items, 4 * model.userFactors.sparkSession.sparkContext.defaultParallelism)
+    best = pairs.repartition(tasks).select("user_ids", "user_factors", "item_ids", "item_factors").mapInPandas(
+        _best_of_blocks(k), schema="user int, item int, score double"
     )
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user", "rank", "item", "score")

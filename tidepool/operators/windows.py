@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ordinal, running
@@ -65,10 +65,29 @@ def session_counts(df: DataFrame, time_col: str, gap: str | int, *, keys: Sequen
 
     Rows exactly ``gap`` apart stay in one session. ``session_end`` is the last
     row's time plus the gap.
+
+    Rows in one cell of a time grid as fine as the gap always share a session,
+    so they are first counted per key and cell, with map-side partial sums.
+    What is then put in order per key is one row per cell: its number depends
+    on the time covered, not on how many rows a hot key has.
     """
-    win = F.session_window(time_col, to_interval(gap))
-    return df.groupBy(*keys, win.alias("__s")).agg(F.count(F.lit(1)).alias(name)).select(
-        *keys, F.col("__s.start").alias("session_start"), F.col("__s.end").alias("session_end"), name
+    micros = F.unix_micros(time_col)
+    width = F.lit(_seconds(gap) * 1_000_000)
+    cells = df.groupBy(*keys, F.floor(micros / width).alias("__cell")).agg(
+        F.min(micros).alias("__first"), F.max(micros).alias("__last"), F.count(F.lit(1)).alias("__rows")
+    ).where(F.col("__cell").isNotNull())
+    in_order = Window.partitionBy(*keys).orderBy("__cell")
+    silence = F.col("__first") - F.lag("__last").over(in_order)
+    opens = cells.withColumn("__opens", F.when(silence <= width, 0).otherwise(1))
+    return (
+        opens.withColumn("__session", F.sum("__opens").over(in_order))
+        .groupBy(*keys, "__session")
+        .agg(
+            F.timestamp_micros(F.min("__first")).alias("session_start"),
+            F.timestamp_micros(F.max("__last") + width).alias("session_end"),
+            F.sum("__rows").alias(name),
+        )
+        .drop("__session")
     )
 
 

@@ -14,7 +14,7 @@ from tidepool.operators.aggregates import group_mean, group_sum_by_token
 from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running
 from tidepool.sources.feeds import deliveries, read_feed
 from tidepool.session import work_dir
-from tidepool.sources.upsert import KeyedTable, latest_per_key
+from tidepool.sources.upsert import KeyedTable, latest_per_key, quarantine
 
 COURSE_COLUMNS = ["seq", "arrived_at", "course", "length_hours", "category"]
 
@@ -55,10 +55,11 @@ def course_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries(parsed.where(F.col("reason").isNull()).select(*COURSE_COLUMNS))
 
 
-def course_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Quarantine: course deliveries that fail validation, with the first failed check."""
     parsed = parse_course_lines(read_feed(spark, data_dir, "course_log"))
-    return deliveries(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
+    rejected = deliveries(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
+    return quarantine(rejected, table_path or work_dir(spark, "course_rejects"))
 
 
 def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def course_catalog_upsert(spark: SparkSession, data_dir: str, table_path: str |
     path = table_path or work_dir(spark, "course_catalog")
     table = KeyedTable(spark, path, keys=["course"], order="seq", keep="latest")
     table.merge(course_records(spark, data_dir).select("course", "length_hours", "category", "seq", "arrived_at"))
-    course_rejects(spark, data_dir).write.mode("append").parquet(f"{path}_rejects")
+    course_rejects(spark, data_dir, f"{path}_rejects")
     return table.read()
 
 COURSE_REJECTS_SQL = r"""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.graph import connected_components, vertex_degrees
+from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed
 from tidepool.sources.text import parse_delimited
+from tidepool.sources.upsert import quarantine
 
 
 VERTEX_FIELDS = T.StructType(
@@ -53,11 +55,11 @@ def graph_edges_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edges(spark, data_dir).where("valid").select("line_id", "src", "dst", "weight")
 
 
-def graph_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Skipped lines of both files: kind ('vertex' or 'edge'), line_id, line."""
     v = _vertices(spark, data_dir).where(~F.col("valid")).select(F.lit("vertex").alias("kind"), "line_id", "line")
     e = _edges(spark, data_dir).where(~F.col("valid")).select(F.lit("edge").alias("kind"), "line_id", "line")
-    return v.unionByName(e)
+    return quarantine(v.unionByName(e), table_path or work_dir(spark, "graph_rejects"), ["line_id", "kind"])
 
 
 def graph_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import PLAIN_DECIMAL, field, first_failure, matches, trim_ctl
 from tidepool.operators.aggregates import running_min
-from tidepool.operators.joins import window_cogroup_sums
+from tidepool.operators.joins import window_side_sums
 from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET
+from tidepool.session import work_dir
 from tidepool.sources.feeds import deliveries, read_feed
+from tidepool.sources.upsert import quarantine
 
 
 def parse_measure_lines(raw: DataFrame) -> DataFrame:
@@ -38,24 +40,26 @@ def parse_measure_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_measures(raw: DataFrame) -> DataFrame:
+    """Valid lines of the raw feed: seq, arrived_at, feed, name, value."""
+    valid = parse_measure_lines(raw).where(F.col("reason").isNull())
+    return valid.select("seq", "arrived_at", "feed", "name", "value")
+
+
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_measure_lines(read_feed(spark, data_dir, "measure_feed"))
 
 
 def measure_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid measures of all feeds: seq, arrived_at, feed, name, value (replays dropped after parsing)."""
-    valid = _measures(spark, data_dir).where(F.col("reason").isNull())
-    return deliveries(valid.select("seq", "arrived_at", "feed", "name", "value"))
+    return deliveries(valid_measures(read_feed(spark, data_dir, "measure_feed")))
 
 
-def measure_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Quarantine of measure deliveries that fail validation."""
     rejected = _measures(spark, data_dir).where(F.col("reason").isNotNull())
-    return deliveries(rejected.select("seq", "feed", "line", "reason"))
-
-
-def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return measure_parse(spark, data_dir).where(F.col("feed") == feed)
+    kept = deliveries(rejected.select("seq", "feed", "line", "reason"))
+    return quarantine(kept, table_path or work_dir(spark, "measure_rejects"))
 
 
 def lap_best_time(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -70,9 +74,8 @@ def lap_best_time(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEF
 
 def measure_co_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours and produced feeds, each mapped by its own parser, as one stream of name-value rows."""
-    hours = _feed(spark, data_dir, "hours").select("seq", "feed", "name", "value")
-    produced = _feed(spark, data_dir, "produced").select("seq", "feed", "name", "value")
-    return hours.unionByName(produced)
+    both = measure_parse(spark, data_dir).where(F.col("feed").isin("hours", "produced"))
+    return both.select("seq", "feed", "name", "value")
 
 
 def productivity_cogroup(spark: SparkSession, data_dir: str, size: int = 30) -> DataFrame:
@@ -81,16 +84,14 @@ def productivity_cogroup(spark: SparkSession, data_dir: str, size: int = 30) ->
     hours and produced are the sums of each side (0.0 when absent); ratio is null
     when hours is 0, and 0.0 for a window with hours but no output.
     """
-    sums = window_cogroup_sums(
-        _feed(spark, data_dir, "hours"),
-        _feed(spark, data_dir, "produced"),
-        keys=["name"],
-        time_col="arrived_at",
-        size=size,
-        value="value",
-        left_name="hours",
-        right_name="produced",
-    )
+    return productivity(measure_parse(spark, data_dir), size)
+
+
+def productivity(measures: DataFrame, size: int = 30) -> DataFrame:
+    """The same from typed measures, both feeds in one pass."""
+    both = measures.where(F.col("feed").isin("hours", "produced"))
+    sides = {feed: F.when(F.col("feed") == feed, F.col("value")) for feed in ("hours", "produced")}
+    sums = window_side_sums(both, keys=["name"], time_col="arrived_at", size=size, sides=sides)
     ratio = F.when(F.col("hours") == 0, F.lit(None).cast("double")).otherwise(F.col("produced") / F.col("hours"))
     return sums.withColumn("ratio", ratio)
 

@@ -12,19 +12,23 @@ from tidepool.operators.records import numbers_of, row_product, row_sum
 from tidepool.sources.feeds import deliveries, read_feed
 
 
-def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid deliveries with their numbers: seq, arrived_at, line, sum, product.
+def parse_number_lines(raw: DataFrame) -> DataFrame:
+    """Valid lines with their numbers: seq, arrived_at, line, sum, product.
 
     A line is valid when, after removing trailing spaces, every single-space
     piece is a decimal number (empty pieces, words and NaN are not).
     """
-    rows = deliveries(read_feed(spark, data_dir, "number_feed").select("seq", "arrived_at", "line"))
-    with_nums = rows.select("seq", "arrived_at", "line", numbers_of("line", DECIMAL_NUMBER).alias("__nums"))
+    with_nums = raw.select("seq", "arrived_at", "line", numbers_of("line", DECIMAL_NUMBER).alias("__nums"))
     return with_nums.where(F.col("__nums").isNotNull()).select(
         "seq", "arrived_at", "line", row_sum(F.col("__nums")).alias("sum"), row_product(F.col("__nums")).alias("product")
     )
 
 
+def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of the feed, each delivery once."""
+    return parse_number_lines(deliveries(read_feed(spark, data_dir, "number_feed")))
+
+
 def number_sum_product_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two labelled rows per valid line, ``Sum`` and ``Product``, in one output.
 
@@ -46,6 +50,11 @@ def number_window_join(spark: SparkSession, data_dir: str, size: int = 30) -> Da
     lines = number_lines(spark, data_dir)
     sums = lines.select("line", "arrived_at", "sum")
     products = lines.select("line", "arrived_at", "product")
+    return join_in_windows(sums, products, size)
+
+
+def join_in_windows(sums: DataFrame, products: DataFrame, size: int = 30) -> DataFrame:
+    """Join sums to products of the same line text that arrived in the same window."""
     joined = window_join(sums, products, keys=["line"], time_col="arrived_at", size=size)
     return joined.select("window_start", "line", "sum", "product")
 

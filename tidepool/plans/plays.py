@@ -9,6 +9,7 @@ from tidepool.functions import BASE10_INT, DECIMAL_NUMBER, first_failure, matche
 from tidepool.operators.recommend import factor_table, fit_als, recommend_top_k
 from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed
+from tidepool.sources.upsert import quarantine
 
 
 class InvalidLine(ValueError):
@@ -55,10 +56,11 @@ def play_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
     return parsed.where(F.col("reason").isNull()).select("line_id", "user", "item", "rating")
 
 
-def play_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Quarantine of play lines that fail validation."""
     parsed = parse_play_lines(read_feed(spark, data_dir, "play_log"))
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    return quarantine(rejected, table_path or work_dir(spark, "play_rejects"), ["line_id"])
 
 
 def parse_pair_requests(lines: DataFrame) -> DataFrame:
@@ -90,10 +92,11 @@ def play_als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "user", "item", F.col("prediction").cast("double").alias("prediction"))
 
 
-def pair_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_request_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Quarantine of malformed request lines."""
     parsed = parse_pair_requests(read_feed(spark, data_dir, "pair_requests"))
-    return parsed.where(~F.col("valid")).select("line_id", "line")
+    rejected = parsed.where(~F.col("valid")).select("line_id", "line")
+    return quarantine(rejected, table_path or work_dir(spark, "pair_request_rejects"), ["line_id"])
 
 
 def play_als_recommend_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

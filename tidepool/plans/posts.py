@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.windows import window_counts
+from tidepool.session import work_dir
 from tidepool.sources.feeds import deliveries, read_feed
+from tidepool.sources.upsert import quarantine
 
 # The fields of a post that the jobs read; everything else in the body is ignored.
 POST_SCHEMA = T.StructType(
@@ -67,9 +69,10 @@ def post_json_parse(spark: SparkSession, data_dir: str, columns: list[str] | Non
     return deliveries(_posts(spark, data_dir).where("valid").select(*wanted))
 
 
-def post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Quarantine of bodies that are not one valid JSON object."""
-    return deliveries(_posts(spark, data_dir).where(~F.col("valid")).select("seq", "body"))
+    rejected = deliveries(_posts(spark, data_dir).where(~F.col("valid")).select("seq", "body"))
+    return quarantine(rejected, table_path or work_dir(spark, "post_rejects"))
 
 
 def post_location_counts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

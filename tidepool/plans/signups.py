@@ -25,7 +25,7 @@ from tidepool.plans.courses import course_catalog
 from tidepool.session import work_dir
 from tidepool.sources.feeds import deliveries, read_feed
 from tidepool.sources.sinks import read_csv, write_csv
-from tidepool.sources.upsert import KeyedTable
+from tidepool.sources.upsert import insert_once, quarantine
 
 # Epoch seconds accepted as sign-up times: 2000-01-01 up to (not including) 2100-01-01.
 # Millisecond stamps fall outside and are rejected.
@@ -90,9 +90,10 @@ def signup_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_signups(spark, data_dir)
 
 
-def signup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of rejected deliveries: seq, the line as received, and the first failed check."""
-    return deliveries(_parsed(spark, data_dir).where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
+def signup_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Put rejected deliveries into a quarantine table and return it: seq, the line as received, first failed check."""
+    rejected = _parsed(spark, data_dir).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    return quarantine(deliveries(rejected), table_path or work_dir(spark, "signup_rejects"))
 
 
 def signup_sliding_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,11 +286,9 @@ def signup_merge_into_table(spark: SparkSession, data_dir: str, table_path: str
     Rejects are merged into a quarantine table beside it (``<table>_rejects``).
     """
     path = table_path or work_dir(spark, "signups")
-    table = KeyedTable(spark, path, keys=["seq"], order="seq", keep="first", range_key="seq")
+    table = insert_once(spark, path)
     table.merge(valid_signups(spark, data_dir), unique_keys=True)
-    KeyedTable(spark, f"{path}_rejects", keys=["seq"], order="seq", keep="first", range_key="seq").merge(
-        signup_rejects(spark, data_dir), unique_keys=True
-    )
+    signup_rejects(spark, data_dir, f"{path}_rejects")
     return table.read().select(*SIGNUP_COLUMNS)
 
 

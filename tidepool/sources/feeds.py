@@ -84,17 +84,13 @@ def deliveries(df: DataFrame) -> DataFrame:
 
 
 def read_feed_stream(
-    spark: SparkSession, source_dir: str, name: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming scan of a landing folder of Parquet files of feed ``name``.
 
-    ``glob`` picks the feed's files when the folder holds other files too (for
-    example ``"signup_log*.parquet"``). ``max_files_per_trigger`` bounds the work
-    of one micro-batch.
+    ``max_files_per_trigger`` bounds the work of one micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -7,8 +7,11 @@ each job publishes a complete result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.sources.text import scan_text
+
 # Options that make the CSV writer and reader round-trip values exactly: no
 # trimming, RFC 4180 quoting (a quote inside a value is doubled) and quoting only
 # when a value holds the delimiter, a quote or a line break.
@@ -54,11 +57,23 @@ def write_text(df: DataFrame, path: str, text: str) -> None:
     df.select(text).write.mode("overwrite").text(path)
 
 
+def text_to_csv(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write each line of a folder of text files as one delimited field, replacing earlier output, and read it back."""
+    write_csv(scan_text(spark, folder), path)
+    return read_csv(spark, path, "line string")
+
+
 def write_text_routes(df: DataFrame, path: str, *, route: str, text: str) -> None:
     """Write each route's lines under ``<path>/<route>=<name>`` in one pass, replacing earlier output."""
     df.select(route, text).write.mode("overwrite").partitionBy(route).text(path)
 
 
+def read_text_routes(spark: SparkSession, path: str, routes: list[str]) -> DataFrame:
+    """Read the lines of ``routes`` back from one output folder: route, line."""
+    rows = spark.read.schema("value string, route string").option("lineSep", "\n").text(path)
+    return rows.where(F.col("route").isin(routes)).select("route", F.col("value").alias("line"))
+
+
 def write_report(
     df: DataFrame,
     path: str,

@@ -16,20 +16,25 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def scan_text(spark: SparkSession, path: str, *, line_sep: str | None = None) -> DataFrame:
-    """Read text files once: one row per line, column ``line``."""
-    reader = spark.read
-    if line_sep:
-        reader = reader.option("lineSep", line_sep)
-    return reader.text(path).withColumnRenamed("value", "line")
+def _lines(read: DataFrame) -> DataFrame:
+    return read.select(F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files once: one row per line, column ``line``.
+
+    A line ends with a line feed or with a carriage return and a line feed; a
+    carriage return elsewhere is part of the line.
+    """
+    return _lines(spark.read.option("lineSep", "\n").text(path))
 
 
 def stream_text(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder of text files as an unbounded stream of lines (column ``line``)."""
-    reader = spark.readStream
+    """Read a landing folder of text files as an unbounded stream of lines (column ``line``), split as in a scan."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path).withColumnRenamed("value", "line")
+    return _lines(reader.text(path))
 
 
 def stream_json(

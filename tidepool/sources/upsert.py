@@ -47,18 +47,15 @@ def first_per_key(df: DataFrame, *, keys: Sequence[str], order: str) -> DataFram
     return _pick_per_key(df, keys, order, F.min)
 
 
-RANGE_COLUMN = "key_range"
-# Largest number of key ranges a merge lists to prune what it reads back.
-MAX_PRUNED_RANGES = 10_000
-
-
 class KeyedTable:
     """A merge-on-read keyed table stored as Parquet under ``path``.
 
-    With ``range_key`` (an integral key column such as a delivery ``seq``) the
-    files are partitioned by ``range_key // range_width``, and a merge reads
-    back only the ranges its rows fall in. An ingest that appends in key order
-    then compares each batch with a few partitions instead of the whole table.
+    With ``range_key`` (a sortable key column such as a delivery ``seq``) each
+    merge writes files that hold one range of it each, and reads back only what
+    lies between the smallest and largest key it brings: Parquet's statistics
+    skip the other files. An ingest that appends roughly in key order then
+    compares each batch with a few files instead of the whole table. The number
+    of files follows the amount of data.
     """
 
     def __init__(
@@ -70,7 +67,6 @@ class KeyedTable:
         order: str,
         keep: str = "latest",
         range_key: str | None = None,
-        range_width: int = 1 << 20,
     ):
         if keep not in ("latest", "first"):
             raise ValueError("keep must be 'latest' or 'first'")
@@ -82,7 +78,6 @@ class KeyedTable:
         self.order = order
         self.keep = keep
         self.range_key = range_key
-        self.range_width = range_width
         self._merged: StructType | None = None
 
     def _stored(self) -> DataFrame | None:
@@ -99,8 +94,6 @@ class KeyedTable:
         stored = self._stored()
         if stored is None:
             return self.spark.createDataFrame([], self._merged) if self._merged else None
-        if self.range_key is not None:
-            stored = stored.drop(RANGE_COLUMN)
         if self.keep == "first":
             # A merge never inserts a key the table already holds, so the stored
             # rows are one per key (merges into one table run one at a time).
@@ -115,7 +108,6 @@ class KeyedTable:
         the per-key reduction and its shuffle.
         """
         self._merged = updates.schema
-        columns = updates.columns
         if unique_keys:
             incoming = updates
         elif self.keep == "latest":
@@ -123,29 +115,21 @@ class KeyedTable:
         else:
             incoming = first_per_key(updates, keys=self.keys, order=self.order)
         stored = self._stored()
+        if stored is not None and self.range_key is not None:
+            low, high = updates.agg(F.min(self.range_key), F.max(self.range_key)).first()
+            if low is None:
+                return
+            stored = stored.where(F.col(self.range_key).between(low, high))
+        if stored is not None and self.keep == "first":
+            incoming = incoming.join(stored.select(*self.keys), self.keys, "left_anti")
+        elif stored is not None:
+            # Append a row only if it is newer than what its key holds.
+            held = stored.groupBy(*self.keys).agg(F.max(self.order).alias("__held"))
+            newer = F.col("__held").isNull() | (F.col(self.order) > F.col("__held"))
+            incoming = incoming.join(held, self.keys, "left").where(newer)
         if self.range_key is not None:
-            incoming = incoming.withColumn(
-                RANGE_COLUMN, F.floor(F.col(self.range_key) / F.lit(self.range_width)).cast("long")
-            )
-            if stored is not None:
-                touched = incoming.select(RANGE_COLUMN).distinct().limit(MAX_PRUNED_RANGES + 1).collect()
-                if len(touched) <= MAX_PRUNED_RANGES:
-                    stored = stored.where(F.col(RANGE_COLUMN).isin([r[0] for r in touched]))
-            columns = [*columns, RANGE_COLUMN]
-        if stored is not None:
-            current = stored.groupBy(*self.keys).agg(F.max(self.order).alias("__held"))
-            if self.keep == "latest":
-                # Append a row only if it is newer than what its key holds.
-                fresh = incoming.join(current, list(self.keys), "left").where(
-                    F.col("__held").isNull() | (F.col(self.order) > F.col("__held"))
-                )
-                incoming = fresh.drop("__held")
-            else:
-                incoming = incoming.join(current, list(self.keys), "left_anti")
-        writer = incoming.select(*columns).write.mode("append")
-        if self.range_key is not None:
-            writer = writer.partitionBy(RANGE_COLUMN)
-        writer.parquet(self.path)
+            incoming = incoming.repartitionByRange(self.range_key)
+        incoming.select(*updates.columns).write.mode("append").parquet(self.path)
 
     def compact_to(self, path: str) -> KeyedTable:
         """Write the resolved table (one row per key) to a new folder and return it as a table.
@@ -156,8 +140,20 @@ class KeyedTable:
         current = self.read()
         target = KeyedTable(
             self.spark, path, keys=self.keys, order=self.order, keep=self.keep,
-            range_key=self.range_key, range_width=self.range_width,
+            range_key=self.range_key,
         )
         if current is not None:
             target.merge(current, unique_keys=True)
         return target
+
+
+def insert_once(spark: SparkSession, path: str, keys: Sequence[str] = ("seq",)) -> KeyedTable:
+    """A table that takes each key once and never changes it; ``keys`` start with the delivery number."""
+    return KeyedTable(spark, path, keys=keys, order=keys[0], keep="first", range_key=keys[0])
+
+
+def quarantine(rejects: DataFrame, path: str, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Keep rejected deliveries in the table at ``path`` and return it; running again adds nothing."""
+    table = insert_once(rejects.sparkSession, path, keys)
+    table.merge(rejects, unique_keys=True)
+    return table.read()

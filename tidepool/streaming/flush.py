@@ -1,9 +1,9 @@
 """Marker-flushed word totals per channel as a stateful streaming operator.
 
 State per channel is two numbers: the words counted since the last marker and
-the highest ``seq`` already processed. Rows of one channel within a
-micro-batch are sorted by ``seq``; a row at or below the processed ``seq`` is a
-replay and is skipped, which relies on files landing in ``seq`` order.
+the last ``seq`` processed. What a marker reports depends on the rows before
+it, so deliveries have to come in ``seq`` order from one micro-batch to the
+next; one that comes too late stops the query instead of giving a wrong total.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 # Ship this module's code to Python workers with the task, so executors need no
 # installed copy of the package.
@@ -30,8 +30,7 @@ OUTPUT_SCHEMA = StructType(
     ]
 )
 
-_COUNT = StructType([StructField("count", LongType())])
-_LAST = StructType([StructField("seq", LongType())])
+_STATE = StructType([StructField("open_words", LongType()), StructField("last_seq", LongType())])
 
 
 def flush_segments(seqs: np.ndarray, markers: np.ndarray, carried: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -50,153 +49,25 @@ def flush_segments(seqs: np.ndarray, markers: np.ndarray, carried: int) -> tuple
 
 
 class FlushTotalProcessor(StatefulProcessor):
-    """Emit (channel, marker_seq, words) at every marker word of a channel."""
-
-    def __init__(self, marker: str = "print"):
-        self.marker = marker
+    """Emit (channel, marker_seq, words) at every marker; rows are ``channel, seq, marker``, each seq once."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", _COUNT)
-        self.last = handle.getValueState("last_seq", _LAST)
+        self.state = handle.getValueState("open_segment", _STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        last = self.last.get()[0] if self.last.exists() else None
-        if last is not None:
-            batch = batch[batch["seq"] > last]
-        batch = batch.drop_duplicates("seq").sort_values("seq")
-        if batch.empty:
-            return
-        carried = self.count.get()[0] if self.count.exists() else 0
+        batch = pd.concat([part[["seq", "marker"]] for part in rows], ignore_index=True).sort_values("seq")
         seqs = batch["seq"].to_numpy(dtype=np.int64)
-        markers = (batch["word"] == self.marker).to_numpy()
-        marker_seqs, totals, open_count = flush_segments(seqs, markers, carried)
-        self.count.update((open_count,))
-        self.last.update((int(seqs[-1]),))
-        if len(marker_seqs):
-            yield pd.DataFrame(
-                {"channel": np.full(len(marker_seqs), key[0], dtype=np.int64), "marker_seq": marker_seqs, "words": totals}
+        carried, last = self.state.get() if self.state.exists() else (0, None)
+        if last is not None and seqs[0] < last:
+            raise ValueError(
+                f"channel {key[0]}: delivery {seqs[0]} came after delivery {last}; files have to land in seq order"
             )
-
-    def close(self) -> None:
-        pass
-
-
-COUNTS_OUTPUT_SCHEMA = StructType(
-    [
-        StructField("channel", LongType()),
-        StructField("marker_seq", LongType()),
-        StructField("counts", MapType(StringType(), LongType())),
-    ]
-)
-
-DISTINCT_OUTPUT_SCHEMA = StructType(
-    [
-        StructField("channel", LongType()),
-        StructField("marker_seq", LongType()),
-        StructField("words", ArrayType(StringType())),
-    ]
-)
-
-_WORD = StructType([StructField("word", StringType())])
-_N = StructType([StructField("n", LongType())])
-
-
-class _SegmentProcessor(StatefulProcessor):
-    """Shared protocol: per channel, a map from word to a value, flushed at markers.
-
-    A micro-batch is folded with pandas: words are grouped per segment (the
-    markers cut the batch into segments), the channel's open segment held in
-    map state is merged into the first one, and only the trailing open
-    segment goes back to state. State is touched once per distinct word of
-    that segment, not once per row.
-    """
-
-    output = ""
-
-    def __init__(self, marker: str = "print"):
-        self.marker = marker
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.words = handle.getMapState("words", _WORD, _N)
-        self.last = handle.getValueState("last_seq", _LAST)
-
-    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
-        raise NotImplementedError
-
-    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
-        raise NotImplementedError
-
-    def _emit(self, values: dict[str, int]):
-        raise NotImplementedError
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        last = self.last.get()[0] if self.last.exists() else None
-        if last is not None:
-            batch = batch[batch["seq"] > last]
-        batch = batch.drop_duplicates("seq").sort_values("seq")
-        if batch.empty:
-            return
-        markers = (batch["word"] == self.marker).to_numpy()
-        segment = np.cumsum(markers) - markers
-        words = batch[~markers].assign(segment=segment[~markers])
-        per_segment = {int(i): self._fold(g) for i, g in words.groupby("segment", sort=False)}
-        held = {k[0]: int(v[0]) for k, v in self.words.iterator()}
-        marker_seqs = batch["seq"].to_numpy()[markers]
-        emitted = []
-        for i in range(len(marker_seqs)):
-            values = per_segment.get(i, {})
-            emitted.append(self._emit(self._merge(held, values) if i == 0 else values))
-        trailing = per_segment.get(len(marker_seqs), {})
+        marker_seqs, totals, open_count = flush_segments(seqs, batch["marker"].to_numpy(dtype=bool), carried)
+        self.state.update((open_count, int(seqs[-1])))
         if len(marker_seqs):
-            self.words.clear()
-            changed = trailing
-        else:
-            merged = self._merge(held, trailing)
-            changed = {w: v for w, v in merged.items() if held.get(w) != v}
-        for word, value in changed.items():
-            self.words.updateValue((word,), (int(value),))
-        self.last.update((int(batch["seq"].iloc[-1]),))
-        if emitted:
             yield pd.DataFrame(
-                {"channel": [key[0]] * len(emitted), "marker_seq": marker_seqs.astype(np.int64), self.output: emitted}
+                {"channel": np.full(len(marker_seqs), key[0], dtype=np.int64), "marker_seq": marker_seqs, "words": totals}
             )
 
     def close(self) -> None:
         pass
-
-
-class FlushCountsProcessor(_SegmentProcessor):
-    """At each marker, the map of word to count since the previous marker."""
-
-    output = "counts"
-
-    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
-        return {w: int(n) for w, n in rows.groupby("word", sort=False).size().items()}
-
-    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
-        out = dict(held)
-        for w, n in new.items():
-            out[w] = out.get(w, 0) + n
-        return out
-
-    def _emit(self, values: dict[str, int]):
-        return values
-
-
-class FlushDistinctProcessor(_SegmentProcessor):
-    """At each marker, the distinct words since the previous marker in first-seen order."""
-
-    output = "words"
-
-    def _fold(self, rows: pd.DataFrame) -> dict[str, int]:
-        return {w: int(s) for w, s in rows.groupby("word", sort=False)["seq"].min().items()}
-
-    def _merge(self, held: dict[str, int], new: dict[str, int]) -> dict[str, int]:
-        out = dict(new)
-        out.update(held)
-        return out
-
-    def _emit(self, values: dict[str, int]):
-        return [w for _, w in sorted((s, w) for w, s in values.items())]

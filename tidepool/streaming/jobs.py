@@ -1,42 +1,46 @@
 """Streaming jobs over landing folders of feed files.
 
+Deliveries may come in any order, any number of times and as late as they
+like. Three ways of working keep every one of them:
+
+* **Tables of deliveries** (:func:`start_landing`, :func:`start_inserts`): each
+  micro-batch inserts the rows it brings into a table keyed by ``seq``. Results
+  that depend on the order of rows (running counts, count windows, watermarks,
+  sessions, joins) are then the batch jobs over that table, which can be asked
+  for at any time.
+* **Tables of counts** (:func:`start_counts`): counts live in the query's state
+  and every micro-batch upserts the groups it changed.
+* **Append-only results**, where a row is written once and never revised:
+  :func:`start_flush_totals` needs files in ``seq`` order and stops when one is
+  not; :func:`start_signup_event_time` drops what comes after its window closed.
+
 Each ``start_*`` function starts a query and returns the handle; each job
 function runs a finite replay (``availableNow``) to completion and returns the
-resulting table. Re-running a job with the same checkpoint folder resumes
-where it stopped.
+resulting table. Re-running a job with the same folders resumes where it
+stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from tidepool.operators.ordering import ordinal
 from tidepool.operators.records import filter_text, normalize_text
-from tidepool.operators.windows import block_histogram, watermarks
+from tidepool.operators.windows import window_counts
+from tidepool.plans import courses, measures, numbers, signups, specialties, words
 from tidepool.plans.posts import parse_posts
 from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
-from tidepool.sources.feeds import read_feed_stream
-from tidepool.sources.upsert import KeyedTable
-from tidepool.plans.courses import parse_course_lines
-from tidepool.plans.measures import parse_measure_lines
-from tidepool.streaming.flush import (
-    COUNTS_OUTPUT_SCHEMA,
-    DISTINCT_OUTPUT_SCHEMA,
-    OUTPUT_SCHEMA,
-    FlushCountsProcessor,
-    FlushDistinctProcessor,
-    FlushTotalProcessor,
-)
-from tidepool.streaming.running import CountWindowProcessor, RunningProcessor
+from tidepool.sources.feeds import feed_path, read_feed_stream
+from tidepool.sources.sinks import read_text_routes
+from tidepool.sources.text import stream_text
+from tidepool.sources.upsert import KeyedTable, insert_once
+from tidepool.streaming.flush import OUTPUT_SCHEMA, FlushTotalProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,585 +77,349 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
         spark.conf.set(key, before)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(start: Callable[..., StreamingQuery], spark: SparkSession, *args, **options) -> None:
+    """Start a query over what has landed and wait until it has read it all."""
+    with state_partitions(spark):
+        query = start(*args, **options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+def _start(writer, checkpoint: str, available_now: bool, interval: str = "10 seconds") -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
-# --- sign-ups into a clean table -------------------------------------------------
+def _source(data_dir: str, feed: str) -> str:
+    """A feed as a stream source; the pattern lets it be one file as well as a folder."""
+    return f"{data_dir}/{feed}*.parquet"
 
 
-def start_signups_to_table(
-    spark: SparkSession,
-    source_dir: str,
-    paths: StreamPaths,
-    *,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+# --- tables of deliveries ----------------------------------------------------------
+
+
+def start_inserts(
+    rows: DataFrame, table: KeyedTable, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Insert streamed ``rows`` into ``table``; replays and retried micro-batches add nothing."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch.distinct(), unique_keys=True))
+    return _start(writer, checkpoint, available_now)
+
+
+def start_landing(
+    spark: SparkSession, source: str, feed: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Parse landed sign-up lines and merge valid ones into a Parquet table keyed by seq.
+    """Keep every delivery of ``feed`` once, as a table that the batch jobs read with ``paths.output`` as data folder."""
+    rows = read_feed_stream(spark, source, feed, max_files_per_trigger=max_files_per_trigger)
+    return start_inserts(rows, insert_once(spark, feed_path(paths.output, feed)), paths.checkpoint, available_now=available_now)
 
-    Each micro-batch is merged with an anti-join on seq, so a replayed
-    delivery and a micro-batch retried after a failure add nothing. Rejected
-    lines go to ``<output>_rejects`` the same way.
-    """
-    table = KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq")
-    rejects = KeyedTable(spark, paths.output + "_rejects", keys=["seq"], order="seq", keep="first", range_key="seq")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_signup_lines(batch).persist()
-        table.merge(parsed.where(F.col("reason").isNull()).select(*SIGNUP_COLUMNS))
-        rejects.merge(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"))
-        parsed.unpersist()
+def _landed(spark: SparkSession, data_dir: str, feed: str, job, paths: StreamPaths | None) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, feed)
+    run_to_end(start_landing, spark, spark, _source(data_dir, feed), feed, paths)
+    return job(spark, paths.output)
 
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, interval).start()
 
+def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the running count per course of every sign-up."""
+    return _landed(spark, data_dir, "signup_log", signups.signup_running_count, paths)
 
-def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed of ``data_dir`` into a clean table and return the table."""
-    paths = paths or StreamPaths.fresh(spark, "signup_stream")
-    with state_partitions(spark):
-        _run(start_signups_to_table(spark, f"{data_dir}/signup_log*.parquet", paths))
-    return KeyedTable(spark, paths.output, keys=["seq"], order="seq", keep="first", range_key="seq").read()
 
+def course_count_window_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return every complete run of five sign-ups per course."""
+    return _landed(spark, data_dir, "signup_log", signups.course_count_window, paths)
 
-# --- windowed counts ---------------------------------------------------------------
 
+def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the US sign-ups per course of every complete block of five."""
+    return _landed(spark, data_dir, "signup_log", signups.us_course_histogram, paths)
 
-def start_window_counts(
-    stream: DataFrame,
-    paths: StreamPaths,
-    *,
-    time_col: str,
-    size: int,
-    slide: int | None = None,
-    keys: list[str],
-    name: str,
-    delay: str,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-) -> StreamingQuery:
-    """Count rows per key and window of ``time_col`` and append each window once, when it closes.
 
-    Deliveries repeating a seq are dropped within the watermark ``delay``; the
-    window state is kept in the checkpoint and evicted once the watermark
-    passes the window end. Output goes to a Parquet folder (exactly-once file
-    sink).
-    """
-    win = F.window(time_col, f"{size} seconds", f"{slide} seconds") if slide else F.window(time_col, f"{size} seconds")
-    counted = (
-        stream.withWatermark(time_col, delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(*keys, win.alias("__w"))
-        .agg(F.count(F.lit(1)).alias(name))
-        .select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), name)
-    )
-    writer = (
-        counted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()
+def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return every valid sign-up with its watermark."""
+    return _landed(spark, data_dir, "signup_log", signups.signup_watermarks, paths)
 
 
-def start_signup_sliding(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "1 hour", available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming sign-ups per country over 30-second arrival windows sliding every 10 seconds."""
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "arrived_at", "country")
-    return start_window_counts(
-        valid, paths, time_col="arrived_at", size=30, slide=10, keys=["country"], name="signups", delay=delay,
-        available_now=available_now,
-    )
+def country_sessions_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the sign-ups per country and burst of activity."""
+    return _landed(spark, data_dir, "signup_log", signups.country_sessions, paths)
 
 
-def start_signup_event_time(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "0 seconds", available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming sign-ups per country per 10-second event-time window; rows behind the watermark are dropped."""
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "event_time", "country")
-    return start_window_counts(
-        valid, paths, time_col="event_time", size=10, keys=["country"], name="signups", delay=delay,
-        available_now=available_now,
-    )
+def course_running_avg_length_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the course feed and return the running mean length per category of every record."""
+    return _landed(spark, data_dir, "course_log", courses.course_running_avg_length, paths)
 
 
-def start_post_locations(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "1 hour", available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming posts per location per 10-second arrival window (invalid JSON bodies are skipped)."""
-    stream = read_feed_stream(spark, source_dir, "post_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_posts(stream).where("valid").select("seq", "arrived_at", "location")
-    return start_window_counts(
-        valid, paths, time_col="arrived_at", size=10, keys=["location"], name="posts", delay=delay,
-        available_now=available_now,
-    )
+def specialty_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the specialty feed and return the running count of every token."""
+    return _landed(spark, data_dir, "specialty_log", specialties.specialty_running_count, paths)
 
 
-def start_country_sessions(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = "1 hour", gap: int = 10, available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming sign-ups per country per burst of arrivals (session window, ``gap`` seconds).
+def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the measure feed and return the best lap time so far of every lap row."""
+    return _landed(spark, data_dir, "measure_feed", measures.lap_best_time, paths)
 
-    Sessions are appended once the watermark passes their end; rows exactly
-    ``gap`` apart stay in one session, as in the batch job.
-    """
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "arrived_at", "country")
-    sessions = (
-        valid.withWatermark("arrived_at", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy("country", F.session_window("arrived_at", f"{gap} seconds").alias("__s"))
-        .agg(F.count(F.lit(1)).alias("signups"))
-        .select("country", F.col("__s.start").alias("session_start"), F.col("__s.end").alias("session_end"), "signups")
-    )
-    writer = (
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _trigger(writer, available_now, "10 seconds").start()
+
+def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the word counts of every marker."""
+    return _landed(spark, data_dir, "word_feed", words.word_flush_counts, paths)
 
 
-def read_window_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The rows a windowed-count job has appended so far."""
-    return spark.read.parquet(paths.output)
+def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the distinct words (first-seen order) of every marker."""
+    return _landed(spark, data_dir, "word_feed", words.word_flush_distinct, paths)
 
 
-# --- word counts ---------------------------------------------------------------------
+def iterate_to_multiple_of_four_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the number feed and count each integer's steps down to a multiple of four."""
+    return _landed(spark, data_dir, "number_feed", numbers.iterate_to_multiple_of_four, paths)
 
 
-def start_word_counts(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_signups_to_table(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Running count of cleaned words; each micro-batch upserts the changed counts into a table keyed by word.
+    """Insert valid sign-ups into a table keyed by seq, and rejected lines into ``<output>_rejects``."""
+    table, rejects = insert_once(spark, paths.output), insert_once(spark, f"{paths.output}_rejects")
 
-    Every delivery counts once, however late it lands: the state keeps each seq
-    seen (on disk with the RocksDB state store), not only those of a time span.
-    """
-    stream = read_feed_stream(spark, source_dir, "word_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    words = (
-        filter_text(stream.select("seq", "line").dropDuplicates(["seq"]), "line")
-        .select(normalize_text("line").alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    table = KeyedTable(spark, paths.output, keys=["word"], order="batch", keep="latest")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_signup_lines(batch.distinct()).persist()
+        table.merge(parsed.where(F.col("reason").isNull()).select(*SIGNUP_COLUMNS), unique_keys=True)
+        rejects.merge(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"), unique_keys=True)
+        parsed.unpersist()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+    stream = read_feed_stream(spark, source, "signup_log", max_files_per_trigger=max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(merge_batch), paths.checkpoint, available_now)
 
-    writer = words.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, "10 seconds").start()
 
+def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed into a clean table and return the table."""
+    paths = paths or StreamPaths.fresh(spark, "signup_stream")
+    run_to_end(start_signups_to_table, spark, spark, _source(data_dir, "signup_log"), paths)
+    return insert_once(spark, paths.output).read()
 
-def word_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the typed-word feed of ``data_dir`` and return the final count per cleaned word."""
-    paths = paths or StreamPaths.fresh(spark, "word_counts")
-    with state_partitions(spark):
-        _run(start_word_counts(spark, f"{data_dir}/word_feed*.parquet", paths))
-    return KeyedTable(spark, paths.output, keys=["word"], order="batch", keep="latest").read().select("word", "n")
 
+# --- two streams into one ----------------------------------------------------------
 
-# --- marker-flushed totals ---------------------------------------------------------
 
+def _two_measure_feeds(spark: SparkSession, data_dir: str, paths: StreamPaths | None) -> DataFrame:
+    """The hours and the produced feed, streamed each on its own and kept in one table."""
+    paths = paths or StreamPaths.fresh(spark, "measures")
 
-_FLUSH = {
-    "total": (FlushTotalProcessor, OUTPUT_SCHEMA),
-    "counts": (FlushCountsProcessor, COUNTS_OUTPUT_SCHEMA),
-    "distinct": (FlushDistinctProcessor, DISTINCT_OUTPUT_SCHEMA),
-}
+    def side(feed: str) -> DataFrame:
+        stream = read_feed_stream(spark, _source(data_dir, "measure_feed"), "measure_feed")
+        return measures.valid_measures(stream.where(F.col("feed") == feed))
 
+    table = insert_once(spark, paths.output)
+    run_to_end(start_inserts, spark, side("hours").unionByName(side("produced")), table, paths.checkpoint)
+    return table.read()
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
+def measure_co_map_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Two live feeds, hours and produced, as one stream of name-value rows."""
+    return _two_measure_feeds(spark, data_dir, paths).select("seq", "feed", "name", "value")
 
-def start_flush(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, mode: str = "total", glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True, marker: str = "print",
-) -> StreamingQuery:
-    """Per channel, at every marker emit the segment since the previous marker.
 
-    ``mode`` is ``total`` (number of words), ``counts`` (map of word to count)
-    or ``distinct`` (words in first-seen order). Keyed state (RocksDB) holds
-    each channel's open segment across micro-batches and restarts; the output
-    is an exactly-once Parquet file sink.
-    """
-    _use_rocksdb(spark)
-    processor, schema = _FLUSH[mode]
-    stream = read_feed_stream(spark, source_dir, "word_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    words = stream.select("channel", "seq", normalize_text("line").alias("word"))
-    flushed = words.groupBy("channel").transformWithStateInPandas(
-        statefulProcessor=processor(marker),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-    writer = (
-        flushed.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _trigger(writer, available_now, "10 seconds").start()
+def productivity_cogroup_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Units produced per hour worked, per name and 30-second window, from two live feeds."""
+    return measures.productivity(_two_measure_feeds(spark, data_dir, paths))
 
 
-def start_flush_totals(spark: SparkSession, source_dir: str, paths: StreamPaths, **options) -> StreamingQuery:
-    """Marker-flushed word totals per channel (see :func:`start_flush`)."""
-    return start_flush(spark, source_dir, paths, mode="total", **options)
+def _sums_and_products(spark: SparkSession, data_dir: str, paths: StreamPaths | None) -> DataFrame:
+    """A stream of line sums and a stream of line products, kept in one labelled table."""
+    paths = paths or StreamPaths.fresh(spark, "numbers")
 
+    def side(op: str, value: str) -> DataFrame:
+        lines = numbers.parse_number_lines(read_feed_stream(spark, _source(data_dir, "number_feed"), "number_feed"))
+        return lines.select("seq", "arrived_at", "line", F.lit(op).alias("op"), F.col(value).alias("value"))
 
-def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the typed-word feed of ``data_dir`` through the flush processor and return every marker row."""
-    paths = paths or StreamPaths.fresh(spark, "word_flush")
-    with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="total"))
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output)
+    table = insert_once(spark, paths.output, ["seq", "op"])
+    both = side("Sum", "sum").unionByName(side("Product", "product"))
+    run_to_end(start_inserts, spark, both, table, paths.checkpoint)
+    return table.read()
 
 
-def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Streaming per-channel word counts flushed at markers; returns every marker row."""
-    paths = paths or StreamPaths.fresh(spark, "word_flush_counts")
-    with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="counts"))
-    return spark.read.schema(COUNTS_OUTPUT_SCHEMA).parquet(paths.output)
+def number_sum_product_union_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Merge a stream of line sums and a stream of line products into one labelled stream."""
+    return _sums_and_products(spark, data_dir, paths).select("seq", "line", "op", "value")
 
 
-def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Streaming per-channel distinct words (first-seen order) flushed at markers."""
-    paths = paths or StreamPaths.fresh(spark, "word_flush_distinct")
-    with state_partitions(spark):
-        _run(start_flush(spark, f"{data_dir}/word_feed*.parquet", paths, mode="distinct"))
-    return spark.read.schema(DISTINCT_OUTPUT_SCHEMA).parquet(paths.output)
+def number_window_join_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Join a stream of line sums to a stream of line products within 30-second arrival windows."""
+    both = _sums_and_products(spark, data_dir, paths)
+    sums = both.where("op = 'Sum'").select("line", "arrived_at", F.col("value").alias("sum"))
+    products = both.where("op = 'Product'").select("line", "arrived_at", F.col("value").alias("product"))
+    return numbers.join_in_windows(sums, products)
 
 
-# --- running aggregates ----------------------------------------------------------------
+# --- tables of counts --------------------------------------------------------------
 
 
-def start_running(
-    stream: DataFrame, paths: StreamPaths, *, keys: list[str], kind: str, name: str, available_now: bool = True,
+def start_counts(
+    counts: DataFrame, keys: Sequence[str], paths: StreamPaths, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-row running ``kind`` of ``value`` per key in seq order, kept in keyed state.
+    """Keep streaming ``counts`` in a table with one row per ``keys``; each micro-batch upserts what it changed.
 
-    ``stream`` needs the key columns, ``seq`` and ``value`` (double). Output
-    rows are ``keys, seq, value, name`` in an exactly-once Parquet sink.
+    Rows are to be counted once per seq however late they come, so the state
+    holds every seq seen and every group (on disk with the RocksDB state store).
     """
-    _use_rocksdb(stream.sparkSession)
-    key_fields = [f for f in stream.schema.fields if f.name in keys]
-    out_type = T.LongType() if kind == "count" else T.DoubleType()
-    schema = T.StructType(
-        [*key_fields, T.StructField("seq", T.LongType()), T.StructField("value", T.DoubleType()), T.StructField(name, out_type)]
-    )
-    running = stream.select(*keys, "seq", F.col("value").cast("double").alias("value")).groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=RunningProcessor(list(keys), kind, name),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-    writer = (
-        running.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _trigger(writer, available_now, "10 seconds").start()
+    _use_rocksdb(counts.sparkSession)
+    table = KeyedTable(counts.sparkSession, paths.output, keys=keys, order="batch")
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.withColumn("batch", F.lit(batch_id).cast("long")), unique_keys=True)
 
-def start_lap_best_time(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming running best lap time per name (lap lines with exactly two fields)."""
-    stream = read_feed_stream(spark, source_dir, "measure_feed", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    laps = parse_measure_lines(stream).where(
-        F.col("reason").isNull() & (F.col("feed") == "laps") & (F.col("fields") == 2)
-    ).select("name", "seq", "value")
-    return start_running(laps, paths, keys=["name"], kind="min", name="best", available_now=available_now)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), paths.checkpoint, available_now)
 
 
-def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the measure feed of ``data_dir`` and return the running best lap time of every lap row."""
-    paths = paths or StreamPaths.fresh(spark, "lap_best")
-    with state_partitions(spark):
-        _run(start_lap_best_time(spark, f"{data_dir}/measure_feed*.parquet", paths))
-    return spark.read.parquet(paths.output).select("seq", "name", "value", "best")
+def read_counts(spark: SparkSession, keys: Sequence[str], paths: StreamPaths) -> DataFrame:
+    """The table that :func:`start_counts` keeps."""
+    return KeyedTable(spark, paths.output, keys=keys, order="batch").read().drop("batch")
 
 
-def start_signup_running_count(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_word_counts(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Streaming running sign-up count per course, one output per valid sign-up."""
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("course", "seq", F.lit(1.0).alias("value"))
-    return start_running(valid, paths, keys=["course"], kind="count", name="running_count", available_now=available_now)
+    """Running count of cleaned words."""
+    stream = read_feed_stream(spark, source, "word_feed", max_files_per_trigger=max_files_per_trigger)
+    typed = filter_text(stream.select("seq", "line").dropDuplicates(["seq"]), "line")
+    counts = typed.groupBy(normalize_text("line").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return start_counts(counts, ["word"], paths, available_now=available_now)
 
 
-def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed of ``data_dir`` and return the running count per course of every sign-up."""
-    paths = paths or StreamPaths.fresh(spark, "signup_running")
-    with state_partitions(spark):
-        _run(start_signup_running_count(spark, f"{data_dir}/signup_log*.parquet", paths))
-    return spark.read.parquet(paths.output).select("seq", "course", "running_count")
+def word_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the final count per cleaned word."""
+    paths = paths or StreamPaths.fresh(spark, "word_counts")
+    run_to_end(start_word_counts, spark, spark, _source(data_dir, "word_feed"), paths)
+    return read_counts(spark, ["word"], paths)
+
 
+def _signup_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    stream = read_feed_stream(spark, source, "signup_log", max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull())
+    return valid.select("seq", "arrived_at", "country").dropDuplicates(["seq"])
 
-def start_course_running_avg(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+
+def start_signup_sliding(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Streaming running mean course length per category, one output per valid course record."""
-    stream = read_feed_stream(spark, source_dir, "course_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_course_lines(stream).where(F.col("reason").isNull()).select(
-        "category", "seq", F.col("length_hours").alias("value")
-    )
-    return start_running(valid, paths, keys=["category"], kind="mean", name="avg_length", available_now=available_now)
+    """Sign-ups per country over 30-second arrival windows sliding every 10 seconds."""
+    rows = _signup_arrivals(spark, source, max_files_per_trigger)
+    counts = window_counts(rows, "arrived_at", 30, slide=10, keys=["country"], name="signups")
+    return start_counts(counts, ["country", "window_start", "window_end"], paths, available_now=available_now)
 
 
-def course_running_avg_length_stream(
-    spark: SparkSession, data_dir: str, paths: StreamPaths | None = None
-) -> DataFrame:
-    """Stream the course feed of ``data_dir`` and return the running mean length per category of every record."""
-    paths = paths or StreamPaths.fresh(spark, "course_running_avg")
-    with state_partitions(spark):
-        _run(start_course_running_avg(spark, f"{data_dir}/course_log*.parquet", paths))
-    return spark.read.parquet(paths.output).select(
-        "seq", "category", F.col("value").alias("length_hours"), "avg_length"
-    )
+def signup_sliding_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the sliding per-country counts."""
+    paths = paths or StreamPaths.fresh(spark, "signup_sliding")
+    run_to_end(start_signup_sliding, spark, spark, _source(data_dir, "signup_log"), paths)
+    return read_counts(spark, ["country", "window_start", "window_end"], paths)
 
 
-def start_course_count_window(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, size: int = 5, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_signup_totals(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Per course, one output row for every complete run of ``size`` sign-ups, runs spanning micro-batches."""
-    _use_rocksdb(spark)
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("course", "seq")
-    schema = T.StructType(
-        [
-            T.StructField("course", T.StringType()),
-            T.StructField("run_no", T.LongType()),
-            T.StructField("first_seq", T.LongType()),
-            T.StructField("last_seq", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    )
-    runs = valid.groupBy("course").transformWithStateInPandas(
-        statefulProcessor=CountWindowProcessor("course", size),
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-    writer = (
-        runs.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _trigger(writer, available_now, "10 seconds").start()
-
+    """Total sign-ups per 10-second arrival window."""
+    counts = window_counts(_signup_arrivals(spark, source, max_files_per_trigger), "arrived_at", 10, name="signups")
+    return start_counts(counts, ["window_start", "window_end"], paths, available_now=available_now)
 
-def course_count_window_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed of ``data_dir`` and return every complete run of five sign-ups per course."""
-    paths = paths or StreamPaths.fresh(spark, "course_runs")
-    with state_partitions(spark):
-        _run(start_course_count_window(spark, f"{data_dir}/signup_log*.parquet", paths))
-    return spark.read.parquet(paths.output).select(
-        "course", "run_no", "first_seq", "last_seq", F.col("rows").alias("signups")
-    )
 
+def signup_tumbling_total_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the total per 10-second arrival window."""
+    paths = paths or StreamPaths.fresh(spark, "signup_totals")
+    run_to_end(start_signup_totals, spark, spark, _source(data_dir, "signup_log"), paths)
+    return read_counts(spark, ["window_start", "window_end"], paths)
 
-# --- unkeyed count windows ------------------------------------------------------------
 
-_HISTOGRAM_STATE = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("window_no", T.LongType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("us_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("seq", T.LongType()),
-        T.StructField("course", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("ordinal", T.LongType()),
-    ]
-)
+def start_post_locations(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Posts per location per 10-second arrival window (invalid JSON bodies are skipped)."""
+    stream = read_feed_stream(spark, source, "post_feed", max_files_per_trigger=max_files_per_trigger)
+    valid = parse_posts(stream).where("valid").select("seq", "arrived_at", "location").dropDuplicates(["seq"])
+    counts = window_counts(valid, "arrived_at", 10, keys=["location"], name="posts")
+    return start_counts(counts, ["location", "window_start", "window_end"], paths, available_now=available_now)
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The state version at ``path`` if a write to it was committed, else None."""
-    try:
-        version = spark.read.schema(_HISTOGRAM_STATE).parquet(path)
-        return version if version.limit(1).count() else None
-    except AnalysisException:
-        return None
+def post_location_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the post feed and return the posts per location and window."""
+    paths = paths or StreamPaths.fresh(spark, "post_locations")
+    run_to_end(start_post_locations, spark, spark, _source(data_dir, "post_feed"), paths)
+    return read_counts(spark, ["location", "window_start", "window_end"], paths)
 
 
-def start_us_course_histogram(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, size: int = 5, country: str = "US",
-    glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Streaming count-window histogram over the whole sign-up feed (no key).
-
-    Each micro-batch numbers its new sign-ups with the distributed prefix scan,
-    offset by the count carried from the previous batch, and emits the blocks
-    it completes. The rows of the unfinished block and the running count are
-    carried in a table versioned by batch id: batch ``n`` reads version
-    ``n - 1`` and writes version ``n`` (blocks, carried rows and count in one
-    atomic write), so a retried batch finds its version written and does
-    nothing twice. Rows at or below the highest seq seen are replays.
-    """
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "course", "country")
-    root = paths.output
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        target = f"{root}/batch_id={batch_id}"
-        if _committed(session, target) is not None:
-            return
-        held = _committed(session, f"{root}/batch_id={batch_id - 1}") if batch_id > 0 else None
-        carry = (
-            held.where(F.col("kind") == "open").select("seq", "course", "country", "ordinal")
-            if held is not None
-            else session.createDataFrame([], "seq long, course string, country string, ordinal long")
-        )
-        meta = held.where(F.col("kind") == "count").first() if held is not None else None
-        total = meta["ordinal"] if meta is not None else 0
-        last_seen = meta["seq"] if meta is not None else None
-        rows = batch.distinct()
-        if last_seen is not None:
-            rows = rows.where(F.col("seq") > last_seen)
-        rows = rows.persist()
-        numbered = ordinal(rows, keys=[], order=["seq"], name="ordinal").withColumn(
-            "ordinal", F.col("ordinal") + F.lit(total)
-        )
-        combined = carry.unionByName(numbered).persist()
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("hi")).first()
-        new_total = total + stats["n"]
-        seen = [x for x in (last_seen, stats["hi"]) if x is not None]
-        new_last = max(seen) if seen else None
-        open_from = (new_total // size) * size + 1
-        blocks = block_histogram(
-            combined, ordinal_col="ordinal", order="seq", size=size, item="course",
-            condition=F.col("country") == F.lit(country),
-        ).select(
-            F.lit("block").alias("kind"), "window_no", "first_seq", "last_seq", F.col("counts").alias("us_counts")
-        )
-        still_open = combined.where(F.col("ordinal") >= open_from).select(
-            F.lit("open").alias("kind"), "seq", "course", "country", "ordinal"
-        )
-        count_row = session.createDataFrame([("count", new_last, new_total)], "kind string, seq long, ordinal long")
-        state = blocks.unionByName(still_open, allowMissingColumns=True).unionByName(count_row, allowMissingColumns=True)
-        state.select(*_HISTOGRAM_STATE.names).write.mode("append").parquet(target)
-        combined.unpersist()
-        rows.unpersist()
-
-    writer = valid.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, "10 seconds").start()
-
-
-def read_histogram(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Blocks emitted so far by :func:`start_us_course_histogram`."""
-    out = spark.read.schema(_HISTOGRAM_STATE).parquet(paths.output)
-    return out.where(F.col("kind") == "block").select("window_no", "first_seq", "last_seq", "us_counts")
+# --- append-only results -----------------------------------------------------------
 
 
-def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed of ``data_dir`` and return the US sign-ups per course of every complete block of five."""
-    paths = paths or StreamPaths.fresh(spark, "us_histogram")
-    with state_partitions(spark):
-        _run(start_us_course_histogram(spark, f"{data_dir}/signup_log*.parquet", paths))
-    return read_histogram(spark, paths)
+def _use_rocksdb(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-# --- unkeyed watermarks ---------------------------------------------------------------
+def _append(rows: DataFrame, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Write each row once, to a Parquet folder (exactly-once file sink)."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", paths.output)
+    return _start(writer, paths.checkpoint, available_now)
 
-_WATERMARK_STATE = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("watermark", T.TimestampType()),
-    ]
-)
 
+def start_signup_event_time(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    delay: str = "0 seconds", available_now: bool = True,
+) -> StreamingQuery:
+    """Sign-ups per country per 10-second event-time window, each window written once, when it closes.
 
-def _committed_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        version = spark.read.schema(schema).parquet(path)
-        return version if version.limit(1).count() else None
-    except AnalysisException:
-        return None
+    A window closes when an event ``delay`` after its end has been seen; sign-ups
+    that come later than that are dropped.
+    """
+    stream = read_feed_stream(spark, source, "signup_log", max_files_per_trigger=max_files_per_trigger)
+    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "event_time", "country")
+    once = valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
+    return _append(window_counts(once, "event_time", 10, keys=["country"], name="signups"), paths, available_now)
 
 
-def start_signup_watermarks(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, *, glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_flush_totals(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True, marker: str = words.MARKER,
 ) -> StreamingQuery:
-    """Streaming per-row zero-delay watermark of the sign-up feed (largest event time so far, by seq).
+    """Per channel, at every marker word write the number of words since the previous marker.
 
-    Each micro-batch runs the distributed prefix scan over its new rows and
-    folds in the maximum carried from the previous batch; the rows and the
-    new maximum are written as one version per batch id, so a retried batch
-    changes nothing.
+    Keyed state holds each channel's open segment across micro-batches and
+    restarts. Files have to land in seq order (their rows may be in any order);
+    the query fails on a delivery that is neither a replay nor in order.
     """
-    stream = read_feed_stream(spark, source_dir, "signup_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
-    valid = parse_signup_lines(stream).where(F.col("reason").isNull()).select("seq", "event_time")
-    root = paths.output
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        target = f"{root}/batch_id={batch_id}"
-        if _committed_version(session, target, _WATERMARK_STATE) is not None:
-            return
-        held = _committed_version(session, f"{root}/batch_id={batch_id - 1}", _WATERMARK_STATE) if batch_id else None
-        meta = held.where(F.col("kind") == "max").first() if held is not None else None
-        rows = batch.distinct()
-        if meta is not None and meta["seq"] is not None:
-            rows = rows.where(F.col("seq") > meta["seq"])
-        marked = watermarks(rows, order="seq", event_time="event_time").withColumn(
-            "watermark", F.greatest("watermark", F.lit(meta["watermark"] if meta else None).cast("timestamp"))
-        ).persist()
-        top = marked.agg(F.max("seq").alias("seq"), F.max("watermark").alias("watermark")).first()
-        seqs = [x for x in (top["seq"], meta["seq"] if meta else None) if x is not None]
-        maxima = [x for x in (top["watermark"], meta["watermark"] if meta else None) if x is not None]
-        last_seq = max(seqs) if seqs else None
-        running_max = max(maxima) if maxima else None
-        carried = session.createDataFrame([("max", last_seq, None, running_max)], _WATERMARK_STATE)
-        marked.select(F.lit("row").alias("kind"), "seq", "event_time", "watermark").unionByName(carried).write.mode(
-            "append"
-        ).parquet(target)
-        marked.unpersist()
-
-    writer = valid.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, "10 seconds").start()
+    _use_rocksdb(spark)
+    stream = read_feed_stream(spark, source, "word_feed", max_files_per_trigger=max_files_per_trigger)
+    typed = stream.select("channel", "seq", F.coalesce(normalize_text("line") == marker, F.lit(False)).alias("marker"))
+    totals = typed.dropDuplicates(["seq"]).groupBy("channel").transformWithStateInPandas(
+        statefulProcessor=FlushTotalProcessor(), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"
+    )
+    return _append(totals, paths, available_now)
 
 
-def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed of ``data_dir`` and return every valid sign-up with its watermark."""
-    paths = paths or StreamPaths.fresh(spark, "signup_watermarks")
-    with state_partitions(spark):
-        _run(start_signup_watermarks(spark, f"{data_dir}/signup_log*.parquet", paths))
-    out = spark.read.schema(_WATERMARK_STATE).parquet(paths.output)
-    return out.where(F.col("kind") == "row").select("seq", "event_time", "watermark")
+def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the word total of every marker."""
+    paths = paths or StreamPaths.fresh(spark, "word_flush")
+    run_to_end(start_flush_totals, spark, spark, _source(data_dir, "word_feed"), paths)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output)
+
+
+def start_word_routes(
+    spark: SparkSession, folder: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Send each line of a landing folder of text files to the text output of its route."""
+    routed = words.routed_words(stream_text(spark, folder, max_files_per_trigger=max_files_per_trigger))
+    writer = routed.select("route", "line").writeStream.format("text").partitionBy("route").option("path", paths.output)
+    return _start(writer, paths.checkpoint, available_now)
+
+
+def route_words(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
+    """Route all lines of a folder of text files and read every route's output back: route, line."""
+    run_to_end(start_word_routes, spark, spark, folder, paths)
+    return read_text_routes(spark, paths.output, ["Awords", "Others"])
