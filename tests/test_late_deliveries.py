@@ -11,6 +11,7 @@ from tidepool.operators.windows import session_counts
 from tidepool.plans import courses, measures, numbers, posts, signups, specialties, words
 from tidepool.session import work_dir
 from tidepool.sources.feeds import SCHEMAS, read_feed
+from tidepool.sources.sinks import text_to_csv
 from tidepool.sources.text import scan_text
 from tidepool.streaming import jobs
 
@@ -112,10 +113,12 @@ def test_a_feed_is_scanned_once(spark, job):
 
 
 def test_text_routes_keep_lines_exact(spark, scratch):
-    lines = ["ant", " ant", "", "a\rb", "B\r", "a,\"x\"\\"]
+    lines = ["ant", " ant", "", "  ", "\t", "a\rb", "B\r", "a,\"x\"\\"]
     with open(f"{scratch}/typed.txt", "w", encoding="utf-8", newline="") as file:
         file.write("".join(f"{line}\r\n" for line in lines))
     assert sorted(r["line"] for r in scan_text(spark, f"{scratch}/typed.txt").collect()) == sorted(lines)
+    copied = text_to_csv(spark, f"{scratch}/*.txt", f"{scratch}/csv")
+    assert sorted(r["line"] for r in copied.collect()) == sorted(lines)
     got = jobs.route_words(spark, f"{scratch}/*.txt", jobs.StreamPaths.fresh(spark, "routes"))
     assert sorted((r["route"], r["line"]) for r in got.collect()) == sorted(
         ("Awords" if line.startswith("a") else "Others", line) for line in lines

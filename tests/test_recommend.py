@@ -44,7 +44,9 @@ def test_top_k_matches_brute_force_with_ties(spark):
         "user int, item int, rating double",
     )
     model = fit_als(ratings, blocks=2)
-    got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in recommend_top_k(model, 10).collect()}
+    # Several blocks of users and of items.
+    got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in recommend_top_k(model, 10, block_rows=6).collect()}
+    assert len(got) == 10 * model.userFactors.count()
     items = model.itemFactors.orderBy("id").collect()
     ids = np.array([r["id"] for r in items])
     mat = np.array([r["features"] for r in items], dtype=np.float64)

@@ -24,11 +24,14 @@ EXACT_CSV = {
 }
 
 
-def write_csv(df: DataFrame, path: str, *, sep: str = ",", header: bool = False, line_sep: str = "\n") -> None:
+def write_csv(
+    df: DataFrame, path: str, *, sep: str = ",", header: bool = False, line_sep: str = "\n", quote_all: bool = False
+) -> None:
     """Write delimited rows, replacing earlier output; values are written exactly."""
     (
         df.write.mode("overwrite")
         .options(**EXACT_CSV)
+        .option("quoteAll", str(quote_all).lower())
         .option("sep", sep)
         .option("lineSep", line_sep)
         .option("header", str(header).lower())
@@ -58,9 +61,13 @@ def write_text(df: DataFrame, path: str, text: str) -> None:
 
 
 def text_to_csv(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Write each line of a folder of text files as one delimited field, replacing earlier output, and read it back."""
-    write_csv(scan_text(spark, folder), path)
-    return read_csv(spark, path, "line string")
+    """Write each line of a folder of text files as one delimited field, replacing earlier output, and read it back.
+
+    Every field is quoted: a reader skips a row that is nothing but spaces. It
+    also takes an empty text for null, which no line is.
+    """
+    write_csv(scan_text(spark, folder), path, quote_all=True)
+    return read_csv(spark, path, "line string").select(F.coalesce("line", F.lit("")).alias("line"))
 
 
 def write_text_routes(df: DataFrame, path: str, *, route: str, text: str) -> None:
