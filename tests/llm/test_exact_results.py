@@ -94,6 +94,8 @@ def test_byte_pair_ids_equal_the_library():
     for _ in range(3000):
         text = random_text(rng, [*"ab  \t\n.'s12é가😀　", "<|endoftext|>", " word", "'re"])
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    text = "before" + " " * 1_100_000 + "after"
+    assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("mixture", [None, {"a": 0.5, "c": 0.1}])
