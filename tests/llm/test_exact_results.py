@@ -163,6 +163,25 @@ def test_labelers_are_weighed_and_loose_spans_found(spark):
     assert sum(len(found[i]["found"]) for i in range(200, 260)) <= 5
 
 
+def test_short_cards_and_phones_of_other_countries(spark):
+    """All numbers are made up or the card networks' own test numbers."""
+    wanted = {
+        1: "3782 822463 10005", 2: "30569309025904", 3: "01 23 45 67 89", 4: "030 1234567", 5: "(0171) 1234567",
+        6: "612 345 678", 7: "+1 (826) 555-4081",
+    }
+    rows = [(i, f"so {value} it is", None) for i, value in wanted.items() if i < 7]
+    # The address makes the international number too long for its pattern.
+    rows += [(7, f"so {wanted[7]} 190.137.223.204 it is", None)]
+    rows += [(8, "on 01.02.2024 12:30 at 1700000000004 the id 612345678 stood", None)]
+    for i in range(100, 160):
+        rows += [(i, f"so +49 30 55{i}{i} it is, 4111 1111 1111 1111 too, not 4111 1111 1111 1{i}", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    texts = {i: text for i, text, _ in rows}
+    for r in personal.find_personal_data(docs, personal.fit_span_model(docs)).where("doc_id < 100").collect():
+        added = [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["found"] if s not in r["base"]]
+        assert added == [wanted[r["doc_id"]]] if r["doc_id"] in wanted else not added
+
+
 def test_digests(spark):
     texts = {1: "", 2: "the cat sat on the mat " * 30, 3: "quite other words stand here, " * 25, 4: "the cat sat on the mat " * 29 + "!"}
     rows = {r["doc_id"]: r for r in digests.compare_with_next(spark.createDataFrame([(*i, "a") for i in texts.items()], DOCS)).collect()}

@@ -1,9 +1,11 @@
 """Personal data in texts: fixed patterns, and a span classifier trained by weak supervision.
 
 E-mail addresses, IP addresses, card numbers and phone numbers that fit the
-fixed patterns are always found. Looser candidates (local phone numbers,
-addresses spelled with "at" and "dot", numbers that fail a check) are judged by
-labelers that may say yes, say no or abstain: a pattern labeler, gazetteers and
+fixed patterns are always found. Looser candidates (phone numbers as written
+within a country, card numbers of 13 to 15 digits, addresses spelled with "at"
+and "dot") are left to the classifier; numbers that fail a check only serve it
+as counterexamples. All of them are judged by labelers that may say yes, say no
+or abstain: a pattern labeler, gazetteers and
 checksums, the words before the span, and the characters around it. No span is
 labelled by hand. Expectation-maximisation estimates how reliable each labeler
 is from how often they agree over the whole corpus, and its posteriors train a
@@ -36,7 +38,18 @@ _SPELLED_EMAIL = re.compile(
     r"(?<![\w.])[a-z0-9][a-z0-9._+-]{0,63} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]| dot ) ?[a-z]{2,12})+\b",
     re.IGNORECASE | re.ASCII,
 )
-_LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])", re.ASCII)
+#: Phone numbers as written in North America, France, Germany or Britain, and Spain; a country code may stand before them.
+_LOCAL_PHONE = re.compile(
+    r"(?=[+(0-9])(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:"
+    r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+    r"|0[1-9](?P<gap>[ .-]?)[0-9]{2}(?:(?P=gap)[0-9]{2}){3}"
+    r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))(?:[0-9]{5,9}|[0-9]{2,4}(?:[ -][0-9]{2,4}){1,3})"
+    r"|[6-9][0-9]{2}(?:(?: [0-9]{3}){2}|(?: [0-9]{2}){3})|[89][0-9] [0-9]{3} [0-9]{2} [0-9]{2}|(?P<bare>[6-9][0-9]{8})"
+    r")(?![\w-])",
+    re.ASCII,
+)
+#: First digits of the card networks whose numbers are shorter than 16 digits.
+_SHORT_CARDS = {13: ("4",), 14: ("30", "36", "38", "39"), 15: ("34", "37", "1800", "2131")}
 
 #: Generic top-level domains and those of large countries.
 TOP_DOMAINS = frozenset("com org net edu gov info io de fr es it uk eu nl ch at pl ru cn jp in br ca au us".split())
@@ -45,7 +58,9 @@ CUES = {
     "email": frozenset("email mail e-mail contact write correo courriel".split()),
     "ip": frozenset("ip address host server client from adresse".split()),
     "card": frozenset("card credit visa mastercard amex payment karte carte tarjeta".split()),
-    "phone": frozenset("phone call tel telephone mobile cell fax telefon appelez llame".split()),
+    "phone": frozenset(
+        "phone call tel telephone mobile cell fax telefon appelez llame tél téléphone portable mobil handy teléfono móvil".split()
+    ),
 }
 OTHER_CUES = frozenset("version order isbn issue ticket page token key id sku build release no number".split())
 
@@ -100,44 +115,66 @@ def pattern_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str
     return good, failed
 
 
-def loose_spans(text: str) -> list[tuple[str, int, int]]:
-    """Further candidates that no fixed pattern covers."""
-    found = [("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
+def loose_spans(text: str, failed: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Further candidates that no fixed pattern covers; ``failed`` are the text's spans that fail a check.
+
+    Nine digits in a row may be any number, so they are one only after a word that announces a phone.
+    """
+    found = []
+    for kind, a, b in failed:
+        if kind == "card" and len(digits := _digits(text[a:b])) < 16 and luhn(digits):
+            found.append((kind, a, b))
+    for m in _LOCAL_PHONE.finditer(text):
+        if not m["bare"] or _announced("phone", text, m.start()) == "y":
+            found.append(("phone", *m.span()))
     if "dot" in (lower := text.lower()) and "at" in lower:
         found += [("email", *m.span()) for m in _SPELLED_EMAIL.finditer(text)]
     return found
 
 
+def _listed(kind: str, value: str) -> str:
+    """Vote of the gazetteers and checksums."""
+    if kind == "email":
+        return "y" if re.split(r"[^A-Za-z]+", value.lower())[-1] in TOP_DOMAINS else "-"
+    if kind == "ip":
+        return "y" if _octets(value) else "n"
+    digits = _digits(value)
+    if kind == "phone":
+        return "y" if 9 <= len(digits) <= 13 else "n"
+    if not luhn(digits):
+        return "n"
+    if len(digits) in _SHORT_CARDS:
+        return "y" if digits.startswith(_SHORT_CARDS[len(digits)]) else "n"
+    # Major card networks start with 3 to 6.
+    return "y" if digits[0] in "3456" else "-"
+
+
+def _announced(kind: str, text: str, start: int) -> str:
+    """Vote of the words before a span."""
+    before = {*re.findall(r"(?:[^\W\d_]|-)+", text[max(0, start - 40) : start].lower())[-4:]}
+    return "y" if CUES[kind] & before else "n" if OTHER_CUES & before else "-"
+
+
+def _apart(spans: list[tuple[str, int, int]], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that overlap none of those taken."""
+    return [s for s in spans if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
+
+
 def votes(text: str, span: tuple[str, int, int], fits: bool) -> str:
     """One letter for each labeler: ``y``, ``n`` or ``-`` to abstain."""
     kind, a, b = span
-    value = text[a:b]
-    pattern = "y" if fits else "n"
-    if kind == "email":
-        listed = "y" if re.split(r"[^A-Za-z]+", value.lower())[-1] in TOP_DOMAINS else "-"
-    elif kind == "ip":
-        listed = "y" if _octets(value) else "n"
-    elif kind == "card":
-        # Major card networks start with 3 to 6.
-        digits = _digits(value)
-        listed = "n" if not luhn(digits) else "y" if digits[0] in "3456" else "-"
-    else:
-        listed = "y" if 9 <= len(_digits(value)) <= 13 else "n"
-    before = re.findall(r"[a-z-]+", text[max(0, a - 40) : a].lower())[-4:]
-    context = "y" if CUES[kind] & {*before} else "n" if OTHER_CUES & {*before} else "-"
     around = text[max(0, a - 1) : a] + text[b : b + 1]
     edges = "n" if any(c.isalnum() or c in "\"'=_/" for c in around) else "y"
-    return pattern + listed + context + edges
+    return ("y" if fits else "n") + _listed(kind, text[a:b]) + _announced(kind, text, a) + edges
 
 
 def span_terms(text: str, span: tuple[str, int, int], hashes: WordHashes, bits: int = 20) -> np.ndarray:
-    """Hashed terms of a span: its kind with its shape, its size, its edges and the words before it."""
+    """Hashed terms of a span: its kind with its shape, size and edges, the words before it, and two labelers' votes."""
     kind, a, b = span
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[A-Za-z]+", "a", text[a:b]))[:40]
     words = re.findall(r"\w+", text[max(0, a - 40) : a].lower())[-3:]
     terms = [shape, f"{len(_digits(text[a:b]))} digits", f"{text[max(0, a - 1) : a]}|{text[b : b + 1]}", *words]
-    if kind == "card":
-        terms.append(f"luhn {luhn(_digits(text[a:b]))}")
+    terms += [f"listed {_listed(kind, text[a:b])}", f"announced {_announced(kind, text, a)}"]
     return ngram_buckets(hashes.of([f"{kind} {t}" for t in terms]), 1, bits)
 
 
@@ -191,7 +228,8 @@ def fit_span_model(documents: DataFrame, *, max_spans: int = 20_000) -> SpanMode
             for text in batch["text"]:
                 if text:
                     good, failed = pattern_spans(text)
-                    for spans, fits in ((good, True), (failed, False), (loose_spans(text), False)):
+                    others = {*failed, *_apart(loose_spans(text, failed), good)}
+                    for spans, fits in ((good, True), (sorted(others), False)):
                         rows += [(s[0], votes(text, s, fits), span_terms(text, s, hashes).astype("<u4").tobytes()) for s in spans]
             yield pd.DataFrame(rows, columns=["kind", "votes", "terms"])
 
@@ -209,15 +247,15 @@ def fit_span_model(documents: DataFrame, *, max_spans: int = 20_000) -> SpanMode
 def personal_spans(text: str, model: SpanModel, hashes: WordHashes) -> tuple[list, list]:
     """Spans of the fixed patterns, and all spans with those that the model adds; both by kind, then start.
 
-    Spans that fail the check of their own pattern are never added, nor are
-    ones that overlap a span found already.
+    Numbers that fail their checksum or range are never added, nor are spans
+    that overlap one found already.
     """
     if not text:
         return [], []
-    base, _ = pattern_spans(text)
+    base, failed = pattern_spans(text)
     found = list(base)
-    for span in loose_spans(text):
-        if all(span[2] <= a or b <= span[1] for _, a, b in found) and model.accepts(span_terms(text, span, hashes)):
+    for span in loose_spans(text, failed):
+        if _apart([span], found) and model.accepts(span_terms(text, span, hashes)):
             found.append(span)
     order = lambda s: (KINDS.index(s[0]), s[1])
     return sorted(base, key=order), sorted(found, key=order)
