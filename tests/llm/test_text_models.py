@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidepool.llm import digests, language, packing, personal, pieces, quality, simhash, toxicity
 from tidepool.llm.labelled import fold
 
@@ -103,3 +104,12 @@ def test_odd_rows_and_empty_tables(spark):
     packed = packing.pack_documents(docs)
     assert packed.where("doc_id IN (1, 2)").selectExpr("max(doc_tokens)", "count(*)").first() == (1, 2)
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, lang, 60) for lang in ("en", "de", "fr", "en")]
+    ids = [[3, 3, 5, None], [None, None, None], [None, None], [9]]
+    rows = [(i, text, None, None, None) for text, group in zip(texts, ids) for i in group]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept) == sorted(zip(texts, [3, 0, 0, 9]))
