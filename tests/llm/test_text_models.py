@@ -106,6 +106,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_languages_with_few_documents_and_short_texts_stay(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, "en"), "en", None, None) for i in range(30)]
+    rows += [(30, " ".join(WORDS["fr"][:6]), "fr", None, None), (31, " ".join(WORDS["fr"][6:]), "fr", None, None)]
+    # Made-up words, too few to judge and then enough.
+    rows += [(32, "A.", None, None, None), (33, "Xyzzq", None, None, None), (34, "qxzvk wjjqp zzkxv " * 9, None, None, None)]
+    kept = corpus_pipeline.drop_unknown_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(34))
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     rng = random.Random(8)
     texts = [sentence(rng, lang, 60) for lang in ("en", "de", "fr", "en")]

@@ -72,7 +72,7 @@ def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_r
     """Build the filter from at most ``rows_per_language`` documents of each non-null ``lang``.
 
     An n-gram belongs to a language if at least ``least_rows`` of its documents
-    hold it. Languages are listed by how many documents they had, then by name.
+    hold it, or any of them if there are fewer than five times as many. Languages are listed by how many documents they had, then by name.
     """
     ranked = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -93,7 +93,7 @@ def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_r
     filled = np.zeros(len(languages))
     for i, name in enumerate(languages):
         grams, seen = np.unique(np.concatenate(by_language[name]), return_counts=True)
-        grams = grams[seen >= min(least_rows, len(by_language[name]))]
+        grams = grams[seen >= (least_rows if len(by_language[name]) >= 5 * least_rows else 1)]
         for by in _ROW_MULTIPLIERS:
             table[(grams * by) >> np.uint32(32 - ROW_BITS), i // 8] |= np.uint8(1 << i % 8)
         filled[i] = ((table[:, i // 8] >> (i % 8)) & 1).mean()
@@ -101,29 +101,29 @@ def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_r
 
 
 def language_column(spark: SparkSession, known: LanguageFilter) -> Callable[[str], Column]:
-    """Column function from a text column to a struct of ``lang_pred`` and ``score``.
+    """Column function from a text column to a struct of ``lang_pred``, ``score`` and ``n_grams``.
 
-    ``score`` (0 to 1) is the share of the text's n-grams that the language
-    explains. A null text, or one without letters, is ``und`` with score 0, as
+    ``score`` (0 to 1) is the share of the text's ``n_grams`` n-grams that the
+    language explains. A null text, or one without letters, is ``und`` with score 0, as
     is everything if no language is known. Equal counts go to the language
     listed first.
     """
     shared = spark.sparkContext.broadcast(known)
 
-    def decide(text: str | None, model: LanguageFilter) -> tuple[str, float]:
+    def decide(text: str | None, model: LanguageFilter) -> tuple[str, float, int]:
         grams, has_letter = text_grams(text or "")
         if not has_letter or not model.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, len(grams)
         counts = model.counts(grams)
         best = int(counts.argmax())
-        return model.languages[best], min(1.0, float(counts[best]) / max(1, len(grams)))
+        return model.languages[best], min(1.0, float(counts[best]) / max(1, len(grams))), len(grams)
 
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [decide(text, shared.value) for text in batch]
-            yield pd.DataFrame({"lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
+            yield pd.DataFrame({name: [f[i] for f in found] for i, name in enumerate(("lang_pred", "score", "n_grams"))})
 
-    return F.pandas_udf(identify, "lang_pred string, score double")
+    return F.pandas_udf(identify, "lang_pred string, score double, n_grams long")
 
 
 def identify_languages(documents: DataFrame, known: LanguageFilter) -> DataFrame:
