@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidepool.llm import digests, language, packing, personal, pieces, quality, simhash, toxicity
-from tidepool.llm.labelled import fold
+from tidepool.llm.labelled import fold, gather_features, labelled_rows
 
 WORDS = {
     "en": "the river runs under old stone bridges while children watch small boats".split(),
@@ -67,6 +67,16 @@ def test_languages_of_held_out_texts(corpus):
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in rows)
 
 
+def test_repeated_rows_count_once_in_samples(spark):
+    docs = spark.createDataFrame([(1, "aa bb", "en", None, None)] * 50 + [(2, "cc", "en", None, None)], SCHEMA)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, good int")
+    buckets, given = gather_features(labelled_rows(docs, labels, "good", 10), lambda text: np.array([len(text)]))
+    assert [b.tolist() for b in buckets] == [[5], [2]] and given.tolist() == [1, 0]
+    rows = [(i, sentence(random.Random(i), "de"), "de", None, None) for i in range(20)]
+    once, repeated = (language.fit_languages(spark.createDataFrame(r, SCHEMA), rows_per_language=15) for r in (rows, rows * 9))
+    assert (once.rows == repeated.rows).all()
+
+
 def odd_rows(spark):
     """Nulls in every column, empty, blank and very long texts, repeated rows and a column named like a result."""
     rows = [

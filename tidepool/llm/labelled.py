@@ -22,7 +22,7 @@ def fold(doc_id: Column | str, folds: int) -> Column:
 
 
 def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``(doc_id, text, label)`` of at most ``max_rows`` labelled documents.
+    """``(doc_id, text, label)`` of all rows of at most ``max_rows`` labelled documents.
 
     Labels that are null take no part; of several labels for one document the
     largest counts. The ids and labels picked are few enough to broadcast, so
@@ -41,10 +41,11 @@ def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, max_rows:
 def gather_features(
     rows: DataFrame, features: Callable[[str], np.ndarray]
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Feature buckets and labels of the rows, in id order, on the driver.
+    """Feature buckets and labels of the documents, in id order, on the driver.
 
-    ``rows`` must be a bounded sample as from :func:`labelled_rows`; a null
-    text counts as empty.
+    ``rows`` must be of a bounded number of documents, as from
+    :func:`labelled_rows`; of several rows with one doc_id a single one counts,
+    however many there are. A null text counts as empty.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,8 +53,9 @@ def gather_features(
             packed = [features(text or "").astype("<u4").tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "buckets": packed})
 
-    found = rows.mapInPandas(extract, "doc_id long, label int, buckets binary").collect()
-    found.sort(key=lambda r: (r["doc_id"], r["buckets"]))
+    extracted = rows.mapInPandas(extract, "doc_id long, label int, buckets binary")
+    found = extracted.groupBy("doc_id").agg(F.max("label").alias("label"), F.max("buckets").alias("buckets")).collect()
+    found.sort(key=lambda r: r["doc_id"])
     buckets = [np.frombuffer(r["buckets"], dtype="<u4").astype(np.int64) for r in found]
     return buckets, np.array([r["label"] for r in found], dtype=np.float64)
 

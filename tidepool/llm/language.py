@@ -71,21 +71,23 @@ _BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitord
 def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_rows: int = 2) -> LanguageFilter:
     """Build the filter from at most ``rows_per_language`` documents of each non-null ``lang``.
 
+    Of several rows with one doc_id and language a single one counts.
     An n-gram belongs to a language if at least ``least_rows`` of its documents
     hold it, or any of them if there are fewer than five times as many. Languages are listed by how many documents they had, then by name.
     """
-    ranked = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    ranked = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang").distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language)
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang").distinct()), "doc_id")
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             packed = [np.unique(text_grams(text or "")[0]).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "grams": packed})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "grams": packed})
 
     by_language: dict[str, list[np.ndarray]] = {}
-    for row in rows.mapInPandas(extract, "lang string, grams binary").toLocalIterator():
+    extracted = rows.mapInPandas(extract, "doc_id long, lang string, grams binary")
+    for row in extracted.groupBy("doc_id", "lang").agg(F.max("grams").alias("grams")).toLocalIterator():
         by_language.setdefault(row["lang"], []).append(np.frombuffer(row["grams"], np.uint32))
     languages = sorted(by_language, key=lambda name: (-len(by_language[name]), name))
 
