@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import digests, language, neighbours, packing, personal, pieces, quality, simhash, toxicity, urls
+from tidepool.llm import digests, language, neighbours, overlap, packing, personal, pieces, quality, simhash, toxicity, urls
 from tidepool.llm.labelled import fold
 
 #: Host and path rules of the URL filter; the longest that fits decides.
@@ -115,6 +115,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(scored, 0.5)
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words or more that benchmark items hold too."""
+    found = overlap.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(items).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def _judged(scored: DataFrame, threshold: float) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     return scored.select(
