@@ -21,19 +21,24 @@ from pyspark.sql import functions as F
 
 from tidepool.session import work_dir
 
-# Words are ASCII letters and digits and everything beyond ASCII; these characters separate them.
-_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{_GAP}]+"
+# Words are ASCII letters and digits and everything beyond ASCII. Java matches such a list of
+# ranges five times as fast as a list of what is excluded.
+_IN_WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
+WORD = f"[{_IN_WORD}]+"
 #: Most hashes broadcast at once; a larger set of test items is searched for in blocks of this size.
 MAX_BROADCAST = 5_000_000
+# Finest division of the n-grams into blocks.
+_PARTS = 1 << 20
 
 _FOUND = ("n_words", "hit_words", "item_ids")
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0)
+    # Lower-casing everything is the same where all is ASCII, and several times as fast.
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
 def _ngrams(rows: DataFrame, lengths: Column) -> DataFrame:
@@ -73,18 +78,20 @@ def find_overlaps(documents: DataFrame, items: DataFrame, window: int = 10, max_
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "item-ngrams")
-    item_ngrams(items, window).write.parquet(folder)
+    item_ngrams(items, window).withColumn("part", F.pmod("hash", F.lit(_PARTS))).write.parquet(folder)
     ids = dict(items.dtypes)["item_id"]
-    ngrams = spark.read.schema(f"hash long, length int, ngram array<string>, item_ids array<{ids}>").parquet(folder)
+    ngrams = spark.read.schema(f"hash long, length int, ngram array<string>, item_ids array<{ids}>, part long").parquet(folder)
     size = ngrams.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("length")).alias("lengths")).first()
 
     texts = documents.select(F.md5(F.col("text").cast("binary")).alias("text_key"), _words("text").alias("words"))
     runs = _ngrams(texts, F.lit(size["lengths"] or [window]))
     blocks = max(1, -(-size["n"] // max_broadcast))
-    hashes = [ngrams.select("hash").where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks)]
+    hashes = [ngrams.where(F.col("part") % blocks == block).select("hash") for block in range(blocks)]
     candidates = reduce(DataFrame.unionByName, [runs.join(F.broadcast(h), "hash", "left_semi") for h in hashes])
+    run = candidates.select("text_key", "start", "hash", _run().alias("run"))
+    # The null-safe comparison keeps the optimizer from cutting out every run once more to see whether it is null.
     hits = (
-        candidates.select("text_key", "start", "hash", _run().alias("ngram")).join(ngrams, ["hash", "ngram"])
+        run.join(ngrams, (run["hash"] == ngrams["hash"]) & F.col("run").eqNullSafe(F.col("ngram")))
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("start", F.size("ngram").alias("length"))).alias("runs"), F.collect_set("item_ids").alias("held_by"))
     )
@@ -112,8 +119,8 @@ def remove_documents(found: DataFrame) -> DataFrame:
 def remove_spans(found: DataFrame) -> DataFrame:
     """All documents, without the words that they share with test items and what separates those from the next word."""
     # One piece for each word, with what follows it; what comes before the first word always stays.
-    pieces = F.regexp_extract_all("text", F.lit(f"{WORD}[{_GAP}]*"), F.lit(0))
-    head = F.regexp_extract("text", f"^[{_GAP}]*", 0)
+    pieces = F.regexp_extract_all("text", F.lit(f"{WORD}[^{_IN_WORD}]*"), F.lit(0))
+    head = F.regexp_extract("text", f"^[^{_IN_WORD}]*", 0)
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_words") - 1), "hit_words")
     rest = F.concat(head, F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), ""))
     return found.withColumn("text", F.when(F.size("hit_words") > 0, rest).otherwise(F.col("text"))).drop(*_FOUND)
