@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import digests, language, neighbours, overlap, packing, personal, pieces, quality, simhash, toxicity, urls
+from tidepool.llm import digests, language, neighbours, overlap, packing, personal, pieces, quality, ranking, simhash, toxicity, urls
 from tidepool.llm.labelled import fold
 
 #: Host and path rules of the URL filter; the longest that fits decides.
@@ -115,6 +115,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(scored, 0.5)
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by the terms that they share."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 20)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten words or more that benchmark items hold too."""
     found = overlap.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
