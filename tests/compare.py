@@ -25,7 +25,8 @@ def duck(data: str) -> duckdb.DuckDBPyConnection:
     for t in FEEDS:
         path = os.path.join(data, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

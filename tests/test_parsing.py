@@ -1,5 +1,6 @@
 """Validation rules of every feed parser, including dirty lines."""
 
+from compare import assert_same, duck, duck_rows
 from feeds import line_rows, write_feed
 
 from tidepool.functions import is_java_number, trim_ctl
@@ -55,12 +56,13 @@ def test_course_length_rules(spark, scratch):
 
 
 def test_specialty_tokens_keep_inner_empties(spark, scratch):
-    lines = ["Ann, a\t\tb ", "Bo, x|y|z", "Cy", "Di, \t", "Ed, p\tq, extra"]
+    lines = ["Ann, a\t\tb ", "Bo, x|y|z", "Cy", "Di, \t", "Ed, p\tq, extra", "Flo,", "Gus,,", "Hal,,x"]
     folder = write_feed(spark, scratch, "specialty_log", line_rows(lines))
     got = sorted((r["seq"], r["pos"], r["token"]) for r in specialties.specialty_tokens(spark, folder).collect())
-    assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, "x|y|z"), (5, 0, "p"), (5, 1, "q")]
+    assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, "x|y|z"), (4, 0, ""), (5, 0, "p"), (5, 1, "q"), (8, 0, "")]
+    assert_same(got, duck_rows(duck(folder), specialties.SPECIALTY_TOKENS_SQL))
     profiles = {r["person"]: list(r["specialties"]) for r in specialties.specialty_profile_upsert(spark, folder).collect()}
-    assert profiles == {"Ann": ["a", "b"], "Bo": ["x|y|z"], "Di": [], "Ed": ["p", "q"]}
+    assert profiles == {"Ann": ["a", "b"], "Bo": ["x|y|z"], "Di": [], "Ed": ["p", "q"], "Flo": [], "Gus": [], "Hal": []}
 
 
 def test_measure_rules(spark, scratch):
@@ -111,6 +113,10 @@ def test_posts_default_location_and_reject_invalid_json(spark, scratch):
         '{"id": 5, "user": {"id": 8, "location": " oslo "}}',
         '{"id": 6, "user": {"id": 9, "loc',
         '{"id": 7.5, "user": {"id": "x", "location": ""}}',
+        '{"id": 1}]x',
+        '{"id": 1, "x": NaN}',
+        '{"id": 1}, {"id": 2}',
+        '[{"id": 1}]',
     ]
     folder = write_feed(spark, scratch, "post_feed", line_rows(bodies))
     got = {r["seq"]: (r["post_id"], r["user_id"], r["location"]) for r in posts.post_json_parse(spark, folder).collect()}
@@ -118,7 +124,7 @@ def test_posts_default_location_and_reject_invalid_json(spark, scratch):
         1: (1, 5, "Oslo"), 2: (2, 6, "unknown"), 3: (3, 7, "unknown"), 4: (4, None, "unknown"),
         5: (None, None, "unknown"), 6: (5, 8, " oslo "), 8: (None, None, ""),
     }
-    assert [r["seq"] for r in posts.post_rejects(spark, folder).collect()] == [7]
+    assert sorted(r["seq"] for r in posts.post_rejects(spark, folder).collect()) == [7, 9, 10, 11, 12]
 
 
 def test_play_lines_strict_and_lenient(spark, scratch):

@@ -22,6 +22,7 @@ CASES = [
     (signups.signup_watermarks, signups.SIGNUP_WATERMARKS_SQL),
     (signups.signup_late_rows, signups.SIGNUP_LATE_ROWS_SQL),
     (signups.signup_event_time_by_country, signups.SIGNUP_EVENT_TIME_BY_COUNTRY_SQL),
+    (signups.signup_course_as_of, signups.SIGNUP_COURSE_AS_OF_SQL),
     (signups.signup_merge_into_table, signups.SIGNUP_PARSE_SQL),
     (courses.course_catalog_upsert, courses.COURSE_CATALOG_SQL),
     (courses.course_group_avg, courses.COURSE_GROUP_AVG_SQL),
@@ -69,7 +70,7 @@ def test_matches_reference_sql(spark, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "signup_parse", "signup_rejects", "signup_running_count", "us_course_histogram", "word_flush_counts",
-    "specialty_tokens", "post_json_parse", "quote_change_pct", "graph_load_counts", "course_catalog_upsert",
+    "specialty_tokens", "post_json_parse", "signup_course_as_of", "quote_change_pct", "graph_load_counts", "course_catalog_upsert",
 }]
 
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running
 from tidepool.operators.windows import to_interval, window_aggregate
 
 
@@ -68,3 +69,38 @@ def window_side_sums(
     """Co-group of sides that share one table: per key and tumbling window, the sum of each side's value (0.0 if none)."""
     sums = [F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sides.items()]
     return window_aggregate(rows, time_col, size, sums, keys=keys)
+
+
+def as_of_join(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    keys: Sequence[str],
+    time_col: str,
+    order: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Each left row with the latest right row of its ``keys`` at or before its own ``time_col``.
+
+    Both sides have ``keys``, ``time_col`` and ``order``, a number that is unique on its
+    side; of right rows with one time the highest ``order`` counts. Output: the
+    left columns, then the other right columns and ``<order>_matched``, all
+    null where no right row is early enough.
+
+    The match is a running maximum over both sides in order of time, so a key
+    with very many rows is spread over tasks by ranges of time. The other right columns have to be
+    of types that can be compared.
+    """
+    carried = [c for c in right.columns if c not in (*keys, time_col, order)]
+    found = F.struct(time_col, F.col(order).alias(f"{order}_matched"), *carried)
+    micros = F.unix_micros(time_col).alias("__at")
+    records = right.select(*keys, micros, F.lit(0).alias("__side"), F.col(order).alias("__order"), found.alias("__record"))
+    asked = left.select(*keys, micros, F.lit(1).alias("__side"), F.col(order).alias("__order"), F.struct(*left.columns).alias("__row"))
+    matched = running(
+        records.unionByName(asked, allowMissingColumns=True),
+        keys=keys,
+        order=["__at", "__side", "__order"],
+        aggregates={"__match": ("max", "__record")},
+        rows_per_bucket=rows_per_bucket,
+    ).where("__side = 1")
+    return matched.select("__row.*", *[f"__match.{c}" for c in (*carried, f"{order}_matched")])

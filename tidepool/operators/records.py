@@ -41,11 +41,12 @@ def explode_tokens(
 ) -> DataFrame:
     """One row per delimited token of ``text`` with its 0-based position, each token trimmed.
 
-    Trailing empty pieces are dropped (an empty text gives no token); inner
-    empty pieces stay as empty tokens. A null text gives no rows.
+    Trailing empty pieces are dropped, so that a text of delimiters alone gives
+    no token; inner empty pieces stay as empty tokens. An empty text is one
+    empty token. A null text gives no rows.
     """
     stripped = F.regexp_replace(text, quote_regex(delimiter) + r"+\z", "")
-    pieces = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+    pieces = F.when((stripped == "") & (text != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, quote_regex(delimiter), -1)
     )
     exploded = df.select("*", F.posexplode(pieces).alias(pos, "__piece"))

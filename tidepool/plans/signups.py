@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import BASE10_INT, field, first_failure, matches, split_fields, trim_ctl, utc_date
 from tidepool.operators.aggregates import running_count
+from tidepool.operators.joins import as_of_join
 from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 from tidepool.operators.windows import (
     count_window_histogram,
@@ -21,7 +22,7 @@ from tidepool.operators.windows import (
     watermarks,
     window_counts,
 )
-from tidepool.plans.courses import course_catalog
+from tidepool.plans.courses import VALID_COURSES_CTE, course_catalog, course_records
 from tidepool.session import work_dir
 from tidepool.sources.feeds import deliveries, read_feed
 from tidepool.sources.sinks import read_csv, write_csv
@@ -148,6 +149,26 @@ def signup_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signup_course_as_of(
+    spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Each sign-up with its course's category and length as the catalog stood when the sign-up arrived.
+
+    Columns: seq, course, category, length_hours, course_seq (the record's seq);
+    the last three are null if no record of the course had arrived by then. A
+    later record changes no earlier sign-up.
+    """
+    matched = as_of_join(
+        valid_signups(spark, data_dir, ["arrived_at", "course"]),
+        course_records(spark, data_dir),
+        keys=["course"],
+        time_col="arrived_at",
+        order="seq",
+        rows_per_bucket=rows_per_bucket,
+    )
+    return matched.select("seq", "course", "category", "length_hours", F.col("seq_matched").alias("course_seq"))
+
+
 def signup_top_courses_per_country(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Top ``top`` courses per country by sign-ups; ties go to the smaller course name.
 
@@ -425,3 +446,12 @@ SELECT CAST(make_timestamp(epoch_us(event_time) // 86400000000 * 86400000000) AS
   count(*) AS signups
 FROM s LEFT JOIN cat USING (course) GROUP BY ALL
 """
+
+SIGNUP_COURSE_AS_OF_SQL = VALID_SIGNUPS_CTE + f"""
+, c AS ({VALID_COURSES_CTE} SELECT * FROM courses),
+best AS (
+  SELECT s.seq, arg_max({{'category': category, 'length_hours': length_hours, 'seq': c.seq}}, (c.arrived_at, c.seq)) AS r
+  FROM s JOIN c ON c.course = s.course AND c.arrived_at <= s.arrived_at GROUP BY s.seq
+)
+SELECT s.seq, s.course, r.category, r.length_hours, r.seq AS course_seq FROM s LEFT JOIN best USING (seq)
+"""

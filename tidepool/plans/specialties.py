@@ -31,10 +31,12 @@ def _split(raw: DataFrame) -> DataFrame:
 def specialty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of each delivery's list: seq, pos (0-based), token.
 
-    Deliveries without a list give no rows; inner empty pieces are empty tokens;
-    a pipe-separated list is one token.
+    Commas at the end of a line separate nothing, so ``Ann,`` has no list and gives
+    no rows. A list of blanks, as in ``Ann, ``, is one empty token; inner empty pieces
+    are empty tokens too; a pipe-separated list is one token.
     """
-    lists = _split(deliveries(read_feed(spark, data_dir, "specialty_log"))).where(F.col("list").isNotNull())
+    lines = deliveries(read_feed(spark, data_dir, "specialty_log"))
+    lists = _split(lines.withColumn("line", F.regexp_replace("line", r",+\z", ""))).where(F.col("list").isNotNull())
     return explode_tokens(lists.select("seq", "list"), F.col("list")).select(
         "seq", F.col("pos").cast("int").alias("pos"), "token"
     )
@@ -111,8 +113,8 @@ s AS (
 )
 """
 
-SPECIALTY_TOKENS_SQL = SPECIALTY_SPLIT_CTE + r"""
-, t AS (SELECT seq, string_split(list, chr(9)) AS pieces FROM s WHERE list IS NOT NULL AND list <> '')
+SPECIALTY_TOKENS_SQL = SPECIALTY_SPLIT_CTE.replace("string_split(line, ',')", "string_split(rtrim(line, ','), ',')") + r"""
+, t AS (SELECT seq, string_split(list, chr(9)) AS pieces FROM s WHERE list IS NOT NULL)
 SELECT seq, CAST(i - 1 AS INTEGER) AS pos,
   regexp_replace(pieces[i], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS token
 FROM t, range(1, len(pieces) + 1) AS r(i)

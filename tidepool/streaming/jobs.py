@@ -28,17 +28,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.records import filter_text, normalize_text
 from tidepool.operators.windows import window_counts
-from tidepool.plans import courses, measures, numbers, signups, specialties, words
+from tidepool.plans import courses, measures, numbers, posts, signups, specialties, words
 from tidepool.plans.posts import parse_posts
 from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
 from tidepool.sources.feeds import feed_path, read_feed_stream
 from tidepool.sources.sinks import read_text_routes
-from tidepool.sources.text import stream_text
+from tidepool.sources.text import stream_json, stream_text
 from tidepool.sources.upsert import KeyedTable, insert_once
 from tidepool.streaming.flush import OUTPUT_SCHEMA, FlushTotalProcessor
 
@@ -201,6 +202,64 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPath
     return insert_once(spark, paths.output).read()
 
 
+# --- a table that takes deletions --------------------------------------------------
+
+#: A landed JSON line: the delivery number and the post as JSON text.
+POST_LINE = T.StructType([T.StructField("seq", T.LongType()), T.StructField("body", T.StringType())])
+POST_FIELDS = ["post_id", "seq", "user_id", "created_at", "lang", "text"]
+
+
+def _post_tables(spark: SparkSession, output: str) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+    return (
+        KeyedTable(spark, f"{output}/posts", keys=["post_id"], order="seq"),
+        KeyedTable(spark, f"{output}/deleted", keys=["post_id"], order="post_id", keep="first"),
+        insert_once(spark, f"{output}/rejects", ["seq", "line"]),
+    )
+
+
+def start_post_table(
+    spark: SparkSession, folder: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep posts and deletion notices that land as JSON lines in tables below ``paths.output``.
+
+    Notices are kept for good, so a post that comes after its own deletion stays
+    away too. Lines that are not JSON, and bodies that are not one valid JSON
+    object, go to ``rejects`` (with seq -1 where a line has none).
+    """
+    posts_table, deleted, rejects = _post_tables(spark, paths.output)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(
+            F.coalesce("seq", F.lit(-1)).alias("seq"), F.coalesce("_corrupt_record", "body", F.lit("")).alias("line"),
+            F.when(F.col("_corrupt_record").isNull() & F.col("seq").isNotNull(), F.col("body")).alias("body"),
+        )
+        events = posts.parse_post_events(lines).persist()
+        posts_table.merge(events.where("post_id IS NOT NULL").select(*POST_FIELDS))
+        deleted.merge(events.where("deleted_id IS NOT NULL").select(F.col("deleted_id").alias("post_id")))
+        rejects.merge(events.where("NOT valid").select("seq", "line").distinct(), unique_keys=True)
+        events.unpersist()
+
+    stream = stream_json(spark, folder, POST_LINE, max_files_per_trigger=max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(merge_batch), paths.checkpoint, available_now)
+
+
+def read_live_posts(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of each post that no notice has deleted."""
+    posts_table, deleted, _ = _post_tables(spark, output)
+    kept, gone = posts_table.read(), deleted.read()
+    if kept is None:
+        return spark.createDataFrame([], "post_id long, seq long, user_id long, created_at timestamp, lang string, text string")
+    return kept if gone is None else kept.join(gone, "post_id", "left_anti")
+
+
+def live_posts(spark: SparkSession, folder: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream a folder of JSON lines into the post tables and return the live posts."""
+    paths = paths or StreamPaths.fresh(spark, "posts")
+    run_to_end(start_post_table, spark, spark, folder, paths)
+    return read_live_posts(spark, paths.output).select(*POST_FIELDS)
+
+
 # --- two streams into one ----------------------------------------------------------
 
 
