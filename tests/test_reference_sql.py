@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import assert_same, data_dir, duck, duck_rows, spark_rows
 
-from tidepool.plans import courses, graphs, measures, numbers, posts, quotes, signups, specialties, words
+from tidepool.plans import courses, graphs, measures, numbers, plays, posts, quotes, signups, specialties, words
 
 CASES = [
     (signups.signup_parse, signups.SIGNUP_PARSE_SQL),
@@ -54,6 +54,7 @@ CASES = [
     (quotes.quote_minute_bars, quotes.QUOTE_MINUTE_BARS_SQL),
     (quotes.quote_report, quotes.QUOTE_REPORT_SQL),
     (quotes.quote_latest_upsert, quotes.QUOTE_LATEST_SQL),
+    (plays.play_similar_items, plays.PLAY_SIMILAR_ITEMS_SQL),
     (graphs.graph_load_counts, graphs.GRAPH_LOAD_COUNTS_SQL),
     (graphs.graph_vertices, graphs.GRAPH_VERTICES_SQL),
     (graphs.graph_edges_parsed, graphs.GRAPH_EDGES_PARSED_SQL),

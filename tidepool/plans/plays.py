@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import BASE10_INT, DECIMAL_NUMBER, first_failure, matches
 from tidepool.operators.recommend import factor_table, fit_als, recommend_top_k
+from tidepool.operators.similar import most_similar
 from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed
 from tidepool.sources.upsert import quarantine
@@ -126,3 +127,36 @@ def play_als_holdout_rmse(spark: SparkSession, data_dir: str, holdout_every: int
     return scored_stats.select(
         "scored", (total - F.col("scored")).alias("dropped"), "rmse", "baseline_rmse"
     )
+
+
+def play_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each item the ``k`` items whose audiences overlap most with its own: 'who played this also played'.
+
+    Columns: item, rank, similar_item, common_users, similarity (users of both over users of either).
+    """
+    found = most_similar(play_parse(spark, data_dir), member="user", group="item", k=k)
+    return found.select(
+        F.col("group").alias("item"), "rank", F.col("similar").alias("similar_item"),
+        F.col("common").alias("common_users"), "similarity",
+    )
+
+
+# Reference SQL (DuckDB) over the raw feed, used by the tests.
+PLAY_SIMILAR_ITEMS_SQL = r"""
+WITH f AS (SELECT string_split(line, ' ') AS p FROM play_log),
+v AS (
+  SELECT DISTINCT TRY_CAST(p[1] AS INTEGER) AS u, TRY_CAST(p[2] AS INTEGER) AS i FROM f
+  WHERE len(p) = 3 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[2], '[+-]?[0-9]+')
+    AND regexp_full_match(p[3], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(CAST(p[3] AS DOUBLE))
+    AND TRY_CAST(p[1] AS INTEGER) IS NOT NULL AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL
+),
+n AS (SELECT i, count(*) AS size FROM v GROUP BY i),
+c AS (SELECT a.i, b.i AS other, count(*) AS common FROM v a JOIN v b ON a.u = b.u AND a.i <> b.i GROUP BY ALL),
+s AS (
+  SELECT c.i, other, common, common / (x.size + y.size - common) AS similarity
+  FROM c JOIN n x ON x.i = c.i JOIN n y ON y.i = other
+)
+SELECT i AS item, CAST(row_number() OVER (PARTITION BY i ORDER BY similarity DESC, common DESC, other) AS INTEGER) AS rank,
+  other AS similar_item, common AS common_users, similarity
+FROM s QUALIFY rank <= 10
+"""
