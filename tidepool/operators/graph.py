@@ -1,6 +1,8 @@
 """Graph tables: vertices ``(id, attr)`` and valued edges ``(src, dst, weight)``.
 
-Degrees are one grouped aggregate over both endpoints. Connected components
+Degrees are one grouped aggregate over both endpoints. Importance (PageRank) and
+steps from a start (breadth-first search) pass values along the edges, round by
+round, until nothing changes enough to matter. Connected components
 alternate large-star and small-star steps over the edge set until it is a
 forest of stars centred on each component's smallest vertex; the rounds grow
 with the logarithm of the graph size, not its diameter, and are bounded. The
@@ -14,13 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_root
+from tidepool.session import checkpoint_root, work_dir
 
 
 class ComponentsNotConverged(RuntimeError):
     """Labels still changed when the round limit was reached."""
 
 
+class ScoresNotConverged(RuntimeError):
+    """Scores still changed by too much when the round limit was reached."""
+
+
+class SearchNotFinished(RuntimeError):
+    """Vertices were still being reached when the round limit was reached."""
+
+
 def vertex_degrees(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex: out_edges, in_edges and out_weight (0 when none).
 
@@ -107,3 +117,83 @@ def connected_components(
     # Every edge now points from a node to its component's smallest node.
     centre = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return ids.join(centre, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _all_ids(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    return vertex_ids.select("id").unionByName(ends).distinct()
+
+
+def pagerank(
+    vertex_ids: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 500
+) -> DataFrame:
+    """Share of time that a random walker spends at each vertex: id, score; the scores sum to 1.
+
+    The walker follows a random outgoing link with probability ``damping`` and
+    else jumps to any vertex, as it does from a vertex without links. Repeated
+    edges and self loops count.
+
+    Rounds stop once no score changed by more than ``tolerance / 100`` of itself. The
+    walks that matter are far shorter than a hundred steps, so each score is
+    then within ``tolerance`` of the exact one. Raises :class:`ScoresNotConverged`
+    after ``max_rounds``.
+    """
+    checkpoint_root(vertex_ids.sparkSession)
+    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    links = links.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")).checkpoint()
+    ids = _all_ids(vertex_ids, edges).join(leaving.select(F.col("src").alias("id"), "out"), "id", "left")
+    ids = ids.select("id", F.col("out").isNull().alias("ends_here")).checkpoint()
+    total = ids.count()
+    scores = ids.withColumn("score", F.lit(1.0 / max(total, 1)))
+    for _ in range(max_rounds if total else 0):
+        stuck = F.sum(F.when(F.col("ends_here"), F.col("score")))
+        resting = scores.agg(F.coalesce(stuck, F.lit(0.0))).first()[0]
+        passed = links.join(scores, links["src"] == scores["id"]).select(
+            F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("got"), F.lit(None).alias("old"), F.lit(None).alias("ends_here")
+        )
+        kept = scores.select("id", F.lit(0.0).alias("got"), F.col("score").alias("old"), "ends_here")
+        new = (1 - damping + damping * resting) / total + damping * F.sum("got")
+        scores = (
+            passed.unionByName(kept).groupBy("id")
+            .agg(F.max("ends_here").alias("ends_here"), new.alias("score"), F.max("old").alias("old"))
+            .checkpoint()
+        )
+        if scores.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] <= tolerance / 100:
+            return scores.select("id", "score")
+    if total:
+        raise ScoresNotConverged(f"scores still changing after {max_rounds} rounds")
+    return scores.select("id", "score")
+
+
+def steps_from_best_connected(vertex_ids: DataFrame, edges: DataFrame, *, max_rounds: int = 100_000) -> DataFrame:
+    """Fewest edges from the vertex with the most neighbours to each vertex: id, hops (null if out of reach).
+
+    Direction, repeated edges and self loops don't matter; of several best
+    connected vertices the smallest id is the start. Each round reaches the
+    neighbours of the vertices reached last. Those can only lie one step back, on
+    the same step or one step on, so a round compares them with two steps, not with everything
+    reached so far. There are as many rounds as steps to the farthest vertex.
+    """
+    spark = vertex_ids.sparkSession
+    checkpoint_root(spark)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    near = both.where("src != dst").distinct().checkpoint()
+    ids = _all_ids(vertex_ids, edges)
+    counted = near.select(F.col("src").alias("id"), F.lit(1).alias("n")).unionByName(ids.select("id", F.lit(0).alias("n")))
+    start = counted.groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").first()
+    if start is None:
+        return ids.withColumn("hops", F.lit(None).cast("int"))
+    folder = work_dir(spark, "steps")
+    before = None
+    last = spark.createDataFrame([start], "id long")
+    for hops in range(max_rounds):
+        last.write.parquet(f"{folder}/hops={hops}")
+        last = spark.read.schema("id long").parquet(f"{folder}/hops={hops}")
+        if last.isEmpty():
+            reached = spark.read.schema("id long, hops int").parquet(folder)
+            return ids.join(reached, "id", "left")
+        reached = near.join(last.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("dst").alias("id")).distinct()
+        before, known = last, last if before is None else last.unionByName(before)
+        last = reached.join(known, "id", "left_anti")
+    raise SearchNotFinished(f"vertices still being reached after {max_rounds} rounds")

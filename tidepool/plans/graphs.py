@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.graph import connected_components, vertex_degrees
+from tidepool.operators.graph import connected_components, pagerank, steps_from_best_connected, vertex_degrees
 from tidepool.session import work_dir
 from tidepool.sources.feeds import read_feed
 from tidepool.sources.text import parse_delimited
@@ -92,6 +92,18 @@ def graph_connected_components(spark: SparkSession, data_dir: str, max_rounds: i
     return connected_components(ids, graph_edges_parsed(spark, data_dir), max_rounds=max_rounds)
 
 
+def graph_pagerank(spark: SparkSession, data_dir: str, tolerance: float = 1e-3) -> DataFrame:
+    """Importance of every vertex: the share of time that a random walker spends there. Columns: id, score."""
+    ids = graph_vertices(spark, data_dir).select("id")
+    return pagerank(ids, graph_edges_parsed(spark, data_dir), tolerance=tolerance)
+
+
+def graph_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of separation: steps from the best-connected vertex to every vertex. Columns: id, hops."""
+    ids = graph_vertices(spark, data_dir).select("id")
+    return steps_from_best_connected(ids, graph_edges_parsed(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over the raw feeds, used by the tests.
 GRAPH_PARSE_CTE = r"""
 WITH vp AS (SELECT line_id, string_split(line, '|') AS f FROM vertex_lines),

@@ -6,6 +6,8 @@ keyed counting, and each person's latest list is kept as a profile table.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tidepool.functions import field, split_fields, trim_ctl
 from tidepool.operators.aggregates import running_count
 from tidepool.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 from tidepool.operators.records import explode_tokens
+from tidepool.operators.rules import association_rules
 from tidepool.session import work_dir
 from tidepool.sources.feeds import deliveries, read_feed
 from tidepool.sources.upsert import KeyedTable, latest_per_key
@@ -101,6 +104,19 @@ def specialty_cooccurrence(spark: SparkSession, data_dir: str, table_path: str |
     )
 
 
+def specialty_rules(spark: SparkSession, data_dir: str, min_support: str = "0.01", min_confidence: str = "0.3") -> DataFrame:
+    """Which specialties go together: rules from a set of specialties to one more, over each person's latest profile.
+
+    A rule is reported if at least ``min_support`` of all persons hold all its
+    specialties, and at least ``min_confidence`` of those holding the antecedent
+    hold the consequent. Columns: antecedent, consequent, persons, confidence, lift.
+    """
+    profiles = latest_per_key(profile_rows(spark, data_dir), keys=["person"], order="seq")
+    return association_rules(profiles.select(F.array_distinct("specialties").alias("items")), Fraction(min_support), Fraction(min_confidence)).select(
+        "antecedent", "consequent", F.col("together").alias("persons"), "confidence", "lift"
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds, used by the tests.
 SPECIALTY_SPLIT_CTE = r"""
 WITH d AS (SELECT DISTINCT ON (seq) seq, line FROM specialty_log),
