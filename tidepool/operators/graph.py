@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from tidepool.session import checkpoint_root, work_dir
 
 
+# First round that leaps to the end of a shrinking series; the next leaps are at twice and four times that and so on.
+# What a leap makes worse (scores that swing to and fro) has died away by the next one.
+_FIRST_LEAP = 8
+
+
 class ComponentsNotConverged(RuntimeError):
     """Labels still changed when the round limit was reached."""
 
@@ -135,32 +140,36 @@ def pagerank(
 
     Rounds stop once no score changed by more than ``tolerance / 100`` of itself. The
     walks that matter are far shorter than a hundred steps, so each score is
-    then within ``tolerance`` of the exact one. Raises :class:`ScoresNotConverged`
-    after ``max_rounds``.
+    then within ``tolerance`` of the exact one. What circles in a closed group of vertices
+    shrinks by ``damping`` a round; the rest of that series is added at once, now and then.
+    Raises :class:`ScoresNotConverged` after ``max_rounds``.
     """
     checkpoint_root(vertex_ids.sparkSession)
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     links = links.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")).checkpoint()
     ids = _all_ids(vertex_ids, edges).join(leaving.select(F.col("src").alias("id"), "out"), "id", "left")
-    ids = ids.select("id", F.col("out").isNull().alias("ends_here")).checkpoint()
-    total = ids.count()
-    scores = ids.withColumn("score", F.lit(1.0 / max(total, 1)))
-    for _ in range(max_rounds if total else 0):
-        stuck = F.sum(F.when(F.col("ends_here"), F.col("score")))
-        resting = scores.agg(F.coalesce(stuck, F.lit(0.0))).first()[0]
+    scores = ids.select("id", F.col("out").isNull().alias("ends_here"), F.lit(1.0).alias("score")).checkpoint()
+    resting = F.coalesce(F.sum(F.when(F.col("ends_here"), F.col("score"))), F.lit(0.0)).alias("resting")
+    total, at_ends = scores.agg(F.count(F.lit(1)), resting).first()
+    # Scores are kept as multiples of the mean, so that they don't get smaller with the graph.
+    least, rest_of_series = 1 - damping, damping / (1 - damping)
+    for round_no in range(1, max_rounds + 1 if total else 1):
         passed = links.join(scores, links["src"] == scores["id"]).select(
             F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("got"), F.lit(None).alias("old"), F.lit(None).alias("ends_here")
         )
         kept = scores.select("id", F.lit(0.0).alias("got"), F.col("score").alias("old"), "ends_here")
-        new = (1 - damping + damping * resting) / total + damping * F.sum("got")
-        scores = (
-            passed.unionByName(kept).groupBy("id")
-            .agg(F.max("ends_here").alias("ends_here"), new.alias("score"), F.max("old").alias("old"))
-            .checkpoint()
+        new = least + damping * at_ends / total + damping * F.sum("got")
+        stepped = passed.unionByName(kept).groupBy("id").agg(
+            F.max("ends_here").alias("ends_here"), new.alias("new"), F.max("old").alias("old")
         )
-        if scores.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] <= tolerance / 100:
-            return scores.select("id", "score")
+        change = F.col("new") - F.col("old")
+        leaps = round_no >= _FIRST_LEAP and round_no & (round_no - 1) == 0
+        ahead = F.greatest(F.lit(least), F.col("new") + rest_of_series * change) if leaps else F.col("new")
+        scores = stepped.select("id", "ends_here", ahead.alias("score"), "new", (F.abs(change) / F.col("new")).alias("change")).checkpoint()
+        most, at_ends = scores.agg(F.max("change"), resting).first()
+        if most <= tolerance / 100:
+            return scores.select("id", (F.col("new") / total).alias("score"))
     if total:
         raise ScoresNotConverged(f"scores still changing after {max_rounds} rounds")
     return scores.select("id", "score")
