@@ -138,10 +138,11 @@ def build_tables(
 
 
 def _first_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
-    """Rows to keep: of equal vectors, those with the ``most`` smallest ids; ties never reach the others."""
+    """Rows to keep: of equal vectors, one for each of the ``most`` smallest ids; ties never reach the others."""
     whole = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
     _, group = np.unique(whole, return_inverse=True)
     order = np.lexsort([ids, group])
+    order = order[np.append(True, (np.diff(group[order]) != 0) | (np.diff(ids[order]) != 0))]
     begins = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
     nth = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
     return np.sort(order[nth < most])
@@ -175,7 +176,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, *, recall: floa
 
     Both tables have ``(vec_id, vector)`` as from :func:`usable_vectors`. A
     query's own id is no candidate; ties go to the smaller id. Where fewer than
-    ``k`` candidates exist, all of them are returned.
+    ``k`` candidates exist, all of them are returned. Repeated rows count once.
     """
     tables = build_tables(vectors, k, recall=recall)
     if tables is None:
@@ -201,7 +202,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, *, recall: floa
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found, ids = tables.buckets(np.stack(batch["vector"].to_numpy())), batch["vec_id"].to_numpy()
+                rows = np.stack(batch["vector"].to_numpy())
+                kept = _first_copies(batch["vec_id"].to_numpy(), rows, len(batch))
+                batch = batch.iloc[kept]
+                found, ids = tables.buckets(rows[kept]), batch["vec_id"].to_numpy()
                 for t in range(found.shape[1]):
                     wide = np.array([tables.spread.get((t, b), 1) for b in found[:, t].tolist()])
                     shard = tables.shard(t, found[:, t], (ids * 2654435761 >> 7) % wide)

@@ -15,6 +15,7 @@ logistic classifier on the words and shapes in and around each span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -155,9 +156,28 @@ def _announced(kind: str, text: str, start: int) -> str:
     return "y" if CUES[kind] & before else "n" if OTHER_CUES & before else "-"
 
 
-def _apart(spans: list[tuple[str, int, int]], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The spans that overlap none of those taken."""
-    return [s for s in spans if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
+class _Taken:
+    """Stretches of a text that are spoken for, in order, so that a text with very many spans takes no longer a span."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, a, b in sorted(spans, key=lambda s: s[1:]):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(b, self.ends[-1])
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def is_free(self, a: int, b: int) -> bool:
+        after = bisect_right(self.ends, a)
+        return after == len(self.starts) or b <= self.starts[after]
+
+    def add(self, a: int, b: int) -> None:
+        """Take a stretch that is free."""
+        after = bisect_right(self.ends, a)
+        self.starts.insert(after, a)
+        self.ends.insert(after, b)
 
 
 def votes(text: str, span: tuple[str, int, int], fits: bool) -> str:
@@ -228,7 +248,8 @@ def fit_span_model(documents: DataFrame, *, max_spans: int = 20_000) -> SpanMode
             for text in batch["text"]:
                 if text:
                     good, failed = pattern_spans(text)
-                    others = {*failed, *_apart(loose_spans(text, failed), good)}
+                    taken = _Taken(good)
+                    others = {*failed, *[s for s in loose_spans(text, failed) if taken.is_free(*s[1:])]}
                     for spans, fits in ((good, True), (sorted(others), False)):
                         rows += [(s[0], votes(text, s, fits), span_terms(text, s, hashes).astype("<u4").tobytes()) for s in spans]
             yield pd.DataFrame(rows, columns=["kind", "votes", "terms"])
@@ -253,10 +274,11 @@ def personal_spans(text: str, model: SpanModel, hashes: WordHashes) -> tuple[lis
     if not text:
         return [], []
     base, failed = pattern_spans(text)
-    found = list(base)
+    found, taken = list(base), _Taken(base)
     for span in loose_spans(text, failed):
-        if _apart([span], found) and model.accepts(span_terms(text, span, hashes)):
+        if taken.is_free(*span[1:]) and model.accepts(span_terms(text, span, hashes)):
             found.append(span)
+            taken.add(*span[1:])
     order = lambda s: (KINDS.index(s[0]), s[1])
     return sorted(base, key=order), sorted(found, key=order)
 

@@ -15,10 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import work_dir
+
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Host endings that the model keeps block rates for: the most frequent ones of the training rows.
-MAX_SUFFIXES = 1000
 
 
 @dataclass(frozen=True)
@@ -95,51 +95,51 @@ def lexical_features(urls: DataFrame, suffix_rates: Column) -> DataFrame:
 
 @dataclass
 class UrlModel:
-    """Trees, and the block rate of each frequent host suffix; without trees, one verdict for all."""
+    """Trees, and a table with the block ``rate`` of each host ``suffix``; without trees, one verdict for all."""
 
     trees: GBTClassificationModel | None
-    rates: dict[str, float]
+    rates: DataFrame
     usual: str
 
-    def suffix_rate(self, host: Column) -> Column:
-        if not self.rates:
-            return F.lit(None).cast("double")
-        table = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in self.rates]), F.array(*[F.lit(v) for v in self.rates.values()])
-        )
-        return F.try_element_at(table, _host_suffix(host))
+    def with_features(self, urls: DataFrame) -> DataFrame:
+        """Add the feature columns; suffixes without a rate count as undecided."""
+        rated = urls.withColumn("suffix", _host_suffix(F.col("host"))).join(self.rates, "suffix", "left")
+        return lexical_features(rated, F.col("rate")).drop("suffix", "rate")
+
+
+def suffix_rates(rated: DataFrame) -> DataFrame:
+    """Share of blocked rows of each host suffix, drawn towards one half, the more so the rarer the suffix.
+
+    Covers every row of ``rated(host, label)`` and every suffix. The result is
+    written, so that its size is known when it is joined to the pages.
+    """
+    folder = work_dir(rated.sparkSession, "suffix-rates")
+    counted = rated.groupBy(_host_suffix(F.col("host")).alias("suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
+    counted.withColumn("rate", (F.col("blocked") + 1) / (F.col("n") + 2)).write.parquet(folder)
+    return rated.sparkSession.read.schema("suffix string, n long, blocked double, rate double").parquet(folder)
 
 
 def fit_url_model(urls: DataFrame, rules: Sequence[Rule], *, max_rows: int = 20_000, trees: int = 12) -> UrlModel:
-    """Learn from at most ``max_rows`` distinct URLs that a rule decides, picked by a hash of the URL."""
+    """Learn from the URLs that a rule decides: suffix rates from all of them, trees from ``max_rows``.
+
+    The rows for the trees are distinct and picked by a hash of the URL.
+    """
     rated = (
         urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
         .withColumn("verdict", matching_rule(F.col("host"), F.col("path"), rules, lambda r: r.verdict))
         .where(F.col("verdict").isNotNull())
-        .distinct()
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(max_rows)
         .withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
-        .persist()
     )
-    try:
-        # Rates are drawn towards one half, the more so the rarer the suffix.
-        top = (
-            rated.groupBy(_host_suffix(F.col("host")).alias("suffix"))
-            .agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-            .orderBy(F.desc("n"), "suffix")
-            .limit(MAX_SUFFIXES)
-            .collect()
-        )
-        n, blocked = sum(r["n"] for r in top), sum(r["blocked"] for r in top)
-        model = UrlModel(None, {r["suffix"]: (r["blocked"] + 1) / (r["n"] + 2) for r in top}, BLOCK if 2 * blocked > n else ALLOW)
-        if 0 < blocked < n:
-            rows = lexical_features(rated, model.suffix_rate(F.col("host"))).select("label", *FEATURES).coalesce(4)
-            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-            model.trees = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.select("label", "features"))
-        return model
-    finally:
-        rated.unpersist()
+    rates = suffix_rates(rated)
+    n, blocked = rates.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    model = UrlModel(None, rates.select("suffix", "rate"), BLOCK if 2 * blocked > n else ALLOW)
+    if 0 < blocked < n:
+        sample = rated.distinct().orderBy(F.xxhash64("url"), "url").limit(max_rows)
+        rows = model.with_features(sample).select("label", *FEATURES).coalesce(4).persist()
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+        model.trees = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.select("label", "features"))
+        rows.unpersist()
+    return model
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
@@ -163,7 +163,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
         rows = rows.withColumn("block_score", F.lit(None).cast("double"))
         judged = F.lit(model.usual)
     else:
-        rows = lexical_features(rows, model.suffix_rate(host))
+        rows = model.with_features(rows)
         rows = model.trees.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
         rows = rows.withColumn("block_score", vector_to_array("probability")[1])
         judged = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
