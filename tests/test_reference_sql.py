@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import assert_same, data_dir, duck, duck_rows, spark_rows
 
-from tidepool.plans import courses, graphs, measures, numbers, plays, posts, quotes, signups, specialties, words
+from tidepool.plans import courses, feed_health, graphs, measures, numbers, plays, posts, quotes, signups, specialties, words
 
 CASES = [
     (signups.signup_parse, signups.SIGNUP_PARSE_SQL),
@@ -54,6 +54,7 @@ CASES = [
     (quotes.quote_minute_bars, quotes.QUOTE_MINUTE_BARS_SQL),
     (quotes.quote_report, quotes.QUOTE_REPORT_SQL),
     (quotes.quote_latest_upsert, quotes.QUOTE_LATEST_SQL),
+    (feed_health.feed_quality_daily, feed_health.FEED_QUALITY_DAILY_SQL),
     (plays.play_similar_items, plays.PLAY_SIMILAR_ITEMS_SQL),
     (graphs.graph_load_counts, graphs.GRAPH_LOAD_COUNTS_SQL),
     (graphs.graph_vertices, graphs.GRAPH_VERTICES_SQL),
@@ -71,7 +72,7 @@ def test_matches_reference_sql(spark, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "signup_parse", "signup_rejects", "signup_running_count", "us_course_histogram", "word_flush_counts",
-    "specialty_tokens", "post_json_parse", "signup_course_as_of", "quote_change_pct", "graph_load_counts", "course_catalog_upsert",
+    "specialty_tokens", "post_json_parse", "signup_course_as_of", "feed_quality_daily", "quote_change_pct", "graph_load_counts", "course_catalog_upsert",
 }]
 
 

@@ -25,7 +25,7 @@ from tidepool.session import work_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Members of more groups than this are counted by blocks.
-MANY_GROUPS = 256
+MANY_GROUPS = 1024
 #: Groups in a block.
 BLOCK_GROUPS = 2048
 # Members multiplied at once.
@@ -77,12 +77,15 @@ def _best_in_blocks(k: int):
 
 def _best_rows(rows: np.ndarray, columns: np.ndarray, common: np.ndarray, sizes: np.ndarray, k: int) -> pd.DataFrame:
     found = []
-    for group, shared, both in zip(rows, common, sizes):
+    for row, group in enumerate(rows):
+        shared = common[row]
         some = np.flatnonzero((shared > 0) & (columns != group))
-        alike = shared[some] / (both[some] - shared[some])
+        alike = shared[some] / (sizes[row, some] - shared[some])
         best = np.lexsort((columns[some], -shared[some], -alike))[:k]
-        found.append(pd.DataFrame({"a": group, "b": columns[some][best], "common": shared[some][best].astype(np.int64), "similarity": alike[best]}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "common", "similarity"])
+        found.append((np.full(len(best), group), columns[some[best]], shared[some[best]], alike[best]))
+    names = ("a", "b", "common", "similarity")
+    table = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))) if found else {name: [] for name in names})
+    return table.astype({"a": np.int32, "b": np.int32, "common": np.int64, "similarity": float})
 
 
 def most_similar(

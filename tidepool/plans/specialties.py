@@ -21,7 +21,12 @@ from tidepool.sources.feeds import deliveries, read_feed
 from tidepool.sources.upsert import KeyedTable, latest_per_key
 
 
-def _split(raw: DataFrame) -> DataFrame:
+#: Whether a split line is a profile: it names a person and has a list, if an empty one.
+IS_PROFILE = "person != '' AND list IS NOT NULL"
+
+
+def split_profiles(raw: DataFrame) -> DataFrame:
+    """The trimmed person and list of each line (null if missing): seq, arrived_at, person, list."""
     parts = split_fields("line", ",")
     return raw.select(
         "seq",
@@ -39,7 +44,7 @@ def specialty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     are empty tokens too; a pipe-separated list is one token.
     """
     lines = deliveries(read_feed(spark, data_dir, "specialty_log"))
-    lists = _split(lines.withColumn("line", F.regexp_replace("line", r",+\z", ""))).where(F.col("list").isNotNull())
+    lists = split_profiles(lines.withColumn("line", F.regexp_replace("line", r",+\z", ""))).where(F.col("list").isNotNull())
     return explode_tokens(lists.select("seq", "list"), F.col("list")).select(
         "seq", F.col("pos").cast("int").alias("pos"), "token"
     )
@@ -65,9 +70,7 @@ def specialty_running_count(
 
 def profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid profile deliveries: person, specialties (trimmed, empties dropped, order kept), seq."""
-    rows = _split(deliveries(read_feed(spark, data_dir, "specialty_log"))).where(
-        (F.col("person") != "") & F.col("list").isNotNull()
-    )
+    rows = split_profiles(deliveries(read_feed(spark, data_dir, "specialty_log"))).where(IS_PROFILE)
     items = F.filter(F.transform(F.split("list", "\t", -1), lambda x: trim_ctl(x)), lambda x: x != "")
     return rows.select("person", items.alias("specialties"), "seq")
 
