@@ -18,6 +18,8 @@ after a failure only adds what the failed attempt did not commit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +49,41 @@ def first_per_key(df: DataFrame, *, keys: Sequence[str], order: str) -> DataFram
     return _pick_per_key(df, keys, order, F.min)
 
 
+# Most separate ranges of keys that a merge reads, and the parts in which it looks for gaps between them.
+_MOST_RANGES = 16
+_PARTS = 1024
+
+
+def touched_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that together hold every value of the whole-number column ``key``, without its widest gaps.
+
+    Rows that lie close together are one range after a single pass. Only if a
+    few lie far from the rest, as late deliveries do, a second pass looks for
+    the gaps.
+    """
+    value = F.col(key)
+    low, high, middle = rows.agg(F.min(value), F.max(value), F.percentile_approx(value, [0.01, 0.99])).first()
+    if low is None:
+        return []
+    if high - low <= 2 * (middle[1] - middle[0]):
+        return [(low, high)]
+    width = (high - low) // _PARTS + 1
+    parts = rows.where(value.isNotNull()).groupBy(F.floor((value - low) / width)).agg(F.min(value), F.max(value)).collect()
+    spans = sorted((a, b) for _, a, b in parts)
+    gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
+    cuts = [0, *sorted(i for i in gaps[: _MOST_RANGES - 1] if spans[i][0] - spans[i - 1][1] > width), len(spans)]
+    return [(spans[a][0], spans[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+
+
 class KeyedTable:
     """A merge-on-read keyed table stored as Parquet under ``path``.
 
-    With ``range_key`` (a sortable key column such as a delivery ``seq``) each
-    merge writes files that hold one range of it each, and reads back only what
-    lies between the smallest and largest key it brings: Parquet's statistics
-    skip the other files. An ingest that appends roughly in key order then
-    compares each batch with a few files instead of the whole table. The number
-    of files follows the amount of data.
+    With ``range_key`` (a whole-number key column such as a delivery ``seq``) each
+    merge writes files that hold one range of it each, and reads back only the
+    ranges of keys that it brings: Parquet's statistics skip the other files. An
+    ingest that appends roughly in key order then compares each batch with a few
+    files instead of the whole table, also if some of its rows come very late.
+    The number of files follows the amount of data.
     """
 
     def __init__(
@@ -116,10 +144,10 @@ class KeyedTable:
             incoming = first_per_key(updates, keys=self.keys, order=self.order)
         stored = self._stored()
         if stored is not None and self.range_key is not None:
-            low, high = updates.agg(F.min(self.range_key), F.max(self.range_key)).first()
-            if low is None:
+            ranges = touched_ranges(updates, self.range_key)
+            if not ranges:
                 return
-            stored = stored.where(F.col(self.range_key).between(low, high))
+            stored = stored.where(reduce(or_, [F.col(self.range_key).between(a, b) for a, b in ranges]))
         if stored is not None and self.keep == "first":
             incoming = incoming.join(stored.select(*self.keys), self.keys, "left_anti")
         elif stored is not None:
