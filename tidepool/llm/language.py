@@ -76,8 +76,13 @@ def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_r
     hold it, or any of them if there are fewer than five times as many. Languages are listed by how many documents they had, then by name.
     """
     ranked = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang").distinct()
+    # The documents with the smallest hashes are picked. Twice as many as needed are let through to
+    # the ranking, by their share of all hashes, so that no task ranks a whole language.
+    sizes = F.broadcast(ranked.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    near = ranked.join(sizes, "lang").where(place * F.col("n") <= 2 * rows_per_language + 100)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language)
+    picked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language)
     rows = documents.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
