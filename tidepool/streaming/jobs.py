@@ -6,13 +6,15 @@ like. Three ways of working keep every one of them:
 * **Tables of deliveries** (:func:`start_landing`, :func:`start_inserts`): each
   micro-batch inserts the rows it brings into a table keyed by ``seq``. Results
   that depend on the order of rows (running counts, count windows, watermarks,
-  sessions, joins) are then the batch jobs over that table, which can be asked
-  for at any time.
+  sessions) are then the batch jobs over that table, which can be asked for at
+  any time.
 * **Tables of counts** (:func:`start_counts`): counts live in the query's state
   and every micro-batch upserts the groups it changed.
 * **Append-only results**, where a row is written once and never revised:
-  :func:`start_flush_totals` needs files in ``seq`` order and stops when one is
-  not; :func:`start_signup_event_time` drops what comes after its window closed.
+  :func:`start_number_join` keeps both sides in state and takes rows of any age;
+  :func:`start_flush_totals` and :func:`start_flush_words` need files in ``seq``
+  order and stop when one is not; :func:`start_signup_event_time` drops what
+  comes after its window closed.
 
 Each ``start_*`` function starts a query and returns the handle; each job
 function runs a finite replay (``availableNow``) to completion and returns the
@@ -29,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tidepool.operators.records import filter_text, normalize_text
 from tidepool.operators.windows import window_counts
@@ -41,7 +43,7 @@ from tidepool.sources.feeds import feed_path, read_feed_stream
 from tidepool.sources.sinks import read_text_routes
 from tidepool.sources.text import stream_json, stream_text
 from tidepool.sources.upsert import KeyedTable, insert_once
-from tidepool.streaming.flush import OUTPUT_SCHEMA, FlushTotalProcessor
+from tidepool.streaming.flush import OUTPUT_SCHEMA, WORDS_SCHEMA, FlushTotalProcessor, FlushWordsProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -163,16 +165,6 @@ def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths
     return _landed(spark, data_dir, "measure_feed", measures.lap_best_time, paths)
 
 
-def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the typed-word feed and return the word counts of every marker."""
-    return _landed(spark, data_dir, "word_feed", words.word_flush_counts, paths)
-
-
-def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the typed-word feed and return the distinct words (first-seen order) of every marker."""
-    return _landed(spark, data_dir, "word_feed", words.word_flush_distinct, paths)
-
-
 def iterate_to_multiple_of_four_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the number feed and count each integer's steps down to a multiple of four."""
     return _landed(spark, data_dir, "number_feed", numbers.iterate_to_multiple_of_four, paths)
@@ -305,12 +297,29 @@ def number_sum_product_union_stream(spark: SparkSession, data_dir: str, paths: S
     return _sums_and_products(spark, data_dir, paths).select("seq", "line", "op", "value")
 
 
+def start_number_join(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Join a stream of line sums to a stream of line products, and write each pair once, when its second side comes.
+
+    Both sides stay in state for good, so that a line of any age still finds its
+    partners; the state (on disk) grows with the feed.
+    """
+    _use_rocksdb(spark)
+
+    def side(value: str) -> DataFrame:
+        stream = read_feed_stream(spark, source, "number_feed", max_files_per_trigger=max_files_per_trigger)
+        return numbers.parse_number_lines(stream).dropDuplicates(["seq"]).select("line", "arrived_at", value)
+
+    return _append(numbers.join_in_windows(side("sum"), side("product")), paths, available_now)
+
+
 def number_window_join_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Join a stream of line sums to a stream of line products within 30-second arrival windows."""
-    both = _sums_and_products(spark, data_dir, paths)
-    sums = both.where("op = 'Sum'").select("line", "arrived_at", F.col("value").alias("sum"))
-    products = both.where("op = 'Product'").select("line", "arrived_at", F.col("value").alias("product"))
-    return numbers.join_in_windows(sums, products)
+    paths = paths or StreamPaths.fresh(spark, "number_join")
+    run_to_end(start_number_join, spark, spark, _source(data_dir, "number_feed"), paths)
+    return spark.read.schema("window_start timestamp, line string, sum double, product double").parquet(paths.output)
 
 
 # --- tables of counts --------------------------------------------------------------
@@ -442,6 +451,20 @@ def start_signup_event_time(
     return _append(window_counts(once, "event_time", 10, keys=["country"], name="signups"), paths, available_now)
 
 
+def _start_flush(
+    spark: SparkSession, source: str, paths: StreamPaths, processor: StatefulProcessor, output: T.StructType,
+    columns: Sequence[str], max_files_per_trigger: int | None, available_now: bool, marker: str,
+) -> StreamingQuery:
+    _use_rocksdb(spark)
+    stream = read_feed_stream(spark, source, "word_feed", max_files_per_trigger=max_files_per_trigger)
+    typed = stream.select("channel", "seq", normalize_text("line").alias("word"))
+    typed = typed.withColumn("marker", F.coalesce(F.col("word") == marker, F.lit(False))).select("channel", *columns)
+    flushed = typed.dropDuplicates(["seq"]).groupBy("channel").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="None"
+    )
+    return _append(flushed, paths, available_now)
+
+
 def start_flush_totals(
     spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
     available_now: bool = True, marker: str = words.MARKER,
@@ -452,13 +475,41 @@ def start_flush_totals(
     restarts. Files have to land in seq order (their rows may be in any order);
     the query fails on a delivery that is neither a replay nor in order.
     """
-    _use_rocksdb(spark)
-    stream = read_feed_stream(spark, source, "word_feed", max_files_per_trigger=max_files_per_trigger)
-    typed = stream.select("channel", "seq", F.coalesce(normalize_text("line") == marker, F.lit(False)).alias("marker"))
-    totals = typed.dropDuplicates(["seq"]).groupBy("channel").transformWithStateInPandas(
-        statefulProcessor=FlushTotalProcessor(), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"
+    return _start_flush(
+        spark, source, paths, FlushTotalProcessor(), OUTPUT_SCHEMA, ["seq", "marker"], max_files_per_trigger, available_now, marker
+    )
+
+
+def start_flush_words(
+    spark: SparkSession, source: str, paths: StreamPaths, *, max_files_per_trigger: int | None = None,
+    available_now: bool = True, marker: str = words.MARKER,
+) -> StreamingQuery:
+    """Per channel, at every marker word write the distinct words since the previous marker and how often each came.
+
+    Each channel's open segment is a map in keyed state; files have to land in
+    seq order, as for :func:`start_flush_totals`.
+    """
+    return _start_flush(
+        spark, source, paths, FlushWordsProcessor(), WORDS_SCHEMA, ["seq", "word", "marker"], max_files_per_trigger,
+        available_now, marker,
     )
-    return _append(totals, paths, available_now)
+
+
+def _flushed_words(spark: SparkSession, data_dir: str, paths: StreamPaths | None) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "word_flush")
+    run_to_end(start_flush_words, spark, spark, _source(data_dir, "word_feed"), paths)
+    return spark.read.schema(WORDS_SCHEMA).parquet(paths.output)
+
+
+def word_flush_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the word counts of every marker."""
+    flushed = _flushed_words(spark, data_dir, paths)
+    return flushed.select("channel", "marker_seq", F.map_from_arrays("words", "counts").alias("counts"))
+
+
+def word_flush_distinct_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the typed-word feed and return the distinct words (first-seen order) of every marker."""
+    return _flushed_words(spark, data_dir, paths).select("channel", "marker_seq", "words")
 
 
 def word_flush_total_resumable(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
