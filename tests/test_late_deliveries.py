@@ -19,6 +19,7 @@ TWINS = [
     (jobs.signup_running_count_stream, signups.signup_running_count),
     (jobs.signup_watermarks_stream, signups.signup_watermarks),
     (jobs.us_course_histogram_stream, signups.us_course_histogram),
+    (jobs.course_count_window_stream, signups.course_count_window),
     (jobs.course_running_avg_length_stream, courses.course_running_avg_length),
     (jobs.specialty_running_count_stream, specialties.specialty_running_count),
     (jobs.lap_best_time_stream, measures.lap_best_time),

@@ -126,29 +126,52 @@ def running(
 
     values = {name: (kind, F.col(v) if isinstance(v, str) else v) for name, (kind, v) in aggregates.items()}
 
+    partial = partial_totals(rows, part, values)
+    scanned = scan_buckets(rows, partial, keyed=bool(keys), order=order, aggregates=values, inclusive=inclusive)
+    return scanned.select(*df.columns, *aggregates)
+
+
+def partial_totals(rows: DataFrame, part: Sequence[str], aggregates: Mapping[str, tuple[str, Column | str]]) -> DataFrame:
+    """The value of every aggregate, and the number of rows as ``__rows``, for each ``part`` of the rows."""
     # The row count keeps the optimizer from dropping an earlier deduplication in this branch alone (a
     # minimum or maximum needs none); with the same input, both branches share one scan and shuffle.
-    partial = (
+    return (
         rows.groupBy(*part)
-        .agg(F.count(F.lit(1)).alias("__rows"), *[_AGG[kind](v).alias(name) for name, (kind, v) in values.items()])
+        .agg(F.count(F.lit(1)).alias("__rows"), *[_AGG[kind](v).alias(name) for name, (kind, v) in aggregates.items()])
         .where(F.col("__rows") > 0)
     )
-    over_buckets = (Window.partitionBy(_KEY) if keys else Window.partitionBy()).orderBy(_BUCKET)
+
+
+def scan_buckets(
+    rows: DataFrame,
+    partial: DataFrame,
+    *,
+    keyed: bool,
+    order: Sequence[str],
+    aggregates: Mapping[str, tuple[str, Column | str]],
+    inclusive: bool = True,
+) -> DataFrame:
+    """Append running aggregates to rows whose buckets have been aggregated.
+
+    Both inputs have ``__bucket`` and, if ``keyed``, ``__scan_key``; ``partial``
+    has one row for each of these with the bucket's value of every aggregate.
+    """
+    part = [_KEY, _BUCKET] if keyed else [_BUCKET]
+    over_buckets = (Window.partitionBy(_KEY) if keyed else Window.partitionBy()).orderBy(_BUCKET)
     over_buckets = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
     prefix = partial.select(
-        *part, *[_FOLD[kind](F.col(name)).over(over_buckets).alias(f"__p_{name}") for name, (kind, _) in values.items()]
+        *part, *[_FOLD[kind](F.col(name)).over(over_buckets).alias(f"__p_{name}") for name, (kind, _) in aggregates.items()]
     )
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = rows.select("*", *[_AGG[kind](v).over(local_w).alias(f"__l_{name}") for name, (kind, v) in values.items()])
+    local = rows.select("*", *[_AGG[kind](v).over(local_w).alias(f"__l_{name}") for name, (kind, v) in aggregates.items()])
 
     joined = local.join(prefix, on=part, how="left")
-    out = joined.select(
-        *[c for c in df.columns],
-        *[_combine(kind, F.col(f"__p_{name}"), F.col(f"__l_{name}")).alias(name) for name, (kind, _) in values.items()],
+    return joined.select(
+        *rows.columns,
+        *[_combine(kind, F.col(f"__p_{name}"), F.col(f"__l_{name}")).alias(name) for name, (kind, _) in aggregates.items()],
     )
-    return out
 
 
 def ordinal(

@@ -114,7 +114,12 @@ def count_windows(
     ``rows`` (always ``size``). An unfinished last run gives no row.
     """
     numbered = ordinal(df, keys=keys, order=[order], name="__ord", rows_per_bucket=rows_per_bucket)
-    run_no = F.floor((F.col("__ord") - 1) / F.lit(size)).cast("long") + 1
+    return complete_runs(numbered, ordinal_col="__ord", keys=keys, order=order, size=size)
+
+
+def complete_runs(numbered: DataFrame, *, ordinal_col: str, keys: Sequence[str], order: str, size: int) -> DataFrame:
+    """The complete runs of ``size`` rows given each row's 1-based ``ordinal_col`` within its key."""
+    run_no = F.floor((F.col(ordinal_col) - 1) / F.lit(size)).cast("long") + 1
     return (
         numbered.groupBy(*keys, run_no.alias("run_no"))
         .agg(

@@ -62,13 +62,15 @@ def measure_rejects(spark: SparkSession, data_dir: str, table_path: str | None =
     return quarantine(kept, table_path or work_dir(spark, "measure_rejects"))
 
 
+def lap_times(raw: DataFrame) -> DataFrame:
+    """The valid laps of the raw feed, whose lines have exactly two fields: seq, name, value."""
+    laps = F.col("reason").isNull() & (F.col("feed") == "laps") & (F.col("fields") == 2)
+    return parse_measure_lines(raw).where(laps).select("seq", "name", "value")
+
+
 def lap_best_time(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running best (minimum) lap time per name in seq order; lap lines must have exactly two fields."""
-    laps = deliveries(
-        _measures(spark, data_dir)
-        .where(F.col("reason").isNull() & (F.col("feed") == "laps") & (F.col("fields") == 2))
-        .select("seq", "name", "value")
-    )
+    laps = deliveries(lap_times(read_feed(spark, data_dir, "measure_feed")))
     return running_min(laps, keys=["name"], order=["seq"], value="value", name="best", rows_per_bucket=rows_per_bucket)
 
 

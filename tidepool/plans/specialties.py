@@ -43,7 +43,11 @@ def specialty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     no rows. A list of blanks, as in ``Ann, ``, is one empty token; inner empty pieces
     are empty tokens too; a pipe-separated list is one token.
     """
-    lines = deliveries(read_feed(spark, data_dir, "specialty_log"))
+    return split_tokens(deliveries(read_feed(spark, data_dir, "specialty_log")))
+
+
+def split_tokens(lines: DataFrame) -> DataFrame:
+    """The tokens of raw lines, as :func:`specialty_tokens` gives them."""
     lists = split_profiles(lines.withColumn("line", F.regexp_replace("line", r",+\z", ""))).where(F.col("list").isNotNull())
     return explode_tokens(lists.select("seq", "list"), F.col("list")).select(
         "seq", F.col("pos").cast("int").alias("pos"), "token"

@@ -1,13 +1,14 @@
 """Streaming jobs over landing folders of feed files.
 
 Deliveries may come in any order, any number of times and as late as they
-like. Three ways of working keep every one of them:
+like. These ways of working keep every one of them:
 
 * **Tables of deliveries** (:func:`start_landing`, :func:`start_inserts`): each
-  micro-batch inserts the rows it brings into a table keyed by ``seq``. Results
-  that depend on the order of rows (running counts, count windows, watermarks,
-  sessions) are then the batch jobs over that table, which can be asked for at
-  any time.
+  micro-batch inserts the rows it brings into a table keyed by ``seq``, over
+  which batch jobs can be asked for at any time.
+* **Running results** (:func:`start_running`): beside the deliveries, the totals
+  of each key and range of ``seq`` are kept up to date, so that running counts,
+  means and minima, count windows and watermarks need no pass over the history.
 * **Tables of counts** (:func:`start_counts`): counts live in the query's state
   and every micro-batch upserts the groups it changed.
 * **Append-only results**, where a row is written once and never revised:
@@ -28,18 +29,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tidepool.operators.records import filter_text, normalize_text
-from tidepool.operators.windows import window_counts
+from tidepool.operators.windows import block_histogram, complete_runs, window_counts
 from tidepool.plans import courses, measures, numbers, posts, signups, specialties, words
 from tidepool.plans.posts import parse_posts
 from tidepool.plans.signups import SIGNUP_COLUMNS, parse_signup_lines
 from tidepool.session import work_dir
 from tidepool.sources.feeds import feed_path, read_feed_stream
+from tidepool.sources.running import RunningTable
 from tidepool.sources.sinks import read_text_routes
 from tidepool.sources.text import stream_json, stream_text
 from tidepool.sources.upsert import KeyedTable, insert_once
@@ -125,46 +127,11 @@ def _landed(spark: SparkSession, data_dir: str, feed: str, job, paths: StreamPat
     return job(spark, paths.output)
 
 
-def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed and return the running count per course of every sign-up."""
-    return _landed(spark, data_dir, "signup_log", signups.signup_running_count, paths)
-
-
-def course_count_window_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed and return every complete run of five sign-ups per course."""
-    return _landed(spark, data_dir, "signup_log", signups.course_count_window, paths)
-
-
-def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed and return the US sign-ups per course of every complete block of five."""
-    return _landed(spark, data_dir, "signup_log", signups.us_course_histogram, paths)
-
-
-def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the sign-up feed and return every valid sign-up with its watermark."""
-    return _landed(spark, data_dir, "signup_log", signups.signup_watermarks, paths)
-
-
 def country_sessions_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the sign-up feed and return the sign-ups per country and burst of activity."""
     return _landed(spark, data_dir, "signup_log", signups.country_sessions, paths)
 
 
-def course_running_avg_length_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the course feed and return the running mean length per category of every record."""
-    return _landed(spark, data_dir, "course_log", courses.course_running_avg_length, paths)
-
-
-def specialty_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the specialty feed and return the running count of every token."""
-    return _landed(spark, data_dir, "specialty_log", specialties.specialty_running_count, paths)
-
-
-def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream the measure feed and return the best lap time so far of every lap row."""
-    return _landed(spark, data_dir, "measure_feed", measures.lap_best_time, paths)
-
-
 def iterate_to_multiple_of_four_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Stream the number feed and count each integer's steps down to a multiple of four."""
     return _landed(spark, data_dir, "number_feed", numbers.iterate_to_multiple_of_four, paths)
@@ -194,6 +161,80 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str, paths: StreamPath
     return insert_once(spark, paths.output).read()
 
 
+# --- running results ----------------------------------------------------------------
+
+
+def start_running(
+    rows: DataFrame, table: RunningTable, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the running results of streamed ``rows`` up to date; a late row changes its own range and what follows."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch.distinct()))
+    return _start(writer, checkpoint, available_now)
+
+
+def _running(
+    spark: SparkSession, data_dir: str, feed: str, parse: Callable[[DataFrame], DataFrame], paths: StreamPaths | None,
+    keys: Sequence[str], aggregates: dict[str, tuple[str, str | Column]], order: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Stream the rows that ``parse`` finds in a feed into a running table and return all of them with their results."""
+    paths = paths or StreamPaths.fresh(spark, feed)
+    rows = parse(read_feed_stream(spark, _source(data_dir, feed), feed))
+    table = RunningTable(spark, paths.output, rows.schema, keys=keys, aggregates=aggregates, order=order)
+    run_to_end(start_running, spark, rows, table, paths.checkpoint)
+    return table.read()
+
+
+def _signups(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda raw: parse_signup_lines(raw).where(F.col("reason").isNull()).select("seq", *columns)
+
+
+def signup_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the running count per course of every sign-up."""
+    count = {"running_count": ("count", F.lit(1))}
+    return _running(spark, data_dir, "signup_log", _signups("course"), paths, ["course"], count)
+
+
+def course_count_window_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return every complete run of five sign-ups per course."""
+    numbered = _running(spark, data_dir, "signup_log", _signups("course"), paths, ["course"], {"nth": ("count", F.lit(1))})
+    runs = complete_runs(numbered, ordinal_col="nth", keys=["course"], order="seq", size=5)
+    return runs.withColumnRenamed("rows", "signups")
+
+
+def us_course_histogram_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return the US sign-ups per course of every complete block of five."""
+    nth = {"nth": ("count", F.lit(1))}
+    numbered = _running(spark, data_dir, "signup_log", _signups("course", "country"), paths, [], nth)
+    in_us = F.col("country") == "US"
+    blocks = block_histogram(numbered, ordinal_col="nth", order="seq", size=5, item="course", condition=in_us)
+    return blocks.withColumnRenamed("counts", "us_counts")
+
+
+def signup_watermarks_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the sign-up feed and return every valid sign-up with its watermark."""
+    latest = {"watermark": ("max", "event_time")}
+    return _running(spark, data_dir, "signup_log", _signups("event_time"), paths, [], latest)
+
+
+def course_running_avg_length_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the course feed and return the running mean length per category of every record."""
+    sums = {"total": ("sum", "length_hours"), "n": ("count", "length_hours")}
+    records = lambda raw: courses.parse_course_lines(raw).where("reason IS NULL").select("seq", "category", "length_hours")
+    scanned = _running(spark, data_dir, "course_log", records, paths, ["category"], sums)
+    return scanned.select("seq", "category", "length_hours", F.try_divide("total", "n").alias("avg_length"))
+
+
+def specialty_running_count_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the specialty feed and return the running count of every token."""
+    count = {"running_count": ("count", F.lit(1))}
+    return _running(spark, data_dir, "specialty_log", specialties.split_tokens, paths, ["token"], count, ["seq", "pos"])
+
+
+def lap_best_time_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream the measure feed and return the best lap time so far of every lap row."""
+    return _running(spark, data_dir, "measure_feed", measures.lap_times, paths, ["name"], {"best": ("min", "value")})
+
+
 # --- a table that takes deletions --------------------------------------------------
 
 #: A landed JSON line: the delivery number and the post as JSON text.
