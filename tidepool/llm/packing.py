@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.bytepairs import text_encoder
+from tidepool.operators.ordering import running
 from tidepool.session import work_dir
 
 SEQUENCE_LENGTH = 1024
@@ -138,6 +139,21 @@ def tokenize(
     return documents.sparkSession.read.parquet(folder)
 
 
+def take_turns(documents: DataFrame) -> DataFrame:
+    """Put documents of small sources into one queue in which each source is spread evenly from end to end.
+
+    A small source's share of a sequence is a fraction of a token. It saves its
+    share up, and sends a document when as large a part of the queue has passed as
+    of its own tokens. ``first``, a document's place among the ``source_tokens``
+    of its source, becomes its place in the queue.
+    """
+    passed = (F.col("first") + F.col("tokens") / 2) / F.col("source_tokens")
+    turns = documents.withColumn("turn", F.floor(passed * F.lit(float(1 << 40))).cast("long"))
+    order = ["turn", "source", "first"]
+    summed = running(turns, keys=[], order=order, aggregates={"before": ("sum", "tokens")}, inclusive=False)
+    return summed.withColumn("first", F.coalesce("before", F.lit(0)))
+
+
 def pack_tokens(
     tokens: DataFrame, *, mixture: Mapping[str, float] | None = None, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -147,26 +163,19 @@ def pack_tokens(
     target share of every sequence (any positive weights; a source it leaves out
     gets its share of the corpus); by default every source gets its share of the
     corpus, so that all run dry together. Sources with less than one token in
-    ``length`` of the corpus share one queue, which bounds the number of queues.
+    ``length`` of the corpus share one queue, which bounds the number of queues,
+    and take turns in it by their shares (:func:`take_turns`).
 
     Returns ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset)``.
     """
     per_part = tokens.groupBy("part", "source").agg(F.sum("tokens").alias("tokens"))
     total = per_part.agg(F.sum("tokens")).scalar()
-    sizes = per_part.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    sizes = per_part.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
     named = F.lit(False) if not mixture else F.col("source").isin(list(mixture))
-    queue_of = sizes.select(
-        "source",
-        F.when((F.col("tokens") * length >= total) | named, F.col("source"))
-        .otherwise(F.lit(POOLED))
-        .alias("queue"),
-    )
-    earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        per_part.join(queue_of, "source")
-        .select("part", "source", "queue", "tokens")
-        .withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
-    )
+    own = (F.col("source_tokens") * length >= total) | named
+    queue_of = sizes.withColumn("queue", F.when(own, F.col("source")).otherwise(F.lit(POOLED)))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = per_part.join(queue_of, "source").withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     queues = sorted(placed.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect(), key=lambda q: q["queue"])
     names = {q["queue"]: i for i, q in enumerate(queues)}
     amounts = np.array([q["tokens"] for q in queues], np.int64)
@@ -196,13 +205,14 @@ def pack_tokens(
                         columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
                     )
 
-    return (
-        tokens.join(places, ["part", "source"])
-        .select("doc_id", "queue", (F.col("base") + F.col("first")).alias("first"), "tokens", "ids")
-        .mapInPandas(
-            pack,
-            "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
-        )
+    queued = tokens.join(places, ["part", "source"]).withColumn("first", F.col("base") + F.col("first"))
+    columns = ["doc_id", "queue", "first", "tokens", "ids"]
+    in_order = queued.select(*columns)
+    if POOLED in names:
+        pooled = F.col("queue") == POOLED
+        in_order = queued.where(~pooled).select(*columns).unionByName(take_turns(queued.where(pooled)).select(*columns))
+    return in_order.mapInPandas(
+        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     )
 
 
