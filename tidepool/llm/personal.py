@@ -239,7 +239,10 @@ class SpanModel:
 
 
 def fit_span_model(documents: DataFrame, *, max_spans: int = 20_000) -> SpanModel:
-    """Weigh the labelers on all candidates of all texts, and train the classifier on at most ``max_spans`` of them."""
+    """Weigh the labelers on all candidates of all texts, and train the classifier on at most ``max_spans`` of them.
+
+    Candidates that look alike, such as a footer's on every page, are one of these, with their number as weight.
+    """
 
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -260,9 +263,11 @@ def fit_span_model(documents: DataFrame, *, max_spans: int = 20_000) -> SpanMode
     candidates = spark.read.schema("kind string, votes string, terms binary").parquet(folder)
     patterns = [tuple(r) for r in candidates.groupBy("kind", "votes").count().orderBy("kind", "votes").collect()]
     true = estimate_posteriors(patterns)
-    sample = candidates.orderBy(F.xxhash64("terms", "votes"), "terms", "votes").limit(max_spans).collect()
+    alike = candidates.groupBy("kind", "votes", "terms").agg(F.count(F.lit(1)).alias("n"))
+    sample = alike.orderBy(F.xxhash64("terms", "votes"), "terms", "votes", "kind").limit(max_spans).collect()
     rows = [np.frombuffer(r["terms"], "<u4").astype(np.int64) for r in sample]
-    return SpanModel(fit_ftrl(rows, np.array([true[r["kind"], r["votes"]] for r in sample]), l1=0.5))
+    chances = np.array([true[r["kind"], r["votes"]] for r in sample])
+    return SpanModel(fit_ftrl(rows, chances, counts=np.array([r["n"] for r in sample], float), l1=0.5))
 
 
 def personal_spans(text: str, model: SpanModel, hashes: WordHashes) -> tuple[list, list]:

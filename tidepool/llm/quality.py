@@ -32,6 +32,7 @@ def fit_ftrl(
     rows: list[np.ndarray],
     labels: np.ndarray,
     *,
+    counts: np.ndarray | None = None,
     epochs: int = 4,
     alpha: float = 0.2,
     beta: float = 1.0,
@@ -41,8 +42,10 @@ def fit_ftrl(
 ) -> np.ndarray:
     """Weights after ``epochs`` passes of per-row FTRL-proximal updates (McMahan et al., 2013).
 
-    Each n-gram a row has counts once. With no rows every weight is zero and
-    scores are one half.
+    Each n-gram a row has counts once. ``counts`` says how often each row occurs
+    (default: once); its weight grows with the logarithm, so that one row that is
+    repeated without end does not outweigh all others. With no rows every weight is
+    zero and scores are one half.
     """
     z, n = np.zeros(_BIAS + 1), np.zeros(_BIAS + 1)
 
@@ -50,12 +53,13 @@ def fit_ftrl(
         w = -(z[at] - np.sign(z[at]) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2)
         return np.where(np.abs(z[at]) <= l1, 0.0, w)
 
+    times = np.ones(len(rows)) if counts is None else np.log2(1 + counts)
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
             at = np.append(rows[i], _BIAS)
             w = weights(at)
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
+            g = times[i] * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i])
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
     return weights(np.arange(_BIAS + 1)).astype(np.float32)
