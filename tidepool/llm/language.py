@@ -68,12 +68,12 @@ class LanguageFilter:
 _BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_rows: int = 2) -> LanguageFilter:
+def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_share: float = 1 / 300) -> LanguageFilter:
     """Build the filter from at most ``rows_per_language`` documents of each non-null ``lang``.
 
     Of several rows with one doc_id and language a single one counts.
-    An n-gram belongs to a language if at least ``least_rows`` of its documents
-    hold it, or any of them if there are fewer than five times as many. Languages are listed by how many documents they had, then by name.
+    An n-gram belongs to a language if at least ``least_share`` of its documents
+    hold it. Languages are listed by how many documents they had, then by name.
     """
     ranked = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang").distinct()
     # The documents with the smallest hashes are picked. Twice as many as needed are let through to
@@ -100,7 +100,7 @@ def fit_languages(documents: DataFrame, *, rows_per_language: int = 600, least_r
     filled = np.zeros(len(languages))
     for i, name in enumerate(languages):
         grams, seen = np.unique(np.concatenate(by_language[name]), return_counts=True)
-        grams = grams[seen >= (least_rows if len(by_language[name]) >= 5 * least_rows else 1)]
+        grams = grams[seen >= least_share * len(by_language[name])]
         for by in _ROW_MULTIPLIERS:
             table[(grams * by) >> np.uint32(32 - ROW_BITS), i // 8] |= np.uint8(1 << i % 8)
         filled[i] = ((table[:, i // 8] >> (i % 8)) & 1).mean()
