@@ -4,7 +4,8 @@ import time
 
 import numpy as np
 
-from tidepool.llm import neighbours, personal, urls
+from tidepool.llm import neighbours, packing, personal, urls
+from tidepool.llm.terms import WordHashes
 
 
 def test_time_grows_with_the_spans_of_a_text():
@@ -46,3 +47,23 @@ def test_every_host_suffix_has_its_own_rate(spark):
     assert rates["site7.com"] == 4 / 5 and rates["site4000.com"] == 1 / 5
     judged = urls.judge_urls(table, rules, model)
     assert judged.count() == 15_001 and judged.where("verdict = 'block'").count() == 7501
+
+
+def test_small_sources_keep_their_share_of_every_stretch(spark):
+    """Forty sources, each below one token in a sequence, come one after the other in the input and evenly in the output."""
+    rows = [(i, "word " * (3 + i % 5), f"s{i // 20:02}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(4, "doc_id")
+    packed = packing.pack_documents(docs, length=16).toPandas()
+    assert (packed.groupby("doc_id")["length"].sum() == packed.groupby("doc_id")["doc_tokens"].first()).all()
+    assert (packed.groupby("sequence_id")["length"].sum().iloc[:-1] == 16).all()
+    tenth = packed["sequence_id"] * 10 // (packed["sequence_id"].max() + 1)
+    spread = packed.groupby([packed["doc_id"] // 20, tenth])["length"].sum()
+    assert len(spread) == 400 and spread.max() <= 40 and spread.min() >= 2
+
+
+def test_a_repeated_footer_does_not_fill_the_training_sample(spark):
+    """Made-up contacts: one footer on every page, and few phone numbers of another form."""
+    texts = ["Contact: ann at example dot org"] * 500 + [f"Phone: 415-555-01{i:02}" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = personal.fit_span_model(docs, max_spans=25)
+    assert personal.personal_spans("Phone: 415-555-0177", model, WordHashes())[1] == [("phone", 7, 19)]
