@@ -63,8 +63,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs)
+    """Training sequences of 1,024 tokens, each with the pieces of documents that it holds."""
+    return packing.pack_sequences(docs)
 
 
 STAGES = [

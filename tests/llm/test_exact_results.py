@@ -11,6 +11,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidepool.llm import bytepairs, digests, neighbours, packing, personal, pieces, simhash, urls
 
 DOCS = "doc_id long, text string, source string"
@@ -124,6 +125,43 @@ def test_packing_places_each_token_once(spark, mixture):
         assert abs(share - expected) < 0.03
 
 
+def test_the_corpus_is_packed_into_sequences_of_ids(spark):
+    rng = random.Random(11)
+    rows = [(i or None, "some words " * rng.choice([0, 3, 40, 2000]), rng.choice(["a", "b", None])) for i in range(300)]
+    sequences = corpus_pipeline.pack(spark, spark.createDataFrame(rows, DOCS).repartition(4), "").collect()
+    sequences.sort(key=lambda s: s["sequence_id"])
+    assert [s["sequence_id"] for s in sequences] == list(range(len(sequences))) and len(sequences) > 256
+    assert all(s["tokens"] == 1024 for s in sequences[:-1])
+    packed = []
+    for s in sequences:
+        ids, at = s["ids"], 0
+        for p in s["pieces"]:
+            assert p["offset"] == at
+            at += p["length"]
+            packed.append((p["doc_id"] or 0, p["start"], ids[4 * p["offset"] : 4 * at]))
+        assert at == s["tokens"] and not any(ids[4 * at :])
+        assert len(ids) == 4 * (at if at.bit_count() == 1 else 1024)
+    encode = bytepairs.text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = dict.fromkeys(range(300), b"")
+    for doc_id, _, ids in sorted(packed):
+        found[doc_id] += ids
+    assert found == {i or 0: encode(text) + bytes(4) for i, text, _ in rows}
+
+
+def test_large_ids_are_packed_whole(spark):
+    """Ids of two and of four bytes in one sequence."""
+    docs = spark.createDataFrame([(1, "5,6,7", "a"), (2, "70000,8", "a"), (3, "65535", "a"), (4, "65536", "b")], DOCS)
+    tokens = packing.tokenize(docs, lambda: lambda text: np.array(text.split(","), "<u4").tobytes())
+    sequences = packing.pack_tokens(tokens, length=5).orderBy("sequence_id").collect()
+    ids = [np.frombuffer(s["ids"], "<u4") for s in sequences]
+    found = {}
+    for s, row in zip(sequences, ids):
+        for p in s["pieces"]:
+            found.setdefault(p["doc_id"], {})[p["start"]] = row[p["offset"] : p["offset"] + p["length"]].tolist()
+    whole = {i: sum((part for _, part in sorted(parts.items())), []) for i, parts in found.items()}
+    assert whole == {1: [5, 6, 7, 0], 2: [70000, 8, 0], 3: [65535, 0], 4: [65536, 0]}
+
+
 def _corpus_shares(packed, source, names):
     sizes = packed.groupby(packed["doc_id"].map(source).fillna("-"))["length"].sum()
     return [sizes[n or "-"] / sizes.sum() for n in names]
