@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -60,6 +61,25 @@ def test_pairs_weigh_more_than_their_terms():
     assert model.logit(c) > model.weights[[1, 2]].sum() + model.bias
 
 
+def test_toxicity_is_fitted_outside_the_driver(spark):
+    """The driver needs no more memory for many labelled documents than for few, and gets the same model."""
+    text = "concat_ws(' ', transform(sequence(1, 500), x -> concat('w', x * (id % 7 + 1) % 900))) AS text"
+    peaks = []
+    for n in (100, 2_000):
+        docs = spark.range(n).selectExpr("id AS doc_id", text)
+        labels = spark.range(n).selectExpr("id AS doc_id", "int(id % 7 < 2) AS toxic")
+        tracemalloc.start()
+        fitted = toxicity.fit_toxicity(docs, labels)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 2_000_000
+    hashes = toxicity.WordHashes()
+    rows = labelled_rows(docs, labels, "toxic", n)
+    plain = toxicity.fit_machine(*gather_features(rows, lambda text: toxicity.text_terms(text, hashes)))
+    assert fitted.bias == plain.bias and fitted.weights.any()
+    assert (fitted.weights == plain.weights).all() and (fitted.vectors == plain.vectors).all()
+
+
 def test_languages_of_held_out_texts(corpus):
     docs, _ = corpus
     known = language.fit_languages(docs.where(fold("doc_id", 3) != 1))
