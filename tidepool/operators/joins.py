@@ -94,8 +94,10 @@ def as_of_join(
     carried = [c for c in right.columns if c not in (*keys, time_col, order)]
     found = F.struct(time_col, F.col(order).alias(f"{order}_matched"), *carried)
     micros = F.unix_micros(time_col).alias("__at")
+    # Left columns travel flat and once: the key and the order column are those that the running maximum needs anyway.
+    flat = [c for c in left.columns if c not in (*keys, order)]
     records = right.select(*keys, micros, F.lit(0).alias("__side"), F.col(order).alias("__order"), found.alias("__record"))
-    asked = left.select(*keys, micros, F.lit(1).alias("__side"), F.col(order).alias("__order"), F.struct(*left.columns).alias("__row"))
+    asked = left.select(*keys, micros, F.lit(1).alias("__side"), F.col(order).alias("__order"), *flat)
     matched = running(
         records.unionByName(asked, allowMissingColumns=True),
         keys=keys,
@@ -103,4 +105,5 @@ def as_of_join(
         aggregates={"__match": ("max", "__record")},
         rows_per_bucket=rows_per_bucket,
     ).where("__side = 1")
-    return matched.select("__row.*", *[f"__match.{c}" for c in (*carried, f"{order}_matched")])
+    own = [F.col("__order").cast(left.schema[order].dataType).alias(order) if c == order else F.col(c) for c in left.columns]
+    return matched.select(*own, *[f"__match.{c}" for c in (*carried, f"{order}_matched")])
