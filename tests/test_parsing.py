@@ -5,6 +5,7 @@ from feeds import line_rows, write_feed
 
 from tidepool.functions import is_java_number, trim_ctl
 from tidepool.plans import courses, measures, numbers, plays, posts, signups, specialties
+from tidepool.sources.feeds import SCHEMAS
 
 
 def test_trim_removes_tabs_and_controls(spark):
@@ -47,6 +48,17 @@ def test_signup_validation_reasons(spark, scratch):
     assert reasons == {4: "fields", 5: "fields", 6: "empty_key", 7: "bad_time", 8: "bad_time", 9: "time_range", 10: "time_range"}
 
 
+def test_a_signup_line_is_split_once(spark):
+    # Lines made up for the test; null and empty ones are rejected like other malformed lines.
+    lines = [(1, None, "A, US, 1772409600"), (2, None, None), (3, None, ""), (4, None, "A, US, 1,,")]
+    parsed = signups.parse_signup_lines(spark.createDataFrame(lines, SCHEMAS["signup_log"]))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
+    got = {r["seq"]: (r["course"], r["country"], r["reason"], r["event_time"] is None) for r in parsed.collect()}
+    assert got == {
+        1: ("A", "US", None, False), 2: (None, None, "bad_time", True), 3: ("", None, "fields", True), 4: ("A", "US", "time_range", True)
+    }
+
+
 def test_course_length_rules(spark, scratch):
     # Lines made up for the test, several deliberately malformed.
     lines = ["A, 2, X", "B, 7.5, Y\t", "C, 1d, X", "D, NaN, X", "E, -1, X", "F, , X", "G, 3", "H, 1e2, X", "I, -0, X"]

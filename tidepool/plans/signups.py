signup_stream_to_table: split and trim each sign-up line once

Symptom: loading the sign-up feed into its table took 1,007 JVM CPU seconds a GB of input, most of them in the stage that parses lines.
Evidence: the optimized plan of the parser held 17 copies of the split of a line, one for every use in the fields and checks. The parsing stage took 35 of the job's CPU seconds on 0.05 GB.
Fix: the parser names its intermediate results (parts, trimmed fields, reason) in steps, which Spark keeps apart because later steps use them several times. Rules and results are the same.
Effect: at 1 GB of input CPU 789 -> 498 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 9.51 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4040 -> 2301 s, shuffle 11.88 -> 11.88 GB, spill 6.32 -> 6.32 GB, read 49.33 -> 49.33 GB, longest task 258 -> 104 s, peak JVM execution memory of a task 884 -> 884 MB; with hot keys, at 1 GB of input CPU 759 -> 463 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 9.51 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -43,28 +43,28 @@ def parse_signup_lines(raw: DataFrame) -> DataFrame:
     (trimmed course or country empty), ``bad_time`` (third field not a base-10
     integer), ``time_range`` (outside the accepted epoch-second range).
     """
-    parts = split_fields("line", ",")
-    course = trim_ctl(field(parts, 0))
-    country = trim_ctl(field(parts, 1))
-    time_txt = trim_ctl(field(parts, 2))
+    # Each step names what the next ones use several times, so that Spark works it out once per line.
+    split = raw.select("seq", "arrived_at", "line", split_fields("line", ",").alias("parts"))
+    trimmed = split.select("*", *[trim_ctl(field(F.col("parts"), i)).alias(c) for i, c in enumerate(["course", "country", "time_txt"])])
+    course, country, time_txt = F.col("course"), F.col("country"), F.col("time_txt")
     seconds = time_txt.try_cast("long")
     reason = first_failure(
         [
-            ("fields", F.size(parts) < 3),
+            ("fields", F.size("parts") < 3),
             ("empty_key", (course == "") | (country == "")),
             ("bad_time", ~matches(time_txt, BASE10_INT)),
             ("time_range", seconds.isNull() | (seconds < MIN_EPOCH_S) | (seconds >= MAX_EPOCH_S)),
         ]
     )
-    return raw.select(
+    return trimmed.select("*", reason.alias("reason")).select(
         "seq",
         "arrived_at",
         "line",
-        course.alias("course"),
-        country.alias("country"),
+        "course",
+        "country",
         # A rejected time may be too large for a timestamp.
-        F.when(reason.isNull(), F.timestamp_seconds(seconds)).alias("event_time"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), F.timestamp_seconds(seconds)).alias("event_time"),
+        "reason",
     )
 
 
